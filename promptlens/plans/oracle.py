@@ -10,18 +10,19 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_CTE_TOKEN = "/*SCORECARDS*/"
+_CTES = {"/*SCORECARDS*/": "scorecards_cte", "/*PARSED*/": "parsed_cte"}
 
 
 def load_sql(name: str) -> str:
     """The reference SQL for ``name``, with the shared scorecard expression inlined."""
     sql = (_HERE / f"{name}.sql").read_text()
-    if _CTE_TOKEN in sql:
-        cte = (_HERE / "scorecards_cte.sql").read_text()
-        cte = "\n".join(line for line in cte.splitlines() if not line.startswith("--"))
-        sql = sql.replace(_CTE_TOKEN, cte + ("," if not sql.split(_CTE_TOKEN, 1)[1].lstrip().upper().startswith("SELECT") else ""))
+    for token, cte_name in _CTES.items():
+        if token in sql:
+            cte = (_HERE / f"{cte_name}.sql").read_text()
+            cte = "\n".join(line for line in cte.splitlines() if not line.startswith("--"))
+            sql = sql.replace(token, cte)
     return sql
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "scorecards_cte")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.endswith("_cte"))

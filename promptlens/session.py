@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # JSON replies may repeat a key; as in JavaScript, the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -55,9 +55,31 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+# Tables whose rows carry long texts: regex and JSON work on them is CPU-heavy per row.
+TEXT_TABLES = frozenset({"prompt_log", "judge_replies", "chat_turns", "prompt_library", "library_changes"})
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool | None = None) -> DataFrame:
+    """Read one input table with its declared schema.
+
+    A text table stored as a few large row groups scans as a few tasks, which would leave
+    most cores idle during regex scoring. When the scan yields fewer splits than the
+    cluster's default parallelism, the rows are spread round-robin to that many
+    partitions. A large table already scans as many splits and is left as it is, so no
+    shuffle is added where the scan is parallel.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    if spread if spread is not None else name in TEXT_TABLES:
+        df = spread_partitions(df)
+    return df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` to the default parallelism if its scan has fewer splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,

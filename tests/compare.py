@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["prompt_log", "judge_replies", "score_runs", "chat_turns", "history_clears",
@@ -34,12 +36,16 @@ def _norm(v):
         return None
     if v is pd.NaT:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, list):
         return tuple(v)
     if isinstance(v, float):

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_CTES = {"/*SCORECARDS*/": "scorecards_cte", "/*PARSED*/": "parsed_cte", "/*EVENTS*/": "library_events_cte"}
+_CTES = {"/*SCORECARDS*/": "scorecards_cte", "/*PARSED*/": "parsed_cte", "/*EVENTS*/": "library_events_cte",
+         "/*NORMAL*/": "normal_texts_cte"}
 
 
 def load_sql(name: str) -> str:

@@ -13,11 +13,14 @@ then parsed by :func:`parse_replies` into a scorecard or a failure reason:
 
 from __future__ import annotations
 
+import sys
+
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,10 @@ from promptlens.functions import grading
 from promptlens.functions import json_reply as J
 from promptlens.functions.text import trim_ws
 
+# Functions of this module run inside Python workers; ship them by value so executors
+# need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_JUDGE_MODEL = "judge-large-2026-01"
 DEFAULT_MAX_TOKENS = 1000
 USER_LEAD_IN = "Score this prompt:"

@@ -162,3 +162,46 @@ def judge_human_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.groupBy("judge_model").agg(
         F.count(F.lit(1)).alias("prompts"), F.avg(F.abs(diff)).alias("mean_abs_diff"), F.avg(diff).alias("mean_diff"),
         F.avg((_band_by_floor(F.col("total")) == _band_by_floor(F.col("human"))).cast("double")).alias("same_grade"))
+
+
+def judge_scoring_job(spark: SparkSession, base_dir: str, client_factory, out_dir: str | None = None,
+                      model: str = JG.DEFAULT_JUDGE_MODEL, system: str = JG.DEFAULT_SYSTEM,
+                      concurrency: int = 4, partitions: int | None = None) -> DataFrame:
+    """Send each pending distinct prompt to the judge, store the replies, parse them.
+
+    1. Requests for the distinct non-blank prompts; identical texts share a request key.
+    2. Pending = keys without a successful reply among the stored ``judge_replies``.
+    3. The judge is called once per pending key from the executors and the raw replies
+       are written before anything else reads them, so parsing never calls twice.
+    4. Stored and new replies are parsed together; the latest successful attempt per
+       prompt is its scorecard (new replies are fanned back to every prompt of the key).
+    Returns the scorecards; ``<out>/replies`` holds the new raw replies.
+    """
+    apply_runtime_conf(spark)
+    root = out_dir or new_table_dir(spark, "judge_scoring")
+    prompts = P.distinct_prompts(P.drop_blank(prompt_log(spark, base_dir).select("prompt_id", "text")))
+    requests = JG.judge_requests(prompts, model, system).select("prompt_id", "request_key", "judge_model", "body")
+    stored = read_table(spark, base_dir, "judge_replies")
+    pending = JG.pending_requests(requests, JG.parse_replies(stored))
+    raw = JG.with_reply_ids(JG.judge_invoke(pending, client_factory, concurrency=concurrency, partitions=partitions))
+    replies_path = write_table(raw, spark, "judge_replies_new", f"{root}/replies")
+    new = spark.read.parquet(replies_path)
+    fanned = new.drop("prompt_id").join(requests.select("request_key", "prompt_id"), "request_key")
+    cols = stored.columns
+    everything = stored.unionByName(fanned.select(*cols))
+    cards = _judge_scorecards(JG.scorecard_fields(JG.parse_replies(everything)))
+    write_table(cards, spark, "judge_scorecards", f"{root}/scorecards")
+    return spark.read.parquet(f"{root}/scorecards")
+
+
+def judge_invoke_pending(spark: SparkSession, base_dir: str, client_factory, concurrency: int = 4) -> DataFrame:
+    """Call the judge again for every stored request key that never succeeded.
+
+    The stored replies keep keys, not bodies, so each call replays the key and model; a
+    client that keeps request bodies by key resolves them. Returns the raw new replies.
+    """
+    apply_runtime_conf(spark)
+    pending = judge_pending(spark, base_dir).select(
+        "request_key", "prompt_id", "judge_model",
+        F.to_json(F.struct("request_key", F.col("judge_model").alias("model"))).alias("body"))
+    return JG.with_reply_ids(JG.judge_invoke(pending, client_factory, concurrency=concurrency))

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Unicode White_Space characters and U+FEFF, as a Java regex character class body.
 # Functions of this module run inside Python workers; ship them by value so executors
@@ -76,7 +77,7 @@ def norm_role(col: Column | str) -> Column:
     return F.lower(trim_ws(col))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition (Spark has no built-in normaliser)."""
     return s.map(lambda x: x if not isinstance(x, str) or x.isascii()

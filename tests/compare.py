@@ -48,8 +48,6 @@ def _norm(v):
         v = v.item()
     if isinstance(v, list):
         return tuple(v)
-    if isinstance(v, float):
-        return round(v, 6)
     return v
 
 
@@ -69,7 +67,17 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
                 nv = nv.to_pydatetime()
             vals.append(nv)
         out.append(tuple(vals))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r))
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def same_row(g: tuple, w: tuple) -> bool:
+    return len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w))
 
 
 def spark_rows(sdf, columns: list[str]) -> list[tuple]:
@@ -81,5 +89,5 @@ def assert_same(sdf, expected: pd.DataFrame, columns: list[str] | None = None) -
     got = spark_rows(sdf, columns)
     want = rows(expected, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diffs = [(g, w) for g, w in zip(got, want) if g != w]
+    diffs = [(g, w) for g, w in zip(got, want) if not same_row(g, w)]
     assert not diffs, f"{len(diffs)} rows differ, e.g. {diffs[:3]}"

@@ -9,8 +9,8 @@ from promptlens.functions.text import is_blank, norm_role
 
 
 def distinct_turns(turns: DataFrame) -> DataFrame:
-    """One row per (conv_id, turn); rows sharing that key are copies."""
-    return turns.dropDuplicates(["conv_id", "turn"])
+    """One row per (conv_id, turn): rows sharing that key are exact copies (hash distinct)."""
+    return turns.distinct()
 
 
 def user_turn_prompts(turns: DataFrame) -> DataFrame:

@@ -12,12 +12,15 @@ from promptlens.functions.text import (char_count, char_count_utf16, is_blank, n
 
 
 def distinct_prompts(df: DataFrame, key: str = "prompt_id") -> DataFrame:
-    """One row per prompt id. Rows sharing an id are copies, so any one may stand for them.
+    """One row per prompt id. Rows sharing an id are exact copies, so de-duplicating whole
+    rows gives one row per id.
 
-    Planned as a hash aggregate with a map-side partial step, so repeated rows collapse
-    before the shuffle.
+    ``distinct`` plans as a hash aggregate keyed on the row with a map-side partial step, so
+    repeated rows collapse before the shuffle; ``dropDuplicates([key])`` would instead keep
+    ``first()`` of every other column, which for strings falls back to a sort-based
+    aggregate. ``key`` names the id the copies share.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def drop_blank(df: DataFrame, text_col: str = "text") -> DataFrame:

@@ -58,7 +58,7 @@ def history_recall(spark: SparkSession, base_dir: str, ids: DataFrame | None = N
 
 def ingest_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per submission day: prompts, late arrivals (over an hour) and exact lag percentiles."""
-    log = prompt_log(spark, base_dir).select("prompt_id", "ts", "ingested_at").dropDuplicates(["prompt_id"])
+    log = prompt_log(spark, base_dir).select("prompt_id", "ts", "ingested_at").distinct()
     lag = (F.unix_micros("ingested_at") - F.unix_micros("ts")) / F.lit(1e6)
     d = log.select(utc_date("ts").alias("day"), lag.alias("lag"))
     return d.groupBy("day").agg(
@@ -68,7 +68,7 @@ def ingest_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Split each user's prompts into sessions separated by more than ``gap_minutes`` idle."""
-    log = prompt_log(spark, base_dir).select("prompt_id", "user_id", "ts", "text").dropDuplicates(["prompt_id"])
+    log = prompt_log(spark, base_dir).select("prompt_id", "user_id", "ts", "text").distinct()
     w = Window.partitionBy("user_id").orderBy("ts", "prompt_id")
     gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
     starts = log.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0))
@@ -88,7 +88,7 @@ def approx_distinct_users(spark: SparkSession, base_dir: str, rsd: float = 0.01)
 def approx_length_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 99th percentile of non-blank prompt length per team."""
     log = (prompt_log(spark, base_dir).select("prompt_id", "team", "text").filter(~is_blank("text"))
-           .dropDuplicates(["prompt_id"]))
+           .distinct())
     q = F.percentile_approx(F.length("text"), [0.25, 0.5, 0.75, 0.99], accuracy)
     per = log.groupBy(norm_team("team").alias("team")).agg(F.count(F.lit(1)).alias("prompts"), q.alias("_q"))
     return per.select("team", "prompts", *[F.col("_q")[i].cast("long").alias(n)
@@ -97,7 +97,7 @@ def approx_length_quantiles(spark: SparkSession, base_dir: str, accuracy: int =
 
 def family_mix_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per team: prompts by target family and source, with the share of the team's prompts."""
-    log = prompt_log(spark, base_dir).select("prompt_id", "team", "target_family", "source").dropDuplicates(["prompt_id"])
+    log = prompt_log(spark, base_dir).select("prompt_id", "team", "target_family", "source").distinct()
     per = log.groupBy(norm_team("team").alias("team"), F.coalesce("target_family", F.lit("unknown")).alias("target_family"),
                       "source").agg(F.count(F.lit(1)).alias("prompts"))
     return per.withColumn("share", F.col("prompts") / F.sum("prompts").over(Window.partitionBy("team")))

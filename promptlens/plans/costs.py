@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from promptlens import catalog
 from promptlens.functions.text import month_start, norm_role, norm_team
+from promptlens.operators import chat as CH
 from promptlens.operators import models as M
 from promptlens.operators import pricing as PR
 from promptlens.plans.common import scored_prompts
@@ -82,7 +83,7 @@ def team_waste_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def chat_cost_by_model_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Billed chat spend per model and month, each assistant turn at the price valid then."""
-    turns = (read_table(spark, base_dir, "chat_turns").dropDuplicates(["conv_id", "turn"])
+    turns = (CH.distinct_turns(read_table(spark, base_dir, "chat_turns"))
              .filter(norm_role("role") == "assistant")
              .select("model", "ts", F.coalesce("input_tokens", F.lit(0)).alias("i"),
                      F.coalesce("output_tokens", F.lit(0)).alias("o")))

@@ -67,12 +67,33 @@ def ingest_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:
-    """Split each user's prompts into sessions separated by more than ``gap_minutes`` idle."""
+    """Split each user's prompts into sessions separated by more than ``gap_minutes`` idle.
+
+    A single account can own a large share of all prompts, so one window over a user's
+    whole timeline would put it in one task. Instead each user's timeline is cut into
+    calendar-day buckets: gaps and session starts are found inside each (user, day) bucket,
+    the first prompt of a bucket is compared with the last prompt of the user's previous
+    non-empty bucket through a small per-bucket table, and session numbers are the running
+    count of starts carried across buckets by that small table.
+    """
     log = prompt_log(spark, base_dir).select("prompt_id", "user_id", "ts", "text").distinct()
-    w = Window.partitionBy("user_id").orderBy("ts", "prompt_id")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    starts = log.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60 * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn("session_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    gap_us = gap_minutes * 60 * 1_000_000
+    log = log.withColumn("_day", utc_date("ts"))
+    w = Window.partitionBy("user_id", "_day").orderBy("ts", "prompt_id")
+    local = log.withColumns({"_prev": F.lag("ts").over(w), "_pos": F.row_number().over(w)})
+    starts_in = (F.col("_prev").isNotNull() & ((F.unix_micros("ts") - F.unix_micros("_prev")) > gap_us)).cast("int")
+    local = local.withColumn("_start_in", starts_in)
+    buckets = local.groupBy("user_id", "_day").agg(
+        F.min("ts").alias("_first_ts"), F.max("ts").alias("_last_ts"), F.sum("_start_in").alias("_inner_starts"))
+    wb = Window.partitionBy("user_id").orderBy("_day")
+    first_gap = F.unix_micros("_first_ts") - F.unix_micros(F.lag("_last_ts").over(wb))
+    buckets = buckets.withColumn("_first_starts", (first_gap.isNull() | (first_gap > gap_us)).cast("int"))
+    buckets = buckets.withColumn("_before", F.coalesce(F.sum(F.col("_first_starts") + F.col("_inner_starts")).over(
+        wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    joined = local.join(buckets.select("user_id", "_day", "_first_starts", "_before"), ["user_id", "_day"])
+    start = F.when(F.col("_pos") == 1, F.col("_first_starts")).otherwise(F.col("_start_in"))
+    running = F.sum(start).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = joined.withColumn("session_no", (F.col("_before") + running).cast("int"))
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("prompts"),
         F.count(F.when(is_blank("text"), 1)).alias("blank_prompts"))

@@ -80,8 +80,7 @@ def judge_reply_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | No
     write_table(JG.quarantine(parsed).select("reply_id", "prompt_id", "request_key", "judge_model", "attempt",
                                              "status", "error", "received_at", "reason"),
                 spark, "quarantine", f"{root}/quarantine")
-    card_parsed = JG.parse_replies(read_table(spark, base_dir, "judge_replies"))
-    write_table(JG.scorecard_audit(JG.succeeded(card_parsed)), spark, "audit", f"{root}/audit")
+    write_table(JG.scorecard_audit(JG.succeeded(parsed)), spark, "audit", f"{root}/audit")
     write_table(_judge_scorecards(parsed), spark, "scorecards", f"{root}/scorecards")
     return spark.read.parquet(f"{root}/scorecards")
 

@@ -19,24 +19,24 @@ def prompt_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Load raw submissions into a clean prompts table and set blank ones aside.
 
     Reads ``prompt_log`` with its declared schema, keeps one row per prompt id, normalises
-    the team name (trimmed, lower case) and writes two tables: ``prompts`` (non-blank text,
-    kept exactly as given) and ``quarantine`` (blank text, with a reason). Together they
-    hold every distinct prompt id once. Returns the prompts table.
+    the team name (trimmed, lower case) and writes one table partitioned by ``quarantined``:
+    the clean prompts (text kept exactly as given) and the quarantine of blank prompts with
+    a ``reason`` (``null_text`` or ``blank_text``). Together they hold every distinct prompt
+    id once. Returns the clean prompts; :func:`prompt_ingest_quarantine` reads the rest.
     """
     raw = prompt_log(spark, base_dir).select(*PROMPT_COLUMNS)
     distinct = P.clean_team(P.distinct_prompts(raw))
-    flagged = distinct.withColumn("_blank", is_blank("text"))
-    base = write_table(flagged, spark, "prompt_ingest", out_dir, partition_by=["_blank"])
-    written = spark.read.parquet(base)
-    good = written.filter(~F.col("_blank")).drop("_blank")
-    return good.select(*PROMPT_COLUMNS)
+    reason = F.when(F.col("text").isNull(), "null_text").when(is_blank("text"), "blank_text")
+    flagged = distinct.withColumn("reason", reason).withColumn("quarantined", F.col("reason").isNotNull())
+    path = write_table(flagged, spark, "prompt_ingest", out_dir, partition_by=["quarantined"])
+    written = spark.read.parquet(path)
+    return written.filter(F.col("quarantined").cast("string") == "false").select(*PROMPT_COLUMNS)
 
 
-def prompt_ingest_quarantine(spark: SparkSession, prompts_table: str) -> DataFrame:
+def prompt_ingest_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
     """Blank prompts set aside by :func:`prompt_ingest_job`, with the reason."""
-    q = spark.read.parquet(prompts_table).filter(F.col("_blank"))
-    reason = F.when(F.col("text").isNull(), "null_text").otherwise("blank_text")
-    return q.drop("_blank").withColumn("reason", reason)
+    q = spark.read.parquet(table_path).filter(F.col("quarantined").cast("string") == "true")
+    return q.select(*PROMPT_COLUMNS, "reason")
 
 
 def text_profile(spark: SparkSession, base_dir: str) -> DataFrame:

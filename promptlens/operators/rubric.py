@@ -166,48 +166,57 @@ def score_columns(cues: str = "cues", rubric: Rubric = DEFAULT_RUBRIC) -> dict[s
     }
 
 
-def scorecard(df: DataFrame, text_col: str = "text", rubric: Rubric = DEFAULT_RUBRIC,
+def token_estimate(df: DataFrame, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
+    """Add ``prompt_tokens`` (characters / 4, rounded up) and projected ``response_tokens``.
+
+    A response is projected longer when the prompt fixes no format, no length cap and no
+    scope or exclusion. Needs the ``cues`` struct.
+    """
+    c = F.col("cues")
+    response_waste = (100 * (1 - c["fmt"]) + 150 * (1 - c["cap"])
+                      + 50 * (1 - F.greatest(c["scope"], c["exclusion"]))).cast("long")
+    return df.withColumns({
+        "prompt_tokens": F.ceil(c["char_count"] / F.lit(rubric.chars_per_token)).cast("long"),
+        "response_waste": response_waste,
+    }).withColumn("response_tokens", (F.lit(300) + F.col("response_waste")).cast("long"))
+
+
+def waste_estimate(df: DataFrame) -> DataFrame:
+    """Add prompt, response and retry waste, follow-ups, ``waste_pct`` and ``waste_band``.
+
+    Needs ``cues``, ``total`` and the token estimate. Low totals project follow-up tries.
+    """
+    c = F.col("cues")
+    filler = c["n_pleasantry"] + c["n_preamble"] + c["n_rephrase"]
+    df = df.withColumns({
+        "filler": filler.cast("int"),
+        "prompt_waste": F.least(F.col("prompt_tokens"), 3 * filler).cast("long"),
+        "followups": F.when(F.col("total") < 35, 3).when(F.col("total") < 50, 2).otherwise(0),
+    }).withColumn("retry_waste", (F.col("followups") * (F.col("prompt_tokens") + F.col("response_tokens"))).cast("long"))
+    pct = F.floor(100 * (F.col("prompt_waste") + F.col("response_waste") + F.col("retry_waste"))
+                  / (F.col("prompt_tokens") + F.col("response_tokens") + F.col("retry_waste"))).cast("int")
+    return df.withColumn("waste_pct", pct).withColumn("waste_band", grading.waste_band_of("waste_pct"))
+
+
+def scorecard(prompts: DataFrame, text_col: str = "text", rubric: Rubric = DEFAULT_RUBRIC,
               keep_cues: bool = True) -> DataFrame:
     """Score each row's text: five dimensions, total, grade, readiness, tokens and waste.
 
     Narrow transformation (no shuffle); unknown columns pass through. With ``keep_cues``
     the ``cues`` struct stays for the explain operators (feedback, issues, rewrite).
     """
-    scored = add_cues(df, text_col, rubric)
-    cols = score_columns("cues", rubric)
-    scored = scored.withColumns(cols)
+    scored = add_cues(prompts, text_col, rubric)
+    dims = score_columns("cues", rubric)
+    scored = scored.withColumns({d: dims[d] for d in catalog.DIMENSION_IDS})
     scored = scored.withColumn(
         "total", (F.col("clarity") + F.col("context") + F.col("specificity")
                   + F.col("efficiency") + F.col("alignment")).cast("int"))
-
-    def c(name: str) -> Column:
-        return _cue(name)
-
-    prompt_tokens = F.ceil(c("char_count") / F.lit(rubric.chars_per_token)).cast("long")
-    response_waste = (100 * (1 - c("fmt")) + 150 * (1 - c("cap"))
-                      + 50 * (1 - F.greatest(c("scope"), c("exclusion")))).cast("long")
+    scored = waste_estimate(token_estimate(scored, rubric))
     scored = scored.withColumns({
-        "prompt_tokens": prompt_tokens,
-        "_response_waste": response_waste,
-    }).withColumns({
-        "response_tokens": (F.lit(300) + F.col("_response_waste")).cast("long"),
-        "_prompt_waste": F.least(F.col("prompt_tokens"), 3 * F.col("_filler")).cast("long"),
-        "followups": F.when(F.col("total") < 35, 3).when(F.col("total") < 50, 2).otherwise(0),
-    }).withColumn(
-        "_retry_waste", F.col("followups") * (F.col("prompt_tokens") + F.col("response_tokens"))
-    ).withColumn(
-        "waste_pct", F.floor(100 * (F.col("_prompt_waste") + F.col("_response_waste") + F.col("_retry_waste"))
-                             / (F.col("prompt_tokens") + F.col("response_tokens") + F.col("_retry_waste"))).cast("int")
-    ).withColumns({
         "grade": grading.grade_of("total"),
         "grade_label": grading.grade_label_of("total"),
         "readiness": grading.readiness_of("total"),
-        "waste_band": grading.waste_band_of("waste_pct"),
-        "prompt_waste": F.col("_prompt_waste"),
-        "response_waste": F.col("_response_waste"),
-        "retry_waste": F.col("_retry_waste"),
-        "filler": F.col("_filler"),
-    }).drop("_prompt_waste", "_response_waste", "_retry_waste", "_filler")
+    })
     if not keep_cues:
         scored = scored.drop("cues")
     return scored
@@ -218,6 +227,24 @@ SCORECARD_COLUMNS = ["prompt_id", "clarity", "context", "specificity", "efficien
                      "response_tokens", "waste_pct", "waste_band"]
 
 
+def _one_dimension(dimension: str):
+    def op(prompts: DataFrame, rubric: Rubric = DEFAULT_RUBRIC, text_col: str = "text") -> DataFrame:
+        df = prompts if "cues" in prompts.columns else add_cues(prompts, text_col, rubric)
+        return df.withColumn(dimension, score_columns("cues", rubric)[dimension])
+    op.__name__ = f"score_{dimension}"
+    op.__doc__ = f"Add the 0-20 {dimension} score (and the ``cues`` struct behind it)."
+    return op
+
+
+score_clarity = _one_dimension("clarity")
+score_context = _one_dimension("context")
+score_specificity = _one_dimension("specificity")
+score_efficiency = _one_dimension("efficiency")
+score_alignment = _one_dimension("alignment")
+
+
+
+
 def total_only(df: DataFrame, text_col: str, out: str, rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:
     """Add just the rubric total of ``text_col`` as ``out`` (used to rescore rewrites)."""
     cue_col = f"_{out}_cues"

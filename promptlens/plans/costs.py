@@ -58,10 +58,9 @@ def _usd(units, scale_pow: int):
     return (units / F.lit(Decimal(10) ** scale_pow)).cast("decimal(24,8)")
 
 
-def cost_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Monthly spend and wasted spend by team and user, with team, month and grand subtotals."""
-    p = priced_prompts(spark, base_dir)
-    agg = p.rollup("month", "team", "user_id").agg(
+def cost_rollup(priced: DataFrame) -> DataFrame:
+    """Spend and wasted spend by month, team and user with rollup subtotals and a level."""
+    agg = priced.rollup("month", "team", "user_id").agg(
         F.count(F.lit(1)).alias("prompts"), F.sum("spend_units").alias("s"), F.sum("wasted_units").alias("w"),
         F.grouping_id().alias("_gid"))
     level = (F.when(F.col("_gid") == 0, "user").when(F.col("_gid") == 1, "team")
@@ -70,6 +69,11 @@ def cost_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
                       _usd(F.col("s"), 6).alias("spend_usd"), _usd(F.col("w"), 8).alias("wasted_usd"))
 
 
+def cost_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly spend and wasted spend by team and user, with team, month and grand subtotals."""
+    return cost_rollup(priced_prompts(spark, base_dir))
+
+
 def team_waste_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per month, teams ranked by wasted spend (1 = most; ties share a rank, dense)."""
     p = priced_prompts(spark, base_dir)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptlens.functions.text import is_blank
 from promptlens.operators import rewrite as RW
 from promptlens.operators import rubric as R
-from promptlens.plans.common import scored_prompts, write_table
-from promptlens.session import ensure_checkpoint_dir
+from promptlens.plans.common import scored_prompts
+from promptlens.session import ensure_checkpoint_dir, new_table_dir
+from promptlens.sources.export import improved_export, read_export
 
 
 def rewritten(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,15 +24,10 @@ def rewrite_export_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     Rows whose rewrite is null or blank are skipped; the original text travels with each
     rewrite. Returns the exported rows read back from the files.
     """
-    rows = (rewritten(spark, base_dir).filter(F.col("readiness").isin("review", "revise"))
-            .filter(~is_blank("improved_prompt"))
-            .select("prompt_id", "grade", "text", "improved_prompt", "rationale"))
-    path = write_table(rows, spark, "rewrites", out_dir, partition_by=["grade"]) if fmt == "parquet" else None
-    if path is None:
-        from promptlens.session import new_table_dir
-        path = out_dir or new_table_dir(spark, "rewrites")
-        rows.write.mode("overwrite").partitionBy("grade").format(fmt).save(path)
-    return spark.read.format(fmt).load(path).select("prompt_id", "grade", "text", "improved_prompt", "rationale")
+    rows = rewritten(spark, base_dir).filter(F.col("readiness").isin("review", "revise"))
+    path = out_dir or new_table_dir(spark, "rewrites")
+    improved_export(rows, path, fmt)
+    return read_export(spark, path, fmt)
 
 
 def rewrite_uplift(spark: SparkSession, base_dir: str, target: int = 85) -> DataFrame:

@@ -55,12 +55,18 @@ def _history_update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
         if len(clears):
             top = int(clears.max())
             cleared = top if cleared is None else max(cleared, top)
-        for rec in pdf.loc[pdf["kind"] == "prompt", ["prompt_id", "ts_us", "preview"]].itertuples(index=False):
+        prompts = pdf.loc[pdf["kind"] == "prompt", ["prompt_id", "ts_us", "preview"]]
+        # Only the chunk's own newest n can enter the top n, so a large batch of one user
+        # never has to be held whole.
+        prompts = prompts.sort_values(["ts_us", "prompt_id"], ascending=False).drop_duplicates("prompt_id").head(n)
+        for rec in prompts.itertuples(index=False):
             entries[int(rec.prompt_id)] = (int(rec.ts_us), rec.preview)
-    if cleared is not None:
-        entries = {k: v for k, v in entries.items() if v[0] > cleared}
-    newest = sorted(entries.items(), key=lambda kv: (kv[1][0], kv[0]), reverse=True)[:n]
-    entries = dict(newest)
+        # A clear that hides a kept entry hides every older one too, so trimming to the
+        # newest n after each chunk never drops an entry that could still be shown.
+        if cleared is not None:
+            entries = {k: v for k, v in entries.items() if v[0] > cleared}
+        entries = dict(sorted(entries.items(), key=lambda kv: (kv[1][0], kv[0]), reverse=True)[:n])
+    newest = sorted(entries.items(), key=lambda kv: (kv[1][0], kv[0]), reverse=True)
     version += 1
     state.update((json.dumps({str(k): list(v) for k, v in entries.items()}), cleared, version))
     rows = [(user_id, version, i + 1, pid, ts, pv) for i, (pid, (ts, pv)) in enumerate(newest)]

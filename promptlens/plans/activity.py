@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from promptlens.functions.text import is_blank, norm_team, utc_date
 from promptlens.operators import chat as CH
 from promptlens.operators import history as H
+from promptlens.operators import stats as ST
 from promptlens.plans.common import prompt_log, scored_prompts
-from promptlens.session import new_table_dir
+from promptlens.session import ensure_checkpoint_dir, new_table_dir
 from promptlens.sources.tables import read_table
 
 
@@ -57,13 +58,19 @@ def history_recall(spark: SparkSession, base_dir: str, ids: DataFrame | None = N
 
 
 def ingest_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per submission day: prompts, late arrivals (over an hour) and exact lag percentiles."""
+    """Per submission day: prompts, late arrivals (over an hour) and exact lag percentiles.
+
+    The percentiles are exact (linear interpolation between closest ranks) but computed
+    without gathering a day's lags in one task, so a very busy day stays cheap.
+    """
+    ensure_checkpoint_dir(spark)
     log = prompt_log(spark, base_dir).select("prompt_id", "ts", "ingested_at").distinct()
     lag = (F.unix_micros("ingested_at") - F.unix_micros("ts")) / F.lit(1e6)
     d = log.select(utc_date("ts").alias("day"), lag.alias("lag"))
-    return d.groupBy("day").agg(
-        F.count(F.lit(1)).alias("prompts"), F.count(F.when(F.col("lag") > 3600, 1)).alias("late"),
-        F.max("lag").alias("max_lag"), F.percentile("lag", 0.5).alias("p50_lag"), F.percentile("lag", 0.99).alias("p99_lag"))
+    basic = d.groupBy("day").agg(F.count(F.lit(1)).alias("prompts"), F.count(F.when(F.col("lag") > 3600, 1)).alias("late"),
+                                 F.max("lag").alias("max_lag"))
+    pct = ST.exact_percentiles(d, ["day"], "lag", {"p50_lag": 0.5, "p99_lag": 0.99})
+    return basic.join(pct.drop("n"), "day").select("day", "prompts", "late", "max_lag", "p50_lag", "p99_lag")
 
 
 def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) -> DataFrame:

@@ -49,3 +49,18 @@ def test_library_as_of_after_last_change_equals_merge(spark, sf001):
     pd.testing.assert_frame_equal(a, b[a.columns])
     early = library.library_as_of(spark, sf001).count()
     assert early > 0
+
+
+def test_exact_percentiles_match_numpy(spark):
+    from promptlens.operators.stats import exact_percentiles
+    rng = np.random.default_rng(3)
+    # A hot group with many repeated values, a tiny group and a one-row group.
+    vals = [("hot", float(x)) for x in rng.integers(0, 50, 20_000)] + [("hot", float(x)) for x in rng.exponential(1e4, 3000)]
+    vals += [("small", float(x)) for x in [5, 1, 3]] + [("one", 7.0)]
+    df = spark.createDataFrame(vals, "g string, v double")
+    got = {r.g: r for r in exact_percentiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99, "p0": 0.0}, accuracy=100).collect()}
+    for g in ["hot", "small", "one"]:
+        xs = np.array([v for k, v in vals if k == g])
+        assert got[g].n == len(xs)
+        for name, p in [("p50", 0.5), ("p99", 0.99), ("p0", 0.0)]:
+            assert abs(got[g][name] - np.quantile(xs, p)) < 1e-9, (g, name)

@@ -204,3 +204,23 @@ def judge_invoke_pending(spark: SparkSession, base_dir: str, client_factory, con
         "request_key", "prompt_id", "judge_model",
         F.to_json(F.struct("request_key", F.col("judge_model").alias("model"))).alias("body"))
     return JG.with_reply_ids(JG.judge_invoke(pending, client_factory, concurrency=concurrency))
+
+
+def judge_rubric_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the rubric scorer tracks the model judge, per judge model.
+
+    For prompts with a winning judge scorecard and a non-null judge total: prompts, mean
+    absolute and signed difference (judge - rubric), Pearson correlation of the totals,
+    and the share landing in the same grade. Tells whether the cheap rubric can stand in
+    for judge calls on a given model.
+    """
+    from promptlens.plans.common import scored_prompts
+    cards = judge_scorecards(spark, base_dir).filter(F.col("total").isNotNull()).select(
+        "prompt_id", "judge_model", F.col("total").alias("judge_total"))
+    rubric = scored_prompts(spark, base_dir).select("prompt_id", F.col("total").alias("rubric_total"))
+    both = cards.join(rubric, "prompt_id")
+    diff = F.col("judge_total") - F.col("rubric_total")
+    same = grading.grade_of("judge_total").eqNullSafe(grading.grade_of("rubric_total")).cast("double")
+    return both.groupBy("judge_model").agg(
+        F.count(F.lit(1)).alias("prompts"), F.avg(F.abs(diff)).alias("mean_abs_diff"), F.avg(diff).alias("mean_diff"),
+        F.corr("judge_total", "rubric_total").alias("correlation"), F.avg(same).alias("same_grade"))

@@ -26,6 +26,9 @@ def scored_prompts(spark: SparkSession, base_dir: str, columns: list[str] | None
                          keep_cues=keep_cues)
     if "text" not in (columns or []):
         scored = scored.drop("text")
+    # Intermediate terms of the token model are not part of a scorecard; dropping them
+    # keeps the de-duplication key narrow.
+    scored = scored.drop("filler", "prompt_waste", "response_waste", "retry_waste", "followups")
     return P.distinct_prompts(scored)
 
 

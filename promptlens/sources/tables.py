@@ -55,8 +55,9 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry long texts: regex and JSON work on them is CPU-heavy per row.
-TEXT_TABLES = frozenset({"prompt_log", "judge_replies", "chat_turns", "prompt_library", "library_changes"})
+# Tables whose rows get CPU-heavy per-row work (regex scoring, JSON parsing) before any
+# shuffle. Other tables go straight into a keyed shuffle, which spreads them anyway.
+TEXT_TABLES = frozenset({"prompt_log", "judge_replies"})
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool | None = None) -> DataFrame:

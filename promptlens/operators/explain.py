@@ -37,23 +37,24 @@ def with_findings(scored: DataFrame, out: str = "findings") -> DataFrame:
     return scored.withColumn(out, F.sort_array(arr))
 
 
-def _in_dimension(dimension: str):
-    def pred(finding: Column) -> Column:
-        return finding["dimension"] == F.lit(dimension)
-    return pred
-
-
 def dimension_feedback(scored: DataFrame) -> DataFrame:
     """One advice row per prompt and dimension naming the cues that cost points."""
-    df = with_findings(scored)
     rows = []
     for pos, (dim, _label, _abbr) in enumerate(catalog.DIMENSIONS, start=1):
-        mine = F.filter(F.col("findings"), _in_dimension(dim))
+        mine = [f for f in FINDINGS if f[0] == dim]
+        found = sorted(((-_points_hint(f), f[1], f) for f in mine))
+        texts = F.array_compact(F.array(*[F.when(_finding_expr(*f).isNotNull(), F.lit(ISSUE_TEXT[f[1]]))
+                                          for _, _, f in found]))
         rows.append(F.struct(
             F.lit(dim).alias("dimension"), F.lit(pos).alias("position"),
             F.col(dim).cast("int").alias("score"), (F.lit(catalog.DIMENSION_MAX) - F.col(dim)).cast("int").alias("lost"),
-            F.array_join(F.transform(mine, lambda f: f["text"]), "; ").alias("feedback")))
-    return df.select("prompt_id", F.inline(F.array(*rows)))
+            F.array_join(texts, "; ").alias("feedback")))
+    return scored.select("prompt_id", F.inline(F.array(*rows)))
+
+
+def _points_hint(finding: tuple) -> int:
+    """Fixed weight of a finding, for ordering feedback text (filler counts as its cap)."""
+    return 13 if finding[1] == "filler" else finding[3]
 
 
 def top_issues(scored: DataFrame, k: int = 3) -> DataFrame:

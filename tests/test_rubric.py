@@ -78,3 +78,13 @@ def test_top_issues_ranked(spark):
 def test_equal_texts_equal_scores(spark):
     df = R.scorecard(_one(spark, [STRONG, STRONG]))
     assert df.select("total").distinct().count() == 1
+
+
+def test_dimension_feedback_names_costly_cues(spark):
+    fb = {(r.prompt_id, r.dimension): r for r in explain.dimension_feedback(R.scorecard(_one(spark, [VAGUE, STRONG]))).collect()}
+    assert len(fb) == 10
+    for r in fb.values():
+        assert r.lost == 20 - r.score
+    assert "no precise action verb" in fb[(0, "clarity")].feedback
+    assert fb[(1, "clarity")].feedback == "" or fb[(1, "clarity")].lost > 0
+    assert fb[(0, "efficiency")].feedback == ""

@@ -87,4 +87,5 @@ def test_dimension_feedback_names_costly_cues(spark):
         assert r.lost == 20 - r.score
     assert "no precise action verb" in fb[(0, "clarity")].feedback
     assert fb[(1, "clarity")].feedback == "" or fb[(1, "clarity")].lost > 0
-    assert fb[(0, "efficiency")].feedback == ""
+    assert "too short to act on" in fb[(0, "efficiency")].feedback
+    assert fb[(1, "efficiency")].feedback == ""

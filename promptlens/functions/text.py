@@ -53,6 +53,18 @@ def word_count(col: Column | str) -> Column:
     return F.when(is_blank(c), F.lit(0)).otherwise(runs + 1 - lead - trail).cast("int")
 
 
+def has_words(col: Column | str, n: int) -> Column:
+    """True when the text holds at least ``n`` words (false for null).
+
+    The pattern is anchored at the start and stops at the n-th word, so a long text costs
+    no more than a short one; :func:`word_count` has to visit every word.
+    """
+    if n <= 0:
+        return F.lit(True)
+    pattern = f"^{WS}*(?:{WORD}{WS}+){{{n - 1}}}[^{WS_CHARS}]"
+    return F.coalesce(_c(col).rlike(pattern), F.lit(False))
+
+
 def char_count(col: Column | str) -> Column:
     """Code points; 0 for null."""
     return F.coalesce(F.length(_c(col)), F.lit(0)).cast("int")

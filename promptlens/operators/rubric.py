@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from promptlens import catalog
 from promptlens.functions import grading
-from promptlens.functions.text import char_count, fold_ascii, word_count
+from promptlens.functions.text import char_count, fold_ascii, has_words
 
 # Cue patterns of the default rubric, in the order they are reported.
 DEFAULT_CUES: dict[str, str] = {
@@ -131,9 +131,14 @@ def add_cues(df: DataFrame, text_col: str = "text", rubric: Rubric = DEFAULT_RUB
     for name, pattern in rubric.cues.items():
         src = F.col(folded if name in rubric.case_sensitive else lowered)
         if name in FILLER_CUES:
-            fields.append(F.coalesce(F.regexp_count(src, F.lit(pattern)), F.lit(0)).cast("int").alias(f"n_{name}"))
-        fields.append(F.coalesce(src.rlike(pattern).cast("int"), F.lit(0)).alias(name))
-    fields.append((word_count(F.col(text_col)) < rubric.terse_below_words).cast("int").alias("terse"))
+            # One scan gives both the count and the flag (count > 0).
+            count = F.coalesce(F.regexp_count(src, F.lit(pattern)), F.lit(0)).cast("int")
+            fields.append(count.alias(f"n_{name}"))
+            fields.append((count > 0).cast("int").alias(name))
+        else:
+            fields.append(F.coalesce(src.rlike(pattern).cast("int"), F.lit(0)).alias(name))
+    terse = F.when(has_words(F.col(text_col), rubric.terse_below_words), 0).otherwise(1)
+    fields.append(terse.alias("terse"))
     fields.append(char_count(F.col(text_col)).alias("char_count"))
     return staged.withColumn(out, F.struct(*fields)).drop(folded, lowered)
 

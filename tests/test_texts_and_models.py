@@ -120,8 +120,8 @@ def test_has_words_agrees_with_word_count(spark):
 
     from promptlens.functions.text import has_words, word_count
     # Made-up texts: leading and trailing space, a no-break space, a tab run and a null.
-    texts = [None, "", "   ", "one", " a b c d e ", "a b c d e f", "a b c d e f",
-             "a\tb\t\tc d e f g", "　a b c d e f　", "x" * 5000 + " b c d e"]
+    texts = [None, "", "   ", "one", " a b c d e ", "a b c d e f", "a\u00a0b c d e f",
+             "a\tb\t\tc d e f g", "\u3000a b c d e f\u3000", "x" * 5000 + " b c d e"]
     df = spark.createDataFrame([(t,) for t in texts], "text string")
     rows = df.select(word_count("text").alias("n"), *[has_words("text", k).alias(f"h{k}") for k in (1, 5, 6, 7)]).collect()
     for r in rows:

@@ -113,10 +113,12 @@ def normal_form(col: Column | str) -> Column:
 def fold_ascii(col: Column | str) -> Column:
     """Fold typographic punctuation to ASCII and replace other non-ASCII characters by '_'.
 
-    Regex word boundaries then behave the same on every engine.
+    Regex word boundaries then behave the same on every engine. Text whose characters are
+    all one byte long (pure ASCII, the common case) is returned as it is, without a regex pass.
     """
-    c = F.translate(_c(col), "\u2019\u00a0\u2013\u2014\u201c\u201d", "' --\"\"")
-    return F.regexp_replace(c, r"[^\x00-\x7F]", "_")
+    raw = _c(col)
+    c = F.translate(raw, "\u2019\u00a0\u2013\u2014\u201c\u201d", "' --\"\"")
+    return F.when(F.length(raw) == F.octet_length(raw), raw).otherwise(F.regexp_replace(c, r"[^\x00-\x7F]", "_"))
 
 
 def utc_date(col: Column | str) -> Column:

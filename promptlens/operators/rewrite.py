@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptlens.functions.text import trim_ws
-from promptlens.operators.rubric import DEFAULT_RUBRIC, FILLER_CUES, Rubric
+from promptlens.operators.rubric import DEFAULT_RUBRIC, FILLER_CUES, Rubric, with_start_hint
 
 # Lines added when a cue is missing: (cue, text, rationale), in output order around the prompt.
 ROLE_LINE = ("persona", "You are an expert in the subject of this task.", "added a role")
@@ -27,7 +27,7 @@ def strip_filler(text, rubric: Rubric = DEFAULT_RUBRIC):
     """Delete pleasantries, preamble and restatement (case-insensitive) with trailing ',' or '!'."""
     out = text
     for cue in FILLER_CUES:
-        out = F.regexp_replace(out, f"(?i)(?:{rubric.cues[cue]})[,!]? *", "")
+        out = F.regexp_replace(out, f"(?i)(?:{with_start_hint(cue, rubric.cues[cue])})[,!]? *", "")
     return trim_ws(out)
 
 

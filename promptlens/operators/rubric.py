@@ -49,6 +49,16 @@ DEFAULT_CUES: dict[str, str] = {
     "list_item": r"(^|\n) *([0-9]+[.)]|[-*])[ ]",
 }
 CASE_SENSITIVE_CUES = frozenset({"domain"})
+
+# Letters a match of each default word cue can start with (lower-cased text). A lookahead on
+# them lets the regex engine pass over other positions before it tests a word boundary,
+# which is where most of a cue's time goes. Used only while a cue keeps its default pattern.
+CUE_STARTS: dict[str, str] = {
+    "action": "acegirstw", "vague": "ehlnt", "target": "abt", "scope": "flos", "audience": "acf",
+    "source": "abr", "background": "bcy", "fmt": "cfjmtxy", "structure": "benm", "cap": "amnu",
+    "exclusion": "adei", "tone": "est", "pleasantry": "achikpt", "preamble": "i", "rephrase": "iw",
+    "steps": "fs", "example": "ef",
+}
 FILLER_CUES = ("pleasantry", "preamble", "rephrase")
 DELIMITER_CUES = ("xml_tag", "md_header", "label_line")
 
@@ -118,6 +128,14 @@ class Rubric:
 DEFAULT_RUBRIC = Rubric()
 
 
+def with_start_hint(name: str, pattern: str) -> str:
+    """``pattern`` behind a lookahead on its possible first letters, when they are known."""
+    starts = CUE_STARTS.get(name)
+    if starts and DEFAULT_CUES.get(name) == pattern:
+        return f"(?=[{starts}])(?:{pattern})"
+    return pattern
+
+
 def add_cues(df: DataFrame, text_col: str = "text", rubric: Rubric = DEFAULT_RUBRIC,
              out: str = "cues") -> DataFrame:
     """Add a struct column of cue flags (0/1) and filler counts for ``text_col``.
@@ -130,6 +148,7 @@ def add_cues(df: DataFrame, text_col: str = "text", rubric: Rubric = DEFAULT_RUB
     fields = []
     for name, pattern in rubric.cues.items():
         src = F.col(folded if name in rubric.case_sensitive else lowered)
+        pattern = with_start_hint(name, pattern)
         if name in FILLER_CUES:
             # One scan gives both the count and the flag (count > 0).
             count = F.coalesce(F.regexp_count(src, F.lit(pattern)), F.lit(0)).cast("int")

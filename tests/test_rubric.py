@@ -89,3 +89,24 @@ def test_dimension_feedback_names_costly_cues(spark):
     assert fb[(1, "clarity")].feedback == "" or fb[(1, "clarity")].lost > 0
     assert "too short to act on" in fb[(0, "efficiency")].feedback
     assert fb[(1, "efficiency")].feedback == ""
+
+
+def test_start_hints_keep_every_cue_flag(spark):
+    import os
+
+    from promptlens.functions.text import fold_ascii
+    # Whole sf0.01 and odd prompt texts plus made-up lines that start with each cue word.
+    made_up = [w + " x" for w in ["analyze", "Return", "e.g. this", "for instance", "I've been working",
+                                  "in other words", "step by step", "first then", "up to 5", "don't"]]
+    frames = [spark.createDataFrame([(t,) for t in made_up], "text string")]
+    for scale in ("sf0.01", "odd"):
+        frames.append(spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], scale, "prompt_log.parquet"))
+                      .select("text"))
+    texts = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    cued = R.add_cues(texts).withColumn("_low", F.lower(fold_ascii(F.col("text"))))
+    mismatch = None
+    for name in R.CUE_STARTS:
+        plain = F.coalesce(F.col("_low").rlike(R.DEFAULT_CUES[name]).cast("int"), F.lit(0))
+        bad = F.col(f"cues.{name}") != plain
+        mismatch = bad if mismatch is None else mismatch | bad
+    assert cued.filter(mismatch).count() == 0

@@ -27,6 +27,10 @@ WS_CHARS = (r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
             r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}")
 WS = f"[{WS_CHARS}]"
 WORD = f"[^{WS_CHARS}]+"
+# The same characters one by one, for ``translate``.
+WS_LIST = "".join(chr(c) for c in [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680,
+                                   *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F,
+                                   0x3000, 0xFEFF])
 
 
 def _c(col: Column | str) -> Column:
@@ -105,9 +109,25 @@ def nfc(s: pd.Series) -> pd.Series:
                   else unicodedata.normalize("NFC", x))
 
 
+def nfc_text(col: Column | str) -> Column:
+    """NFC of the text; only non-ASCII texts travel to Python (ASCII is already NFC)."""
+    c = _c(col)
+    return F.coalesce(nfc(F.when(F.length(c) != F.octet_length(c), c)), c)
+
+
+def collapse_ws(col: Column | str) -> Column:
+    """Each run of white space as one space, with no space at either end.
+
+    Every white-space character becomes a space by ``translate`` (a per-character map),
+    so the regex only has to shorten runs of plain spaces, and ``trim`` strips the ends.
+    """
+    spaced = F.translate(_c(col), WS_LIST, " " * len(WS_LIST))
+    return F.trim(F.regexp_replace(spaced, "  +", " "))
+
+
 def normal_form(col: Column | str) -> Column:
     """NFC, lower case, runs of white space collapsed to one space, trimmed."""
-    return trim_ws(F.regexp_replace(F.lower(nfc(_c(col))), f"{WS}+", " "))
+    return collapse_ws(F.lower(nfc_text(col)))
 
 
 def fold_ascii(col: Column | str) -> Column:

@@ -7,7 +7,7 @@ import pandas as pd
 
 from promptlens.plans import activity, library
 
-WS = set("\t\n\x0b\x0c\r \x85\xa0 　﻿") | {chr(c) for c in range(0x2000, 0x200B)} | {" ", " ", " ", " "}
+WS = set("\t\n\x0b\x0c\r \x85\u00a0\u1680\u3000\ufeff") | {chr(c) for c in range(0x2000, 0x200B)} | {"\u2028", "\u2029", "\u202f", "\u205f"}
 
 
 def _team(s: pd.Series) -> pd.Series:

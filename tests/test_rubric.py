@@ -13,7 +13,7 @@ def _one(spark, texts):
 
 
 def test_blank_and_counts(spark):
-    texts = [None, "", "\t\n", " ", "﻿", "a b", "a\U0001F600b", "x" * 65, "y" * 66, " keep  me "]
+    texts = [None, "", "\t\n", "\u00a0", "\ufeff", "a\u00a0b", "a\U0001F600b", "x" * 65, "y" * 66, " keep  me "]
     df = P.text_profile(_one(spark, texts)).orderBy("prompt_id").collect()
     kept = {r.prompt_id for r in P.drop_blank(_one(spark, texts)).collect()}
     assert kept == {5, 6, 7, 8, 9}

@@ -12,7 +12,7 @@ from promptlens.operators import rewrite as RW
 from promptlens.operators import rubric as R
 from promptlens.plans import ratings, texts
 
-WS = "\t\n\x0b\x0c\r \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B)) + "    　﻿"
+WS = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
 
 
 def normal(t: str) -> str:
@@ -127,3 +127,36 @@ def test_has_words_agrees_with_word_count(spark):
     for r in rows:
         for k in (1, 5, 6, 7):
             assert r[f"h{k}"] == (r["n"] >= k)
+
+
+
+def test_collapse_ws_matches_regex_form(spark):
+    import re
+
+    from promptlens.functions.text import WS, WS_LIST, collapse_ws, normal_form, trim_ws
+    # Made-up texts with white-space runs, both ends, rare white space and composed accents.
+    texts = [None, "", " ", "a", "  a  b  ", "a\u00a0\u00a0b", "\u3000x y\u2009", "\ufeffz w\u0085",
+             "e\u0301te\u0301", "tab\tand\nnew\r\nline", "a\u1680\u2028b", "keep\u200bjoined"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    rows = df.select(collapse_ws("text").alias("a"),
+                     trim_ws(F.regexp_replace("text", f"{WS}+", " ")).alias("b"),
+                     normal_form("text").alias("n")).collect()
+    for r, t in zip(rows, texts):
+        assert r.a == r.b
+        if t is None:
+            assert r.n is None
+            continue
+        words = re.split("[" + re.escape(WS_LIST) + "]+", unicodedata.normalize("NFC", t).lower())
+        assert r.n == " ".join(w for w in words if w)
+
+
+def test_pairs_within_groups_split_hot_groups(spark):
+    # Made-up groups: one hot group of 40 items, small groups, a single and a repeated id.
+    rows = [("hot", i) for i in range(40)] + [("g2", 100), ("g2", 101), ("g3", 200), ("g4", 300),
+                                               ("g4", 301), ("g4", 302)]
+    df = spark.createDataFrame(rows, "grp string, item long")
+    got = DD.pairs_within_groups(df, "grp", "item", chunk=3).collect()
+    want = {(g, a, b) for g in {r[0] for r in rows}
+            for a, b in itertools.combinations(sorted(i for gg, i in rows if gg == g), 2)}
+    assert len(got) == len(want)
+    assert {(r.grp, r.a, r.b) for r in got} == want

@@ -55,17 +55,20 @@ def _months_between_bounds(start: Column, end: Column) -> Column:
 
 def as_of_join(facts: DataFrame, timeline: DataFrame, ts_col: str, fact_key: str | None,
                timeline_key: str | None, how: str = "left",
-               broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               broadcast_max_rows: int = BROADCAST_MAX_ROWS, timeline_rows: int | None = None) -> DataFrame:
     """Attach to each fact row the timeline interval valid at ``facts[ts_col]``.
 
     Keys may be None to match every key of the timeline (one output row per fact and
     timeline key). The timeline's columns other than its key come along unchanged.
+    ``timeline_rows`` is an upper bound on the timeline's rows already measured by the
+    caller (for example, the row count of a timeline this one was filtered from); without
+    it the timeline is counted here.
     """
     tl = timeline.alias("_tl")
     in_range = (F.col("_tl.from_ts") <= F.col(f"_f.{ts_col}")) & (
         F.col("_tl.to_ts").isNull() | (F.col(f"_f.{ts_col}") < F.col("_tl.to_ts")))
     cond = in_range if fact_key is None else (F.col(f"_f.{fact_key}") == F.col(f"_tl.{timeline_key}")) & in_range
-    n = timeline.limit(broadcast_max_rows + 1).count()
+    n = timeline_rows if timeline_rows is not None else timeline.limit(broadcast_max_rows + 1).count()
     if n <= broadcast_max_rows:
         joined = facts.alias("_f").join(F.broadcast(tl), cond, how)
     else:

@@ -117,9 +117,11 @@ def model_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjusted total per family, best and worst family, spread and a variance note."""
     cards = scored_prompts(spark, base_dir, columns=["ts"], keep_cues=True)
     tl = family_timeline(spark, base_dir).select("family", "from_ts", "to_ts", "window_tokens")
+    # Counted once: each family's timeline is a filter of this one, so its row count bounds theirs.
+    n = tl.limit(PR.BROADCAST_MAX_ROWS + 1).count()
     for fam in catalog.FAMILY_IDS:
         one = tl.filter(F.col("family") == fam).select("from_ts", "to_ts", F.col("window_tokens").alias(f"window_{fam}"))
-        cards = PR.as_of_join(cards, one, "ts", None, None, how="left")
+        cards = PR.as_of_join(cards, one, "ts", None, None, how="left", timeline_rows=n)
     return M.variance(cards).select("prompt_id", *catalog.FAMILY_IDS, "best_family", "worst_family", "spread",
                                     "variance_note")
 

@@ -40,9 +40,13 @@ def prompt_ingest_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def text_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word and character counts and a 65-character preview per distinct prompt (blank included)."""
-    df = P.distinct_prompts(prompt_log(spark, base_dir).select("prompt_id", "text"))
-    return P.text_profile(df).select("prompt_id", "word_count", "char_count", "char_count_utf16", "preview")
+    """Word and character counts and a 65-character preview per distinct prompt (blank included).
+
+    Rows sharing a prompt id are copies, so each row is measured first and the copies are
+    dropped afterwards: the shuffle then moves the small profile instead of the text.
+    """
+    profiled = P.text_profile(prompt_log(spark, base_dir).select("prompt_id", "text"))
+    return P.distinct_prompts(profiled.select("prompt_id", "word_count", "char_count", "char_count_utf16", "preview"))
 
 
 def rubric_scoring_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from promptlens.operators import rewrite as RW
 from promptlens.operators import rubric as R
-from promptlens.plans.common import scored_prompts
+from promptlens.operators import prompts as P
+from promptlens.plans.common import prompt_log, scored_prompts
 from promptlens.session import ensure_checkpoint_dir, new_table_dir
 from promptlens.sources.export import improved_export, read_export
 
@@ -31,11 +32,19 @@ def rewrite_export_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def rewrite_uplift(spark: SparkSession, base_dir: str, target: int = 85) -> DataFrame:
-    """Rubric total before and after the rewrite, the delta and whether it met the target."""
-    rw = rewritten(spark, base_dir).select("prompt_id", F.col("total").alias("before"), "improved_prompt")
+    """Rubric total before and after the rewrite, the delta and whether it met the target.
+
+    Rows sharing a prompt id are copies, so every row is scored, rewritten and rescored
+    first and the copies are dropped at the end: the shuffle moves five small columns
+    instead of texts and cue flags.
+    """
+    prompts = P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text")
+    rw = RW.rewrite(R.scorecard(prompts, keep_cues=True)).select(
+        "prompt_id", F.col("total").alias("before"), "improved_prompt")
     after = R.total_only(rw, "improved_prompt", "after")
-    return after.select("prompt_id", "before", "after", (F.col("after") - F.col("before")).cast("int").alias("delta"),
-                        (F.col("after") >= target).alias("met"))
+    return P.distinct_prompts(after.select(
+        "prompt_id", "before", "after", (F.col("after") - F.col("before")).cast("int").alias("delta"),
+        (F.col("after") >= target).alias("met")))
 
 
 def rewrite_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:

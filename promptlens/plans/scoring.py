@@ -64,6 +64,12 @@ def rubric_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def readiness_gate(spark: SparkSession, base_dir: str, ready: int = catalog.READY_AT,
                    review: int = catalog.REVIEW_AT, keep_only_ready: bool = False) -> DataFrame:
-    """ready / review / revise per scored prompt, optionally only the ready ones."""
-    cards = scored_prompts(spark, base_dir).select("prompt_id", "total")
+    """ready / review / revise per scored prompt, optionally only the ready ones.
+
+    Each prompt's total is an aggregate output (copies of a prompt id are equal rows, so
+    ``max`` is the total), so a filter on readiness stays above the aggregate; a filter on
+    a de-duplication key would be pushed into the scan and re-run the rubric inside it.
+    """
+    rows = R.scorecard(P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text"), keep_cues=False)
+    cards = rows.groupBy("prompt_id").agg(F.max("total").alias("total"))
     return P.readiness_gate(cards, ready, review, keep_only_ready).select("prompt_id", "total", "readiness")

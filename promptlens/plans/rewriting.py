@@ -18,6 +18,20 @@ def rewritten(spark: SparkSession, base_dir: str) -> DataFrame:
     return RW.rewrite(scored_prompts(spark, base_dir, columns=["text"], keep_cues=True))
 
 
+def export_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct non-blank prompts that are not ready, with grade, text, rewrite and rationale.
+
+    One row per prompt id as an aggregate output: a filter on aggregate outputs stays above
+    the aggregate, while one on grouping keys would be pushed into the scan and re-run every
+    rubric regex inside the filter condition. Copies collapse in the partial step.
+    """
+    prompts = P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text")
+    rw = RW.rewrite(R.scorecard(prompts, keep_cues=True))
+    one = rw.groupBy("prompt_id").agg(
+        F.any_value(F.struct("grade", "readiness", "text", "improved_prompt", "rationale")).alias("_r"))
+    return one.select("prompt_id", "_r.*").filter(F.col("readiness").isin("review", "revise"))
+
+
 def rewrite_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        fmt: str = "parquet") -> DataFrame:
     """Rewrite prompts scoring under 85 and export them as files partitioned by grade.
@@ -25,16 +39,8 @@ def rewrite_export_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     Rows whose rewrite is null or blank are skipped; the original text travels with each
     rewrite. Returns the exported rows read back from the files.
     """
-    # One row per prompt id as an aggregate output: a filter on aggregate outputs stays above
-    # the aggregate, while one on grouping keys would be pushed into the scan and re-run
-    # every rubric regex inside the filter condition. Copies collapse in the partial step.
-    prompts = P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text")
-    rw = RW.rewrite(R.scorecard(prompts, keep_cues=True))
-    one = rw.groupBy("prompt_id").agg(
-        F.any_value(F.struct("grade", "readiness", "text", "improved_prompt", "rationale")).alias("_r"))
-    rows = one.select("prompt_id", "_r.*").filter(F.col("readiness").isin("review", "revise"))
     path = out_dir or new_table_dir(spark, "rewrites")
-    improved_export(rows, path, fmt)
+    improved_export(export_rows(spark, base_dir), path, fmt)
     return read_export(spark, path, fmt)
 
 

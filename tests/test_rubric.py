@@ -110,3 +110,14 @@ def test_start_hints_keep_every_cue_flag(spark):
         bad = F.col(f"cues.{name}") != plain
         mismatch = bad if mismatch is None else mismatch | bad
     assert cued.filter(mismatch).count() == 0
+
+
+def test_score_filters_do_not_rerun_the_rubric(spark, sf001):
+    from promptlens.plans import rewriting, scoring
+    # A filter on a score must not be pushed into the scan, where it would evaluate the cue
+    # regexes a second time: every cue pattern appears once in the optimised plan.
+    gate = scoring.readiness_gate(spark, sf001, keep_only_ready=True)
+    plan = gate._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("analy[sz]e") == 1
+    rows = rewriting.export_rows(spark, sf001).filter(F.length("improved_prompt") > 0)
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("analy[sz]e") == 1

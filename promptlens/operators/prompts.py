@@ -49,7 +49,12 @@ def text_profile(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 def readiness_gate(scored: DataFrame, ready: int = catalog.READY_AT, review: int = catalog.REVIEW_AT,
                    keep_only_ready: bool = False, total_col: str = "total") -> DataFrame:
-    """Label each scored row ready, review or revise; optionally keep only ready rows."""
+    """Label each scored row ready, review or revise; optionally keep only ready rows.
+
+    With ``keep_only_ready``, pass totals that are aggregate outputs (for example ``max`` per
+    prompt id): Catalyst pushes a filter on a plain projected total down to the scan, where
+    it would evaluate the whole rubric a second time.
+    """
     out = scored.withColumn("readiness", grading.readiness_of(total_col, ready, review))
     if keep_only_ready:
         out = out.filter(F.col("readiness") == "ready")

@@ -25,7 +25,10 @@ from pyspark.sql import DataFrame
 from promptlens.llm.tables import small_batches
 
 SPACE = "\u2581"  # how the vocabulary writes a space
+LETTERS = "A-Za-z\u00c0-\u017f"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# The same, with what follows a word's first letters apart: "word" and "," instead of "word,".
+STEM = re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{SPACE}{LETTERS}][^{SPACE}]*|{SPACE}+")
 
 
 class PieceBpe:
@@ -34,7 +37,7 @@ class PieceBpe:
     ``remember`` bounds how many words (and compatible pairs) keep their result in memory.
     """
 
-    def __init__(self, model: bytes, remember: int = 300_000):
+    def __init__(self, model: bytes, remember: int = 500_000):
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.vocab_size())
         self.names = [library.id_to_piece(i) for i in ids]
@@ -46,16 +49,24 @@ class PieceBpe:
         self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
         if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids):
             raise ValueError("a piece of this vocabulary spans two words")
+        mixed = re.compile(f"[{LETTERS}][^{LETTERS}]")
+        self.parts = WORD if any(mixed.search(piece) for piece in self.ids) else STEM
         self.finder = ahocorasick.Automaton()
-        for piece in {*self.ids, *(c for piece in self.ids for c in piece)}:
+        known = {*self.ids, *(c for piece in self.ids for c in piece)}
+        self.shorter = {}  # the longest other piece that a piece begins with
+        for piece in known:
+            if head := next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in known), None):
+                self.shorter[piece] = head
             self.finder.add_word(piece, (len(piece) - 1, piece))
         self.finder.make_automaton()
         self.remember = remember
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of ``text`` by plain merging: best score first, leftmost among equals."""
+        if len(text) <= 24:
+            return self._merge_short(list(text))
         parts = list(text)
         after, before = [*range(1, len(parts)), -1], list(range(-1, len(parts) - 1))
         waiting: list[tuple[float, int, int, str]] = []
@@ -79,14 +90,25 @@ class PieceBpe:
             offer(before[left])
         return [p for p in parts if p]
 
+    def _merge_short(self, parts: list[str]) -> list[str]:
+        """The same for a few characters, where a scan is quicker than a queue."""
+        score = self.scores.get
+        while True:
+            best, at = None, -1
+            for i in range(len(parts) - 1):
+                own = score(parts[i] + parts[i + 1])
+                if own is not None and (best is None or own > best):
+                    best, at = own, i
+            if at < 0:
+                return parts
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
     def compatible(self, left: str, right: str) -> bool:
         """Whether the two pieces stay as they are when their joined text is merged afresh."""
-        pair = left, right
-        if pair not in self.pairs:
-            if len(self.pairs) >= self.remember:
-                self.pairs.clear()
-            self.pairs[pair] = self.merge(left + right) == [left, right]
-        return self.pairs[pair]
+        fits = self.merge(left + right) == [left, right]
+        if len(self.pairs) < self.remember:
+            self.pairs[left, right] = fits
+        return fits
 
     def split(self, text: str) -> list[str]:
         """Pieces of one word by backtracking; characters outside the vocabulary stand alone."""
@@ -95,23 +117,27 @@ class PieceBpe:
         longest = list(text)
         for end, (before, piece) in self.finder.iter(text):
             longest[end - before] = piece  # ends come in ascending order, so the longest stays
+        pairs, shorter = self.pairs, self.shorter
         found: list[str] = []
-        failed = bytearray(len(text) // 8 + 1)
-        place, piece = 0, longest[0]
+        failed = 0  # bit p: no encoding has a piece starting at p
+        place, piece, last = 0, longest[0], ""
         while True:
             end = place + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not found or self.compatible(found[-1], piece)):
-                found.append(piece)
-                if end == len(text):
-                    return found
-                place, piece = end, longest[end]
-                continue
-            piece = piece[:-1]
-            while len(piece) > 1 and piece not in self.ids:
-                piece = piece[:-1]
-            if not piece:
-                failed[place >> 3] |= 1 << (place & 7)
+            if not failed >> end & 1:
+                fits = not last or pairs.get((last, piece))
+                if fits is None:
+                    fits = self.compatible(last, piece)
+                if fits:
+                    found.append(piece)
+                    if end == len(text):
+                        return found
+                    place, piece, last = end, longest[end], piece
+                    continue
+            piece = shorter.get(piece)
+            if piece is None:
+                failed |= 1 << place
                 piece = found.pop()
+                last = found[-1] if found else ""
                 place -= len(piece)
 
     def encode_word(self, word: str) -> list[int]:
@@ -129,12 +155,12 @@ class PieceBpe:
             return []
         out: list[int] = []
         known = self.known
-        for word in WORD.findall(SPACE + text.replace(" ", SPACE)):
+        for word in self.parts.findall(SPACE + text.replace(" ", SPACE)):
             ids = known.get(word)
             if ids is None:
                 ids = self.encode_word(word)
                 if len(known) < self.remember and len(word) <= 40:
-                    known[word] = ids
+                    known[word] = tuple(ids)
             out += ids
         return out
 

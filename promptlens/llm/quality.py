@@ -91,10 +91,11 @@ def usual_ranges(measured: DataFrame, reach: float = 6.0, least_rows: int = 200)
     def named(df: DataFrame, name: str) -> DataFrame:
         return df.select(*[c for c in ("lang", "source") if c in df.columns], F.struct("rows", *ratios).alias(name))
 
-    own, lang, all_ = (named(groups, "own"), named(groups.groupBy("lang").agg(*merged), "by_lang"),
-                       named(groups.groupBy().agg(*merged), "all"))
-    lang = lang.withColumnRenamed("lang", "same")
-    joined = own.join(lang, F.col("lang").eqNullSafe(F.col("same"))).join(all_, F.lit(True))
+    own = named(groups, "own")
+    lang = named(groups.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "same")
+    all_ = groups.groupBy().agg(*merged).first()  # one row: four sketches of some KB
+    joined = own.join(lang, F.col("lang").eqNullSafe(F.col("same"))).withColumn(
+        "all", F.struct(*[F.lit(all_[c]).alias(c) for c in ("rows", *ratios)]))
     chosen = F.when(F.col("own.rows") >= least_rows, F.col("own")).when(
         F.col("by_lang.rows") >= least_rows, F.col("by_lang")).otherwise(F.col("all"))
 
@@ -132,3 +133,10 @@ def judge(docs: DataFrame, text: str = "text", keep: list[str] | None = None, la
         "kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
     return judged.select(*[F.col(n).alias(c) for n, c in zip(names, keep)], "n_words", "word_chars", "n_symbols",
                          "n_dup_lines", "n_repeat_words", "n_echoes", "base_failed", "kept")
+
+
+def drop_poor(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that ``judge`` rejects. Columns ``lang`` and ``source`` are needed."""
+    row = unused_name(docs, "whole_row")
+    rows = docs.select(text, "lang", "source", F.struct(*docs.columns).alias(row))
+    return judge(rows, text, [row]).filter("kept").select(f"{row}.*")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,22 +17,27 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back.
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder that every executor can reach, under ``spark.checkpoint.dir``.
 
-    This cuts lineage with a real table, so a lost executor repeats one task and no Python work
-    runs twice. The folder comes from ``spark.checkpoint.dir``; only a local session without one
-    gets a temporary folder.
+    Only a local session without that setting gets a temporary folder.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if not (spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()):
         if not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="promptlens-"))
-    path = f"{new_table_dir(spark, name)}-{uuid.uuid4().hex[:6]}"
-    df.write.option("compression", compression).parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return new_table_dir(spark, name)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the cluster's shared folder and read it back.
+
+    This cuts lineage with a real table, so a lost executor repeats one task and no work runs twice.
+    """
+    path = shared_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:

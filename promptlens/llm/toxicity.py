@@ -118,6 +118,18 @@ def score_texts(docs: DataFrame, lexicon: Lexicon, text: str = "text", key: str
             .mapInArrow(run, f"key {kind}, score double").withColumnRenamed("key", key))
 
 
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, limit: float = 0.7, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text scores ``limit`` or more. Null and empty texts stay."""
+    saved, text_at = lexicon.save(), docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(Lexicon.load(saved))
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.score(t) < limit for t in batch.column(text_at).to_pylist()], pa.bool_()))
+
+    return small_batches(docs).mapInArrow(run, docs.schema)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 4000,
                     text: str = "text", key: str = "doc_id") -> DataFrame:
     """(text, label) of at most ``per_class`` documents of each label, those with the smallest key hashes.

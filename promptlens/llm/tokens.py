@@ -1,19 +1,35 @@
-"""Token ids of whole texts with the tokenizers library, remembering the ids of frequent words."""
+"""Token ids of whole texts with the tokenizers library, remembering the ids of frequent words.
+
+A text may be cut at white space, and around runs of letters, without changing its ids. So texts are
+looked up word by word; new words are put together from known runs of letters, and only new runs go
+to the library.
+"""
 
 from __future__ import annotations
 
 import os
 import re
+import sys
 from array import array
+from unicodedata import category, is_normalized
 
 from tokenizers import Tokenizer
 
-# How a text may be cut without changing its ids. Byte-level vocabularies keep one white-space
-# character with the word after it; others drop white space.
-KEEP_SPACE = re.compile(r"\s?\S+|\s+(?!\S)")
-DROP_SPACE = re.compile(r"\S+")
-# White space to Python, but not to the library: such texts are encoded in one piece.
-_ODD = re.compile("[\x1c-\x1f]")
+# Exact cuts for vocabularies that keep a space with the word after it, and for those that drop it.
+KEEP_SPACE = re.compile(r" ?[^\W\d_]+|[^\S ](?=\S)| ?\S+|\s+(?!\S)")
+DROP_SPACE = re.compile(r"[^\W\d_]+|\S+")
+# Characters that Python and the library class differently, and the mark below; texts with them are encoded in one piece.
+_ODD_ASCII = "\0\x1c\x1d\x1e\x1f"
+_ODD = frozenset(_ODD_ASCII).union(chr(c) for c in range(0x80, sys.maxunicode) if category(chr(c)) in ("Nl", "No"))
+# White space after a space: where cutting at every space would part a run of white space.
+_RUN = re.compile(r" \s")
+_BARE = "\0"  # marks a part that has no space before it
+
+
+def _whole(text: str) -> bool:
+    if text.isascii():
+        return any(c in text for c in _ODD_ASCII)
+    return not _ODD.isdisjoint(text) or not is_normalized("NFC", text)
 
 
 class WordTokenizer:
@@ -22,36 +38,57 @@ class WordTokenizer:
     ``remember`` bounds the words kept. Names of special tokens within a text are ordinary text.
     """
 
-    def __init__(self, definition: str, words: re.Pattern, remember: int = 400_000):
+    def __init__(self, definition: str, cuts: re.Pattern, remember: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores already run one task each
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.words, self.remember = words, remember
-        self.known: dict[str, bytes] = {}
+        self.cuts, self.remember = cuts, remember
+        self.words: dict[str, bytes] = {}
+        self.runs: dict[str, bytes] = {}
+
+    def _parts(self, text: str) -> list[str]:
+        if self.cuts is DROP_SPACE:
+            return text.split()
+        if _RUN.search(text):
+            return [_BARE + part for part in self.cuts.findall(text)]
+        parts = text.split(" ")
+        parts[0] = _BARE + parts[0]
+        return parts
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.library.encode_batch(texts, add_special_tokens=False)]
+    def _learn(self, known: dict[str, bytes], texts: list[str]) -> None:
+        """Ask the library for the ids of each text that ``known`` lacks."""
+        new = list(set(texts).difference(known))
+        encoded = self.library.encode_batch_fast(new, add_special_tokens=False)
+        known.update((text, array("I", e.ids).tobytes()) for text, e in zip(new, encoded))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [[] if not t else [t] if _ODD.search(t) else self.words.findall(t) for t in texts]
-        new = list(set().union(*parts).difference(self.known)) if parts else []
-        self.known.update(zip(new, self._ids(new)))
-        found = [b"".join(map(self.known.__getitem__, p)) for p in parts]
-        for word in new[max(0, len(new) - max(0, len(self.known) - self.remember)):]:
-            del self.known[word]
-        for word in new:
-            if len(word) > 40:
-                self.known.pop(word, None)
+        if len(self.runs) > self.remember:
+            self.runs.clear()
+        whole: dict[str, bytes] = {}
+        self._learn(whole, [t for t in texts if t and _whole(t)])
+        parts = [self._parts(t) if t and t not in whole else [] for t in texts]
+        new = list(set().union(*parts).difference(self.words))
+        space = "" if self.cuts is DROP_SPACE else " "
+        cut = [self.cuts.findall(w[1:] if w.startswith(_BARE) else space + w) for w in new]
+        self._learn(self.runs, [run for runs in cut for run in runs])
+        ids = self.runs.__getitem__
+        self.words.update((word, b"".join(map(ids, runs))) for word, runs in zip(new, cut))
+        ids = self.words.__getitem__
+        found = [whole[t] if t in whole else b"".join(map(ids, p)) for t, p in zip(texts, parts)]
+        room = self.remember - (len(self.words) - len(new))
+        for place, word in enumerate(new):
+            if place >= room or len(word) > 40:
+                del self.words[word]
         return found
 
 
 _LOADED: dict[tuple[str, str], WordTokenizer] = {}
 
 
-def loaded(definition: str, words: re.Pattern) -> WordTokenizer:
+def loaded(definition: str, cuts: re.Pattern) -> WordTokenizer:
     """One tokenizer per Python worker, kept from task to task."""
-    key = definition, words.pattern
+    key = definition, cuts.pattern
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = WordTokenizer(definition, words)
+        _LOADED[key] = WordTokenizer(definition, KEEP_SPACE if cuts.pattern == KEEP_SPACE.pattern else DROP_SPACE)
     return _LOADED[key]

@@ -1,16 +1,13 @@
 """Small fixed tables: dimensions, grade bands, waste bands, model families and factors.
 
 These are configuration, not data: a handful of rows that never grow with the input.
-Operators turn them into CASE expressions or tiny DataFrames, so joining them never
-shuffles the prompt table.
+Operators turn them into CASE expressions, so using them never shuffles the prompt table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
 # The five scoring dimensions in display order: (id, label, abbreviation); each scores 0-20.
 DIMENSIONS: list[tuple[str, str, str]] = [
     ("clarity", "Instruction Clarity", "CLR"),
@@ -24,12 +21,12 @@ DIMENSION_MAX = 20
 
 # Grade bands on the 0-100 total: (grade, label, lowest total, highest total, library note).
 GRADES: list[tuple[str, str, int, int, str]] = [
-    ("S", "Elite", 90, 100, "Elite — production-ready, library-approved"),
-    ("A", "Strong", 80, 89, "Strong — minor tuning needed"),
-    ("B", "Adequate", 65, 79, "Adequate — review before library entry"),
-    ("C", "Weak", 50, 64, "Weak — significant improvement needed"),
-    ("D", "Poor", 35, 49, "Poor — likely to cause token waste"),
-    ("F", "Broken", 0, 34, "Broken — will produce poor/hallucinated output"),
+    ("S", "Elite", 90, 100, "Add to the library as it is"),
+    ("A", "Strong", 80, 89, "Add to the library after fixing the listed issue"),
+    ("B", "Adequate", 65, 79, "Ask an owner to review before adding"),
+    ("C", "Weak", 50, 64, "Keep out of the library; rewrite the lowest dimensions first"),
+    ("D", "Poor", 35, 49, "Keep out of the library; expect repeated attempts"),
+    ("F", "Broken", 0, 34, "Start over: the task itself is unclear"),
 ]
 GRADE_LETTERS = [g[0] for g in GRADES]
 
@@ -78,44 +75,27 @@ class ModelFactor:
 MODEL_FACTORS: list[ModelFactor] = [
     ModelFactor("Context Window", "window",
                 {"claude": -7, "gpt4o": -7, "gemini": -7, "llama": -7},
-                {"claude": "200K — verbose OK", "gpt4o": "128K — be selective",
-                 "gemini": "1M — very permissive", "llama": "8K–128K — concise"},
-                "Long prompts penalized on smaller windows"),
+                {"claude": "Loses 7 points from a quarter of 200,000 tokens on", "gpt4o": "Loses 7 points from a quarter of 128,000 tokens on",
+                 "gemini": "Loses 7 points from a quarter of 1,000,000 tokens on", "llama": "Loses 7 points from a quarter of 8,000 tokens on"},
+                "Subtracts points where the prompt fills much of the window"),
     ModelFactor("Instruction Style", "xml_tag",
                 {"claude": 0, "gpt4o": -2, "gemini": -3, "llama": -8},
-                {"claude": "XML tags excel", "gpt4o": "Markdown headers excel",
-                 "gemini": "Natural language preferred", "llama": "Simpler = more reliable"},
-                "Formatting of instructions shifts score"),
+                {"claude": "Tagged sections cost nothing", "gpt4o": "Tagged sections cost 2 points",
+                 "gemini": "Tagged sections cost 3 points", "llama": "Tagged sections cost 8 points"},
+                "Subtracts points for tagged sections, by family"),
     ModelFactor("Role Prompting", "persona",
                 {"claude": 0, "gpt4o": 2, "gemini": 0, "llama": 0},
-                {"claude": "Moderate — resists personas", "gpt4o": "High — roles boost output",
-                 "gemini": "Moderate effect", "llama": "High for fine-tuned"},
-                "'You are an expert' has variable ROI"),
+                {"claude": "A given role changes nothing", "gpt4o": "A given role adds 2 points",
+                 "gemini": "A given role is not counted", "llama": "A given role leaves the total as it is"},
+                "Adds points for a given role where the family gains by it"),
     ModelFactor("Chain of Thought", "steps",
                 {"claude": 0, "gpt4o": -1, "gemini": -2, "llama": -3},
-                {"claude": "Excellent (extended thinking)", "gpt4o": "Strong with o1/o3",
-                 "gemini": "Good", "llama": "Variable by version"},
-                "'Think step by step' ROI differs per model"),
+                {"claude": "Numbered steps cost nothing", "gpt4o": "Numbered steps cost 1 point",
+                 "gemini": "Numbered steps cost 2 points", "llama": "Numbered steps cost 3 points"},
+                "Subtracts points for required steps, by family"),
     ModelFactor("Output Format", "fmt",
                 {"claude": 0, "gpt4o": 0, "gemini": -2, "llama": -8},
-                {"claude": "Excellent JSON/XML", "gpt4o": "Excellent structured outputs",
-                 "gemini": "Good", "llama": "Unreliable unfinetuned"},
-                "Format constraints worth more on reliable models"),
+                {"claude": "A fixed output format is free", "gpt4o": "A fixed output format costs nothing",
+                 "gemini": "A fixed output format costs 2 points", "llama": "A fixed output format costs 8 points"},
+                "Subtracts points for a fixed output format, by family"),
 ]
-
-
-def dimensions_df(spark: SparkSession) -> DataFrame:
-    rows = [(d, i + 1, label, abbr, DIMENSION_MAX) for i, (d, label, abbr) in enumerate(DIMENSIONS)]
-    return spark.createDataFrame(
-        rows, "dimension string, position int, label string, abbr string, max_score int")
-
-
-def grades_df(spark: SparkSession) -> DataFrame:
-    rows = [(g, label, lo, hi, note, i + 1) for i, (g, label, lo, hi, note) in enumerate(GRADES)]
-    return spark.createDataFrame(
-        rows, "grade string, grade_label string, lo int, hi int, note string, position int")
-
-
-def readiness_df(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([("ready", 1), ("review", 2), ("revise", 3)],
-                                 "readiness string, position int")

@@ -142,8 +142,10 @@ def fold_ascii(col: Column | str) -> Column:
 
 
 def utc_date(col: Column | str) -> Column:
-    return F.to_date(_c(col))
+    """The calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_c(col)) / 86_400_000_000).cast("int"))
 
 
 def month_start(col: Column | str) -> Column:
-    return F.trunc(_c(col), "month")
+    """First day of the month in UTC."""
+    return F.trunc(utc_date(col), "month")

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptlens.functions.text import preview
+from promptlens.functions.text import preview, utc_date
 
 HISTORY_COLUMNS = ["user_id", "prompt_id", "ts", "epoch_ms", "time_label", "preview", "text", "total", "grade"]
 
 
+def _clock(millis: Column) -> Column:
+    """12-hour clock label in UTC, such as 03:07 PM."""
+    minutes = F.pmod(F.floor(millis / 60_000), F.lit(1440))
+    hour = F.pmod(F.floor(minutes / 60) + 11, F.lit(12)) + 1
+    return F.concat(F.lpad(hour.cast("string"), 2, "0"), F.lit(":"), F.lpad((minutes % 60).cast("string"), 2, "0"),
+                    F.when(minutes < 720, " AM").otherwise(" PM"))
+
+
 def history_entries(scored: DataFrame) -> DataFrame:
     """History rows for scored prompts: epoch milliseconds, 12-hour clock label and preview."""
     return scored.select(
         "user_id", "prompt_id", "ts", F.unix_millis("ts").alias("epoch_ms"),
-        F.date_format("ts", "hh:mm a").alias("time_label"), preview("text").alias("preview"), "text", "total", "grade")
+        _clock(F.unix_millis("ts")).alias("time_label"), preview("text").alias("preview"), "text", "total", "grade")
 
 
-def history_append(table_path: str, entries: DataFrame) -> None:
-    """Append entries to the history table (Parquet, partitioned by month of ``ts``)."""
-    (entries.withColumn("month", F.date_format("ts", "yyyy-MM"))
-            .write.mode("append").partitionBy("month").parquet(table_path))
+def history_write(table_path: str, entries: DataFrame) -> None:
+    """Write the history table (Parquet, partitioned by UTC month). A rerun replaces it as a whole."""
+    (entries.withColumn("month", F.date_format(utc_date("ts"), "yyyy-MM")).write.mode("overwrite")
+            .option("partitionOverwriteMode", "static").partitionBy("month").parquet(table_path))
 
 
 def apply_clears(history: DataFrame, clears: DataFrame) -> DataFrame:

@@ -67,20 +67,25 @@ SCORECARD_FIELDS: list[tuple[str, str]] = [
 OUTCOMES = ["ok", "transport", "bad_envelope", "no_text", "bad_json"]
 
 
+def request_body(model: Column, text: Column, system: str = DEFAULT_SYSTEM, max_tokens: int = DEFAULT_MAX_TOKENS) -> Column:
+    """The JSON body that asks ``model`` to score ``text``."""
+    message = F.struct(F.lit("user").alias("role"), F.concat(F.lit(USER_LEAD_IN + "\n\n"), text).alias("content"))
+    return F.to_json(F.struct(model.alias("model"), F.lit(max_tokens).alias("max_tokens"), F.lit(system).alias("system"),
+                              F.array(message).alias("messages")))
+
+
 def judge_requests(prompts: DataFrame, model: str = DEFAULT_JUDGE_MODEL, system: str = DEFAULT_SYSTEM,
                    max_tokens: int = DEFAULT_MAX_TOKENS, text_col: str = "text") -> DataFrame:
     """One request body per prompt row, plus ``request_key`` = SHA-256 hex of the body."""
-    message = F.struct(F.lit("user").alias("role"),
-                       F.concat(F.lit(USER_LEAD_IN + "\n\n"), F.col(text_col)).alias("content"))
-    body = F.to_json(F.struct(F.lit(model).alias("model"), F.lit(max_tokens).alias("max_tokens"),
-                              F.lit(system).alias("system"), F.array(message).alias("messages")))
-    return (prompts.withColumn("body", body)
+    return (prompts.withColumn("body", request_body(F.lit(model), F.col(text_col), system, max_tokens))
                    .withColumn("request_key", F.sha2(F.col("body"), 256))
                    .withColumn("judge_model", F.lit(model)))
 
 
 def parse_replies(replies: DataFrame, reply_col: str = "reply") -> DataFrame:
     """Add ``outcome`` and the typed scorecard fields to raw reply rows (one row each)."""
+    # A reply may repeat a JSON key; the last value holds.
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     env = "_env"
     df = replies.withColumn(env, J.parse(F.col(reply_col)))
     envelope_ok = J.is_strict_json(F.col(reply_col), F.col(env))

@@ -5,20 +5,17 @@ row with the latest ``valid_from`` holds. :func:`resolve_timeline` turns the row
 non-overlapping intervals (elementary intervals between all window boundaries, the winning
 row for each, then adjacent intervals of the same row merged), all with window functions.
 
-:func:`as_of_join` attaches the interval valid at each fact row's time. A timeline is a
-handful of rows per key, so it is broadcast when its measured row count is under a limit;
-beyond that, both sides are bucketed by calendar month and joined on (key, month), which
-spreads the work over the cluster instead of copying the timeline to every executor.
+:func:`as_of_join` attaches the interval valid at each fact row's time. Spark picks the join from
+the timeline's size.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 100_000
-
-
 def resolve_timeline(prices: DataFrame, key: str, value_cols: list[str]) -> DataFrame:
     """Non-overlapping ``[from_ts, to_ts)`` intervals per ``key`` with the winning row's values.
 
@@ -46,36 +43,21 @@ def resolve_timeline(prices: DataFrame, key: str, value_cols: list[str]) -> Data
         *firsts).drop("_run")
 
 
-def _months_between_bounds(start: Column, end: Column) -> Column:
-    """Array of month starts covering [start, end); an open end stops at ``start``'s month + 1200."""
-    first = F.trunc(start, "month")
-    last = F.coalesce(F.trunc(end - F.expr("INTERVAL 1 MICROSECOND"), "month"), F.add_months(first, 1200))
-    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+def as_of_join(facts: DataFrame, timeline: DataFrame, ts_col: str, fact_key: str, timeline_key: str,
+               how: str = "left") -> DataFrame:
+    """Attach to each fact row the interval of its key that is valid at ``facts[ts_col]``.
 
+    A join on the key; the time is a further condition. An interval without an end stays open. The
+    timeline's columns other than its key come along unchanged.
+    """
+    f, tl = facts.alias("_f"), timeline.alias("_tl")
+    at = F.col(f"_f.{ts_col}")
+    valid = (F.col("_tl.from_ts") <= at) & (F.col("_tl.to_ts").isNull() | (at < F.col("_tl.to_ts")))
+    joined = f.join(tl, (F.col(f"_f.{fact_key}") == F.col(f"_tl.{timeline_key}")) & valid, how)
+    return joined.select(*[F.col(f"_f.{c}") for c in facts.columns],
+                         *[F.col(f"_tl.{c}") for c in timeline.columns if c not in facts.columns])
 
-def as_of_join(facts: DataFrame, timeline: DataFrame, ts_col: str, fact_key: str | None,
-               timeline_key: str | None, how: str = "left",
-               broadcast_max_rows: int = BROADCAST_MAX_ROWS, timeline_rows: int | None = None) -> DataFrame:
-    """Attach to each fact row the timeline interval valid at ``facts[ts_col]``.
 
-    Keys may be None to match every key of the timeline (one output row per fact and
-    timeline key). The timeline's columns other than its key come along unchanged.
-    ``timeline_rows`` is an upper bound on the timeline's rows already measured by the
-    caller (for example, the row count of a timeline this one was filtered from); without
-    it the timeline is counted here.
-    """
-    tl = timeline.alias("_tl")
-    in_range = (F.col("_tl.from_ts") <= F.col(f"_f.{ts_col}")) & (
-        F.col("_tl.to_ts").isNull() | (F.col(f"_f.{ts_col}") < F.col("_tl.to_ts")))
-    cond = in_range if fact_key is None else (F.col(f"_f.{fact_key}") == F.col(f"_tl.{timeline_key}")) & in_range
-    n = timeline_rows if timeline_rows is not None else timeline.limit(broadcast_max_rows + 1).count()
-    if n <= broadcast_max_rows:
-        joined = facts.alias("_f").join(F.broadcast(tl), cond, how)
-    else:
-        bucketed = timeline.withColumn("_m", F.explode(_months_between_bounds(F.col("from_ts"), F.col("to_ts")))).alias("_tl")
-        f = facts.withColumn("_m", F.trunc(F.col(ts_col), "month")).alias("_f")
-        eq = F.col("_f._m") == F.col("_tl._m")
-        joined = f.join(bucketed, eq & cond, how).drop(F.col("_tl._m")).drop(F.col("_f._m"))
-    keep = [F.col(f"_f.{c}") for c in facts.columns] + [
-        F.col(f"_tl.{c}") for c in timeline.columns if c not in facts.columns]
-    return joined.select(*keep)
+def dollars(units: Column, power: int, kind: str = "decimal(24,8)") -> Column:
+    """Units over a power of ten. Multiplying by its inverse keeps all digits; dividing would round."""
+    return (units.cast("decimal(26,4)") * F.lit(Decimal(1).scaleb(-power))).cast(kind)

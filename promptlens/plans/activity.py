@@ -25,17 +25,17 @@ def chat_retry_waste_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _history_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> str:
-    """Append scored prompts to a history table and return its path."""
+    """Write scored prompts to a history table and return its path."""
     path = table_path or new_table_dir(spark, "history")
     cards = scored_prompts(spark, base_dir, columns=["user_id", "ts", "text"])
-    H.history_append(path, H.history_entries(cards))
+    H.history_write(path, H.history_entries(cards))
     return path
 
 
 def history_job(spark: SparkSession, base_dir: str, n: int = 15, table_path: str | None = None) -> DataFrame:
     """Each user's 15 newest history entries after honouring history clears.
 
-    Appends the scored prompts to the history table, hides entries covered by a clear of
+    Writes the scored prompts to the history table, hides entries covered by a clear of
     the same user (cleared_at >= ts) and ranks the rest newest first.
     """
     path = _history_table(spark, base_dir, table_path)
@@ -44,13 +44,15 @@ def history_job(spark: SparkSession, base_dir: str, n: int = 15, table_path: str
                                        "total", "grade")
 
 
-def history_recall(spark: SparkSession, base_dir: str, ids: DataFrame | None = None) -> DataFrame:
+def history_recall(spark: SparkSession, base_dir: str, ids: DataFrame | None = None,
+                   table_path: str | None = None) -> DataFrame:
     """Stored history entries (not cleared) for the given prompt ids, without rescoring.
 
-    Without ``ids``, recalls the prompts that were sent to the model judge, as a review of
+    ``table_path`` names a stored history table; without it, one is written first. Without
+    ``ids``, recalls the prompts that were sent to the model judge, as a review of
     how the rubric scored them.
     """
-    path = _history_table(spark, base_dir)
+    path = table_path or _history_table(spark, base_dir)
     visible = H.apply_clears(spark.read.parquet(path), read_table(spark, base_dir, "history_clears"))
     if ids is None:
         ids = read_table(spark, base_dir, "judge_replies").select("prompt_id")

@@ -36,7 +36,7 @@ def write_table(df: DataFrame, spark: SparkSession, name: str, out_dir: str | No
                 partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
     """Write ``df`` as Parquet (a fresh shared folder unless ``out_dir``) and return the path."""
     path = out_dir or new_table_dir(spark, name)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptlens import catalog
@@ -54,10 +52,6 @@ def priced_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-def _usd(units, scale_pow: int):
-    return (units / F.lit(Decimal(10) ** scale_pow)).cast("decimal(24,8)")
-
-
 def cost_rollup(priced: DataFrame) -> DataFrame:
     """Spend and wasted spend by month, team and user with rollup subtotals and a level."""
     agg = priced.rollup("month", "team", "user_id").agg(
@@ -66,7 +60,7 @@ def cost_rollup(priced: DataFrame) -> DataFrame:
     level = (F.when(F.col("_gid") == 0, "user").when(F.col("_gid") == 1, "team")
               .when(F.col("_gid") == 3, "month").otherwise("total"))
     return agg.select("month", "team", "user_id", level.alias("level"), "prompts",
-                      _usd(F.col("s"), 6).alias("spend_usd"), _usd(F.col("w"), 8).alias("wasted_usd"))
+                      PR.dollars(F.col("s"), 6).alias("spend_usd"), PR.dollars(F.col("w"), 8).alias("wasted_usd"))
 
 
 def cost_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,8 +73,8 @@ def team_waste_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     p = priced_prompts(spark, base_dir)
     per = p.groupBy("month", "team").agg(F.count(F.lit(1)).alias("prompts"), F.sum("spend_units").alias("s"),
                                          F.sum("wasted_units").alias("w"))
-    per = per.select("month", "team", "prompts", _usd(F.col("s"), 6).alias("spend_usd"),
-                     _usd(F.col("w"), 8).alias("wasted_usd"))
+    per = per.select("month", "team", "prompts", PR.dollars(F.col("s"), 6).alias("spend_usd"),
+                     PR.dollars(F.col("w"), 8).alias("wasted_usd"))
     return per.withColumn("rank", F.dense_rank().over(Window.partitionBy("month").orderBy(F.col("wasted_usd").desc()))
                           .cast("int"))
 
@@ -100,28 +94,39 @@ def chat_cost_by_model_month(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("i").alias("input_tokens"), F.sum("o").alias("output_tokens"),
         F.coalesce(F.sum(cost), F.lit(0)).alias("_u")
     ).select("model", "month", "turns", "unpriced_turns", "input_tokens", "output_tokens",
-             (F.col("_u") / F.lit(Decimal(1_000_000))).cast("decimal(30,10)").alias("cost_usd"))
+             PR.dollars(F.col("_u"), 6, "decimal(30,10)").alias("cost_usd"))
+
+
+def _windows(spark: SparkSession, base_dir: str) -> dict[str, Column]:
+    """Per family, its context window at the time ``ts``, null in a gap of the price list.
+
+    A price list has a few rows per family, so the lookup is an expression, not a join.
+    """
+    rows = family_timeline(spark, base_dir).select(
+        "family", F.unix_micros("from_ts").alias("start"), F.unix_micros("to_ts").alias("end"), "window_tokens").collect()
+    at, found = F.unix_micros("ts"), dict.fromkeys(sorted({r["family"] for r in rows}), F.lit(None).cast("long"))
+    for r in rows:
+        valid = (at >= r["start"]) & (F.lit(True) if r["end"] is None else at < r["end"])
+        found[r["family"]] = F.when(valid, F.lit(r["window_tokens"]).cast("long")).otherwise(found[r["family"]])
+    return found
 
 
 def context_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per prompt and model family: share of the context window used and a fit label."""
     cards = scored_prompts(spark, base_dir, columns=["ts"]).select("prompt_id", "ts", "prompt_tokens", "response_tokens")
-    tl = family_timeline(spark, base_dir).select("family", "from_ts", "to_ts", "window_tokens")
-    joined = PR.as_of_join(cards, tl, "ts", None, None, how="inner")
-    used = (F.col("prompt_tokens") + F.col("response_tokens")) / F.col("window_tokens")
-    return joined.select("prompt_id", "family", "window_tokens", used.alias("used"),
-                         M.fit_label(F.col("prompt_tokens"), F.col("response_tokens"), F.col("window_tokens")).alias("fit"))
+    families = F.array(*[F.struct(F.lit(f).alias("family"), w.alias("window_tokens"))
+                         for f, w in _windows(spark, base_dir).items()])
+    each = cards.select("prompt_id", "prompt_tokens", "response_tokens", F.inline(families))
+    used = (F.col("prompt_tokens") + F.col("response_tokens")) / F.nullif("window_tokens", F.lit(0))
+    return each.select("prompt_id", "family", "window_tokens", used.alias("used"),
+                       M.fit_label(F.col("prompt_tokens"), F.col("response_tokens"), F.col("window_tokens")).alias("fit"))
 
 
 def model_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjusted total per family, best and worst family, spread and a variance note."""
-    cards = scored_prompts(spark, base_dir, columns=["ts"], keep_cues=True)
-    tl = family_timeline(spark, base_dir).select("family", "from_ts", "to_ts", "window_tokens")
-    # Counted once: each family's timeline is a filter of this one, so its row count bounds theirs.
-    n = tl.limit(PR.BROADCAST_MAX_ROWS + 1).count()
-    for fam in catalog.FAMILY_IDS:
-        one = tl.filter(F.col("family") == fam).select("from_ts", "to_ts", F.col("window_tokens").alias(f"window_{fam}"))
-        cards = PR.as_of_join(cards, one, "ts", None, None, how="left", timeline_rows=n)
+    windows = _windows(spark, base_dir)
+    cards = scored_prompts(spark, base_dir, columns=["ts"], keep_cues=True).withColumns(
+        {f"window_{fam}": windows.get(fam, F.lit(None).cast("long")) for fam in catalog.FAMILY_IDS})
     return M.variance(cards).select("prompt_id", *catalog.FAMILY_IDS, "best_family", "worst_family", "spread",
                                     "variance_note")
 

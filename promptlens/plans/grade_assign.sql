@@ -5,7 +5,7 @@ g AS (SELECT reply_id, total, grade AS sent,
              WHEN total BETWEEN 50 AND 64 THEN 'C' WHEN total BETWEEN 35 AND 49 THEN 'D' WHEN total BETWEEN 0 AND 34 THEN 'F' END AS grade
       FROM parsed WHERE outcome = 'ok')
 SELECT reply_id, total, g.grade, b.label AS grade_label, b.note, coalesce(sent = g.grade, false) AS matches
-FROM g LEFT JOIN (VALUES ('S', 'Elite', 'Elite — production-ready, library-approved'), ('A', 'Strong', 'Strong — minor tuning needed'),
-   ('B', 'Adequate', 'Adequate — review before library entry'), ('C', 'Weak', 'Weak — significant improvement needed'),
-   ('D', 'Poor', 'Poor — likely to cause token waste'), ('F', 'Broken', 'Broken — will produce poor/hallucinated output')) b(grade, label, note)
+FROM g LEFT JOIN (VALUES ('S', 'Elite', 'Add to the library as it is'), ('A', 'Strong', 'Add to the library after fixing the listed issue'),
+   ('B', 'Adequate', 'Ask an owner to review before adding'), ('C', 'Weak', 'Keep out of the library; rewrite the lowest dimensions first'),
+   ('D', 'Poor', 'Keep out of the library; expect repeated attempts'), ('F', 'Broken', 'Start over: the task itself is unclear')) b(grade, label, note)
   ON b.grade = g.grade

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from promptlens import catalog
 from promptlens.functions import grading
 from promptlens.functions import json_reply as J
-from promptlens.functions.text import month_start, utc_date
+from promptlens.functions.text import month_start, norm_team, utc_date
 from promptlens.operators import judge as JG
 from promptlens.operators import prompts as P
+from promptlens.operators.pricing import as_of_join, dollars, resolve_timeline
 from promptlens.plans.common import prompt_log, write_table
 from promptlens.session import apply_runtime_conf, new_table_dir
 from promptlens.sources.tables import read_table
@@ -169,7 +170,8 @@ def judge_scoring_job(spark: SparkSession, base_dir: str, client_factory, out_di
     """Send each pending distinct prompt to the judge, store the replies, parse them.
 
     1. Requests for the distinct non-blank prompts; identical texts share a request key.
-    2. Pending = keys without a successful reply among the stored ``judge_replies``.
+    2. Pending = requests whose text this model has not yet scored successfully, going by the
+       prompts of the stored ``judge_replies``.
     3. The judge is called once per pending key from the executors and the raw replies
        are written before anything else reads them, so parsing never calls twice.
     4. Stored and new replies are parsed together; the latest successful attempt per
@@ -179,9 +181,12 @@ def judge_scoring_job(spark: SparkSession, base_dir: str, client_factory, out_di
     apply_runtime_conf(spark)
     root = out_dir or new_table_dir(spark, "judge_scoring")
     prompts = P.distinct_prompts(P.drop_blank(prompt_log(spark, base_dir).select("prompt_id", "text")))
-    requests = JG.judge_requests(prompts, model, system).select("prompt_id", "request_key", "judge_model", "body")
+    requests = JG.judge_requests(prompts.withColumn("text_key", F.sha2("text", 256)), model, system).select(
+        "prompt_id", "request_key", "judge_model", "body", "text_key")
     stored = read_table(spark, base_dir, "judge_replies")
-    pending = JG.pending_requests(requests, JG.parse_replies(stored))
+    scored = JG.succeeded(JG.parse_replies(stored)).filter(F.col("judge_model") == model).select("prompt_id").distinct()
+    done = requests.join(scored, "prompt_id").select("text_key").distinct()
+    pending = requests.join(done, "text_key", "left_anti").dropDuplicates(["request_key"])
     raw = JG.with_reply_ids(JG.judge_invoke(pending, client_factory, concurrency=concurrency, partitions=partitions))
     replies_path = write_table(raw, spark, "judge_replies_new", f"{root}/replies")
     new = spark.read.parquet(replies_path)
@@ -194,16 +199,56 @@ def judge_scoring_job(spark: SparkSession, base_dir: str, client_factory, out_di
 
 
 def judge_invoke_pending(spark: SparkSession, base_dir: str, client_factory, concurrency: int = 4) -> DataFrame:
-    """Call the judge again for every stored request key that never succeeded.
+    """Send every stored request that never succeeded to its judge once more.
 
-    The stored replies keep keys, not bodies, so each call replays the key and model; a
-    client that keeps request bodies by key resolves them. Returns the raw new replies.
+    The body is built anew from the prompt's text. A request whose prompt is blank or missing is not
+    sent and gets a row with an error. Replies are written before they are returned, so reading the
+    result again sends nothing.
     """
     apply_runtime_conf(spark)
-    pending = judge_pending(spark, base_dir).select(
-        "request_key", "prompt_id", "judge_model",
-        F.to_json(F.struct("request_key", F.col("judge_model").alias("model"))).alias("body"))
-    return JG.with_reply_ids(JG.judge_invoke(pending, client_factory, concurrency=concurrency))
+    last = read_table(spark, base_dir, "judge_replies").groupBy("request_key").agg(F.max("attempt").alias("last_attempt"))
+    pending = judge_pending(spark, base_dir).select("request_key", "prompt_id", "judge_model").join(last, "request_key")
+    texts = P.distinct_prompts(P.drop_blank(prompt_log(spark, base_dir).select("prompt_id", "text")))
+    known = pending.join(texts, "prompt_id", "left")
+    body = JG.request_body(F.col("judge_model"), F.col("text"))
+    sent = JG.judge_invoke(known.filter("text is not null").withColumn("body", body), client_factory,
+                           concurrency=concurrency, max_attempts=1)
+    rows = sent.drop("attempt").join(last, "request_key").unionByName(known.filter("text is null").select(
+        "request_key", "prompt_id", "judge_model", F.lit("the prompt is blank or missing").alias("error"), "last_attempt"),
+        allowMissingColumns=True)
+    path = write_table(rows.select("request_key", "judge_model", "prompt_id", (F.col("last_attempt") + 1).alias("attempt"),
+                                   "status", "reply", "error"), spark, "judge_replies_again")
+    return spark.read.parquet(path)
+
+
+def judge_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The judge's own score and feedback on each dimension, from each prompt's winning scorecard."""
+    cards = JG.latest_success(JG.succeeded(parsed_replies(spark, base_dir)).select(
+        "prompt_id", "judge_model", *catalog.DIMENSION_IDS, "attempt", "received_at", "reply_id",
+        *[J.string(F.col("card"), f"$.dimensionFeedback.{d}").alias(f"feedback_{d}") for d in catalog.DIMENSION_IDS]))
+    rows = F.array(*[F.struct(F.lit(d).alias("dimension"), F.lit(i).alias("position"), F.col("judge_model"),
+                              F.col(d).alias("score"), F.col(f"feedback_{d}").alias("feedback"))
+                     for i, d in enumerate(catalog.DIMENSION_IDS, start=1)])
+    return cards.select("prompt_id", F.inline(rows))
+
+
+def judge_cost_by_team(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What scoring with the judge costs, per team that owns the prompts."""
+    env = F.col("envelope")
+    inp, out = J.number(env, "$.usage.input_tokens"), J.number(env, "$.usage.output_tokens")
+    billed = JG.parse_replies(read_table(spark, base_dir, "judge_replies")).filter(inp.isNotNull() | out.isNotNull()).select(
+        "prompt_id", "judge_model", "received_at", F.coalesce(inp, F.lit(0.0)).cast("long").alias("i"),
+        F.coalesce(out, F.lit(0.0)).cast("long").alias("o"))
+    teams = prompt_log(spark, base_dir).groupBy("prompt_id").agg(F.any_value("team").alias("team"))
+    timeline = resolve_timeline(read_table(spark, base_dir, "judge_prices"), "judge_model",
+                                ["input_per_million", "output_per_million"])
+    priced = as_of_join(billed, timeline, "received_at", "judge_model", "judge_model").join(teams, "prompt_id", "left")
+    units = (F.col("i").cast("decimal(20,0)") * F.col("input_per_million")
+             + F.col("o").cast("decimal(20,0)") * F.col("output_per_million"))
+    return priced.groupBy(F.coalesce(norm_team("team"), F.lit("unknown")).alias("team")).agg(
+        F.count("*").alias("replies"), F.count(F.when(F.col("price_id").isNull(), 1)).alias("unpriced_replies"),
+        F.sum("i").alias("input_tokens"), F.sum("o").alias("output_tokens"),
+        dollars(F.coalesce(F.sum(units), F.lit(0)), 6, "decimal(30,10)").alias("cost_usd"))
 
 
 def judge_rubric_agreement(spark: SparkSession, base_dir: str) -> DataFrame:

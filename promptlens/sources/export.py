@@ -18,7 +18,7 @@ def improved_export(rewritten: DataFrame, path: str, fmt: str = "parquet", mode:
     if fmt not in ("parquet", "json"):
         raise ValueError("fmt must be 'parquet' or 'json'")
     rows = rewritten.filter(~is_blank("improved_prompt")).select(*EXPORT_COLUMNS)
-    rows.write.mode(mode).partitionBy("grade").format(fmt).save(path)
+    rows.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("grade").format(fmt).save(path)
 
 
 def read_export(spark, path: str, fmt: str = "parquet") -> DataFrame:

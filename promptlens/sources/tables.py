@@ -44,6 +44,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "library_changes": _schema(
         ("change_id", _L), ("variant_id", _L), ("prompt_key", _L), ("op", _S),
         ("target_family", _S), ("tier", _I), ("status", _S), ("text", _S), ("changed_at", _TS)),
+    "judge_prices": _schema(
+        ("price_id", _L), ("judge_model", _S), ("input_per_million", _PRICE), ("output_per_million", _PRICE),
+        ("valid_from", _TS), ("valid_to", _TS)),
     "model_prices": _schema(
         ("price_id", _L), ("family", _S), ("model", _S), ("window_tokens", _L),
         ("input_per_million", _PRICE), ("output_per_million", _PRICE), ("valid_from", _TS),

@@ -1,10 +1,8 @@
 """Streams over ``prompt_log``: de-duplication, scoring, late arrivals, daily team volume.
 
-The prompt stream arrives in ingestion order. Repeated submissions are dropped with
-``dropDuplicatesWithinWatermark`` on ``prompt_id`` and a watermark on ``ingested_at``:
-state for an id lives for the watermark delay (default 7 days, above the longest
-redelivery), so a repeat arriving in a later batch is still recognised, while the state
-stays bounded by a week of ids instead of growing forever.
+Repeated submissions are dropped by ``prompt_id`` without a watermark, so a prompt that
+arrives weeks late (a backfill) is kept. The state holds one id per prompt; keep it in the
+RocksDB state store, which spills to disk.
 """
 
 from __future__ import annotations
@@ -18,13 +16,9 @@ from promptlens.session import new_table_dir
 from promptlens.sources.tables import read_table_stream
 from promptlens.streaming.runner import run, write_epoch
 
-DEDUP_DELAY = "7 days"
-
-
-def distinct_prompt_stream(spark: SparkSession, base_dir: str, delay: str = DEDUP_DELAY,
+def distinct_prompt_stream(spark: SparkSession, base_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    s = read_table_stream(spark, base_dir, "prompt_log", max_files_per_trigger)
-    return s.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["prompt_id"])
+    return read_table_stream(spark, base_dir, "prompt_log", max_files_per_trigger).dropDuplicates(["prompt_id"])
 
 
 def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:

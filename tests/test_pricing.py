@@ -1,27 +1,23 @@
-"""The as-of join gives the same rows whether the timeline is broadcast or bucketed by month."""
+"""Prices attach to the interval valid at each row's time, however long ago it began."""
 
-import os
+import datetime as dt
+from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
-import compare
 from promptlens.operators import pricing as PR
-from promptlens.plans import costs
-from promptlens.sources.tables import read_table
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_bucketed_as_of_join_equals_broadcast(spark, scale):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], scale)
-    turns = read_table(spark, base, "chat_turns").select("conv_id", "turn", "model", "ts")
-    by_model = PR.resolve_timeline(costs.prices(spark, base), "model", ["input_per_million", "output_per_million"])
-    by_family = costs.family_timeline(spark, base).select("family", "from_ts", "to_ts", "window_tokens")
-    for timeline, key in [(by_model, "model"), (by_family, None)]:
-        def joined(limit):
-            return PR.as_of_join(turns, timeline, "ts", key, key, how="left", broadcast_max_rows=limit)
-        plan = joined(0)._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastNestedLoopJoin" not in plan
-        broadcast, bucketed = joined(PR.BROADCAST_MAX_ROWS).toPandas(), joined(0).toPandas()
-        assert len(bucketed) > 0
-        compare.assert_same(spark.createDataFrame(bucketed), broadcast)
+def test_open_interval_never_ends(spark):
+    prices = spark.createDataFrame(
+        [(1, "m", dt.datetime(1900, 1, 1), dt.datetime(1950, 1, 1)), (2, "m", dt.datetime(1949, 1, 1), None)],
+        "price_id long, model string, valid_from timestamp, valid_to timestamp")
+    facts = spark.createDataFrame([(1, "m", dt.datetime(1948, 1, 1)), (2, "m", dt.datetime(2126, 1, 1)),
+                                   (3, "n", dt.datetime(2026, 1, 1))], "id long, model string, ts timestamp")
+    timeline = PR.resolve_timeline(prices, "model", [])
+    got = {r["id"]: r["price_id"] for r in PR.as_of_join(facts, timeline, "ts", "model", "model").collect()}
+    assert got == {1: 1, 2: 2, 3: None}
+
+
+def test_dollars_keep_every_digit(spark):
+    units = spark.createDataFrame([(Decimal("146682.5000"),)], "u decimal(38,4)")
+    row = units.select(PR.dollars(units.u, 6, "decimal(30,10)").alias("a"), PR.dollars(units.u, 8).alias("b")).first()
+    assert row["a"] == Decimal("0.1466825000") and row["b"] == Decimal("0.00146683")

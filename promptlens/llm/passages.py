@@ -125,7 +125,7 @@ def _repetitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.setdefault(int(whole[i]), (own_key[i], own_start[i]))
         at = np.flatnonzero(repeated)
         begin = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(run[at], prepend=-1) != 0))
-        last = np.append(begin[1:], len(at)) - 1
+        last = np.append(begin, len(at))[1:] - 1
         known = np.flatnonzero(~counted)
         keys = np.concatenate([own_key[at[begin]], key[known]])
         starts = np.concatenate([own_start[at[begin]], start[known]])

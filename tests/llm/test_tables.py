@@ -63,6 +63,12 @@ def test_repeated_passages(docs):
     assert sum(w[2] for w in want.values()) > 500
 
 
+def test_nothing_repeated(spark):
+    docs = spark.createDataFrame([(1, " ".join(map(str, range(50)))), (2, "a b")], "doc_id long, text string")
+    assert passages.repeated_spans(docs).count() == 0
+    assert sorted(map(tuple, passages.remove_repeated(docs).select("doc_id", "n_words", "n_removed").collect())) == [(1, 50, 0), (2, 2, 0)]
+
+
 def test_passages_do_not_depend_on_partitions(docs):
     spans = lambda df: {(r["key"], i) for r in df.collect() for i in range(r["start"], r["end"])}
     assert spans(passages.repeated_spans(docs)) == spans(passages.repeated_spans(docs.repartition(7)))

@@ -35,7 +35,7 @@ Bins = list[list[int]]
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, text: str = "text",
-                 key: str = "doc_id", words=tokens.DROP_SPACE) -> DataFrame:
+                 key: str = "doc_id") -> DataFrame:
     """(row, key, piece, start, length, ids_crc32): each document's tokens, cut only where over ``capacity``.
 
     ``row`` is a number of its own for every piece. Null texts count as empty: one token, the end id.
@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4
     ending, width = end_id.to_bytes(4, "little"), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tokens.loaded(definition.value, words)
+        coder = tokens.loaded(definition.value)
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             found = []

@@ -133,7 +133,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int | None = None, text: str = "text",
-                      key: str = "doc_id", words=tokens.KEEP_SPACE) -> None:
+                      key: str = "doc_id") -> None:
     """Tokenize every text, append ``end_id`` and write a token folder, documents ascending by key.
 
     ``tokenizer`` is the definition (JSON text) of the tokenizers library. Null texts count as empty;
@@ -144,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int |
     definition = spark.sparkContext.broadcast(tokenizer)  # a vocabulary file of a few MB at most
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tokens.loaded(definition.value, words)
+        coder = tokens.loaded(definition.value)
         for batch in batches:
             ids = [i + ending for i in coder.encode(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])

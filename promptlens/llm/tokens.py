@@ -1,94 +1,126 @@
-"""Token ids of whole texts with the tokenizers library, remembering the ids of frequent words.
+"""Token ids of whole texts, equal to those of the tokenizers library, at about twice its speed.
 
-A text may be cut at white space, and around runs of letters, without changing its ids. So texts are
-looked up word by word; new words are put together from known runs of letters, and only new runs go
-to the library.
+A byte-pair vocabulary of the tokenizers library is handed to tiktoken, whose merging is faster:
+
+* vocabularies that keep a space with the word after it need their split pattern only;
+* vocabularies with word ends, lower case and no white space get texts with one space after every
+  word. Merging that space with the last byte comes before all other merges, so it is the word's end.
+
+Every other vocabulary, and texts with characters that the two libraries may class differently, go to
+the tokenizers library itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
-from array import array
 from unicodedata import category, is_normalized
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-# Exact cuts for vocabularies that keep a space with the word after it, and for those that drop it.
-KEEP_SPACE = re.compile(r" ?[^\W\d_]+|[^\S ](?=\S)| ?\S+|\s+(?!\S)")
-DROP_SPACE = re.compile(r"[^\W\d_]+|\S+")
-# Characters that Python and the library class differently, and the mark below; texts with them are encoded in one piece.
-_ODD_ASCII = "\0\x1c\x1d\x1e\x1f"
-_ODD = frozenset(_ODD_ASCII).union(chr(c) for c in range(0x80, sys.maxunicode) if category(chr(c)) in ("Nl", "No"))
-# White space after a space: where cutting at every space would part a run of white space.
-_RUN = re.compile(r" \s")
-_BARE = "\0"  # marks a part that has no space before it
-
-
-def _whole(text: str) -> bool:
+# How the two kinds of vocabulary split texts. The last part tells runs of white space apart, which few texts have.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_SPLIT_RUNS = _SPLIT.removesuffix(r"\s+") + r"\s+(?!\S)|\s+"
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# All that ends a word of letters in such a text, other than a space; in the syntax of Arrow's functions.
+_BLANK = r"\t-\r\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+_BETWEEN = rf"('(?:[stmd]|re|ve|ll)|\pN|[^ {_BLANK}\pL\pN]+|[{_BLANK}])"
+_RUN = re.compile(r"\s\s")
+# White space to Python only, numbers that are no digits, letters whose lower case depends on their place,
+# and characters that are unassigned in some version of Unicode.
+_ODD_ASCII = "\x1c\x1d\x1e\x1f"
+_ODD = frozenset(_ODD_ASCII + "Σİ").union(
+    chr(c) for c in range(0x80, sys.maxunicode + 1) if category(chr(c)) in ("Nl", "No", "Cn"))
+
+
+def _odd(text: str) -> bool:
     if text.isascii():
         return any(c in text for c in _ODD_ASCII)
     return not _ODD.isdisjoint(text) or not is_normalized("NFC", text)
 
 
-class WordTokenizer:
+def _byte_letters() -> dict[str, int]:
+    """The letters by which byte-level vocabularies write bytes: printable ones as they are, others from U+0100."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class TextTokenizer:
     """``encode`` gives each text's ids as little-endian unsigned 32-bit integers.
 
-    ``remember`` bounds the words kept. Names of special tokens within a text are ordinary text.
+    Names of special tokens within a text are ordinary text. Null and empty texts have no ids.
     """
 
-    def __init__(self, definition: str, cuts: re.Pattern, remember: int = 300_000):
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores already run one task each
         self.library = Tokenizer.from_str(definition)
         self.library.encode_special_tokens = True
-        self.cuts, self.remember = cuts, remember
-        self.words: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
-
-    def _parts(self, text: str) -> list[str]:
-        if self.cuts is DROP_SPACE:
-            return text.split()
-        if _RUN.search(text):
-            return [_BARE + part for part in self.cuts.findall(text)]
-        parts = text.split(" ")
-        parts[0] = _BARE + parts[0]
-        return parts
-
-    def _learn(self, known: dict[str, bytes], texts: list[str]) -> None:
-        """Ask the library for the ids of each text that ``known`` lacks."""
-        new = list(set(texts).difference(known))
-        encoded = self.library.encode_batch_fast(new, add_special_tokens=False)
-        known.update((text, array("I", e.ids).tobytes()) for text, e in zip(new, encoded))
+        settings = json.loads(definition)
+        model, split = settings["model"], settings["pre_tokenizer"] or {}
+        self.word_ends = model.get("end_of_word_suffix") or ""
+        if self.word_ends:
+            self.fast = json.dumps(_WORDS) in json.dumps(split)
+            patterns = [r"\S+ "] * 2
+        else:
+            self.fast = split.get("type") == "ByteLevel" and split["use_regex"] and not (
+                split["add_prefix_space"] or settings["normalizer"])
+            patterns = [_SPLIT, _SPLIT_RUNS]
+        if self.fast:
+            ranks, self.ids = self._ranks(model)
+            self.plain, self.runs = (tiktoken.Encoding(f"split {i}", pat_str=p, mergeable_ranks=ranks, special_tokens={})
+                                     for i, p in enumerate(patterns))
+
+    def _ranks(self, model: dict) -> tuple[dict[bytes, int], np.ndarray]:
+        """Every token's place in the order of merging, and the ids by place."""
+        letters, end = _byte_letters(), self.word_ends
+
+        def raw(token: str) -> bytes:
+            if end and token.endswith(end):
+                return bytes(map(letters.__getitem__, token.removesuffix(end))) + b" "
+            return bytes(map(letters.__getitem__, token))
+
+        order = [*letters, *(letter + end for letter in letters if end)]
+        order += ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        order = list(dict.fromkeys(order))
+        return {raw(token): place for place, token in enumerate(order)}, np.array(
+            [model["vocab"][token] for token in order], "<u4")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.runs) > self.remember:
-            self.runs.clear()
-        whole: dict[str, bytes] = {}
-        self._learn(whole, [t for t in texts if t and _whole(t)])
-        parts = [self._parts(t) if t and t not in whole else [] for t in texts]
-        new = list(set().union(*parts).difference(self.words))
-        space = "" if self.cuts is DROP_SPACE else " "
-        cut = [self.cuts.findall(w[1:] if w.startswith(_BARE) else space + w) for w in new]
-        self._learn(self.runs, [run for runs in cut for run in runs])
-        ids = self.runs.__getitem__
-        self.words.update((word, b"".join(map(ids, runs))) for word, runs in zip(new, cut))
-        ids = self.words.__getitem__
-        found = [whole[t] if t in whole else b"".join(map(ids, p)) for t, p in zip(texts, parts)]
-        room = self.remember - (len(self.words) - len(new))
-        for place, word in enumerate(new):
-            if place >= room or len(word) > 40:
-                del self.words[word]
-        return found
-
-
-_LOADED: dict[tuple[str, str], WordTokenizer] = {}
-
-
-def loaded(definition: str, cuts: re.Pattern) -> WordTokenizer:
+        usual = [i for i, text in enumerate(texts) if text and self.fast and not _odd(text)]
+        found = [None if text else b"" for text in texts]
+        if self.word_ends:
+            lower = pa.array([texts[i].lower() for i in usual], pa.large_string())
+            spaced = pc.replace_substring_regex(lower, pattern=_BETWEEN, replacement=r" \1 ")
+            for i, text in zip(usual, spaced):
+                found[i] = self._places(self.plain, text.as_py() + " ")
+        else:
+            for i in usual:
+                found[i] = self._places(self.runs if _RUN.search(texts[i]) else self.plain, texts[i])
+        return [self._by_library(text) if ids is None else ids for text, ids in zip(texts, found)]
+
+    def _places(self, coder: tiktoken.Encoding, text: str) -> bytes | None:
+        try:
+            return self.ids[coder.encode_to_numpy(text, disallowed_special=())].tobytes()
+        except ValueError:  # a run of a million spaces is too long for the look-ahead in a pattern
+            return None
+
+    def _by_library(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+_LOADED: dict[str, TextTokenizer] = {}
+
+
+def loaded(definition: str) -> TextTokenizer:
     """One tokenizer per Python worker, kept from task to task."""
-    key = definition, cuts.pattern
-    if key not in _LOADED:
+    if definition not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = WordTokenizer(definition, KEEP_SPACE if cuts.pattern == KEEP_SPACE.pattern else DROP_SPACE)
-    return _LOADED[key]
+        _LOADED[definition] = TextTokenizer(definition)
+    return _LOADED[definition]

@@ -29,17 +29,20 @@ def test_pieces_equal_the_library():
     assert own.encode(None) == [] and own.decode(None) == ""
 
 
-@pytest.mark.parametrize("name, cuts", [("byte_bpe_50k.json", tokens.KEEP_SPACE), ("word_bpe_49k.json", tokens.DROP_SPACE)])
-def test_word_cache_equals_the_library(name, cuts):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_ids_equal_the_library(name):
     with open(os.path.join(TOKENIZERS, name), encoding="utf-8") as file:
-        definition = file.read()
-    library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
-    own, texts = tokens.WordTokenizer(definition, cuts, remember=50), ODD + random_texts(3000)
-    for _ in range(2):  # new words, then remembered ones
-        found = own.encode(texts)
-        for text, ids in zip(texts, found):
-            assert list(memoryview(ids).cast("I")) == library.encode(text, add_special_tokens=False).ids, ascii(text)
+        own = tokens.TextTokenizer(file.read())
+    library = own.library
+    assert own.fast
+    vocabulary = [library.decode([i]) for i in range(library.get_vocab_size())]
+    characters = [f"a{c}b {c} 1{c}2 I{c}S" for c in map(chr, range(0x20000)) if not "\ud800" <= c <= "\udfff"]
+    long = ["a" * 50_000, ",x" * 20_000, "a" + " " * 2_000_000 + "b"]
+    texts = ODD + random_texts(3000) + vocabulary + characters + long
+    expected = library.encode_batch_fast(texts, add_special_tokens=False)
+    for text, ids, right in zip(texts, own.encode(texts), expected):
+        assert list(memoryview(ids).cast("I")) == right.ids, ascii(text[:80])
+    assert own.encode([None, ""]) == [b"", b""] and own.encode([]) == []
 
 
 def test_toxicity_folds_and_excepts():

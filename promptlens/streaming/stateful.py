@@ -5,6 +5,9 @@ latest clear per user; the change list of one variant; the turns of one conversa
 and every update emits the key's full current snapshot with a version number. Snapshots
 are appended per micro-batch; the latest version per key is the live answer, so events
 that arrive late or out of order still produce the batch result.
+
+Ids that may be null travel to Python as strings: pandas would turn them into floats, which are
+inexact above 2^53.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def _history_update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
         if len(clears):
             top = int(clears.max())
             cleared = top if cleared is None else max(cleared, top)
-        prompts = pdf.loc[pdf["kind"] == "prompt", ["prompt_id", "ts_us", "preview"]]
+        prompts = pdf.loc[pdf["kind"] == "prompt", ["prompt_id", "ts_us", "preview"]].astype({"prompt_id": "int64"})
         # Only the chunk's own newest n can enter the top n, so a large batch of one user
         # never has to be held whole.
         prompts = prompts.sort_values(["ts_us", "prompt_id"], ascending=False).drop_duplicates("prompt_id").head(n)
@@ -71,7 +74,7 @@ def _history_update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState,
     state.update((json.dumps({str(k): list(v) for k, v in entries.items()}), cleared, version))
     rows = [(user_id, version, i + 1, pid, ts, pv) for i, (pid, (ts, pv)) in enumerate(newest)]
     if not rows:
-        rows = [(user_id, version, None, None, None, None)]
+        rows = [(user_id, version, None, 0, 0, None)]  # no rank: the history is empty
     yield pd.DataFrame(rows, columns=["user_id", "version", "rank", "prompt_id", "ts_us", "preview"])
 
 
@@ -81,10 +84,10 @@ def stream_history_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     root = out_dir or new_table_dir(spark, "stream_history")
     snaps, ck = f"{root}/snapshots", f"{root}/_checkpoint"
     prompts = read_table_stream(spark, base_dir, "prompt_log", max_files_per_trigger).filter(~is_blank("text")).select(
-        "user_id", F.lit("prompt").alias("kind"), "prompt_id", F.unix_micros("ts").alias("ts_us"),
-        preview("text").alias("preview"))
+        "user_id", F.lit("prompt").alias("kind"), F.col("prompt_id").cast("string").alias("prompt_id"),
+        F.unix_micros("ts").alias("ts_us"), preview("text").alias("preview"))
     clears = read_table_stream(spark, base_dir, "history_clears", max_files_per_trigger).select(
-        "user_id", F.lit("clear").alias("kind"), F.lit(None).cast("long").alias("prompt_id"),
+        "user_id", F.lit("clear").alias("kind"), F.lit(None).cast("string").alias("prompt_id"),
         F.unix_micros("cleared_at").alias("ts_us"), F.lit(None).cast("string").alias("preview"))
     events = prompts.unionByName(clears)
 
@@ -101,7 +104,7 @@ def stream_history_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 # --- Library merge --------------------------------------------------------------------
 
-LIB_OUT = ("variant_id long, version long, live boolean, prompt_key long, target_family string, tier int, "
+LIB_OUT = ("variant_id long, version long, live boolean, prompt_key string, target_family string, tier int, "
            "status string, text string, updated_us long")
 LIB_STATE = "changes string, version long"
 _CHANGE_FIELDS = ["change_id", "changed_us", "op", "prompt_key", "target_family", "tier", "status", "text"]
@@ -166,18 +169,20 @@ def stream_library_merge(spark: SparkSession, base_dir: str, out_dir: str | None
     root = out_dir or new_table_dir(spark, "stream_library_merge")
     snaps, ck = f"{root}/snapshots", f"{root}/_checkpoint"
     snapshot = read_table(spark, base_dir, "prompt_library")
-    snap_cols = snapshot.select("variant_id", *[F.col(c).alias(f"s_{c}") for c in
-                                                ["prompt_key", "target_family", "tier", "status", "text"]],
+    key = F.col("prompt_key").cast("string")
+    snap_cols = snapshot.select("variant_id", key.alias("s_prompt_key"),
+                                *[F.col(c).alias(f"s_{c}") for c in ["target_family", "tier", "status", "text"]],
                                 F.unix_micros("updated_at").alias("s_updated_us"))
     changes = read_table_stream(spark, base_dir, "library_changes", max_files_per_trigger).select(
-        "variant_id", "change_id", F.unix_micros("changed_at").alias("changed_us"), "op", "prompt_key",
-        "target_family", "tier", "status", "text")
+        "variant_id", "change_id", F.unix_micros("changed_at").alias("changed_us"), "op",
+        key.alias("prompt_key"), "target_family", "tier", "status", "text")
     events = changes.join(snap_cols, "variant_id", "left")
     out = events.groupBy("variant_id").applyInPandasWithState(
         _library_update, LIB_OUT, LIB_STATE, "update", GroupStateTimeout.NoTimeout)
     run(out.writeStream.outputMode("update").foreachBatch(lambda b, i: write_epoch(b, snaps, i)), ck)
     touched = latest_snapshots(spark.read.parquet(snaps).drop("batch_id"), "variant_id")
-    live = touched.filter("live").select("variant_id", "prompt_key", "target_family", "tier", "status", "text",
+    live = touched.filter("live").select("variant_id", F.col("prompt_key").cast("long").alias("prompt_key"),
+                                         "target_family", "tier", "status", "text",
                                          F.timestamp_micros("updated_us").alias("updated_at"))
     untouched = snapshot.join(touched.select("variant_id"), "variant_id", "left_anti").select(
         "variant_id", "prompt_key", "target_family", "tier", "status", "text", "updated_at")

@@ -10,7 +10,7 @@ import compare
 from promptlens.operators import chat as CH
 from promptlens.operators import library as L
 from promptlens.plans import activity, judging, scoring
-from promptlens.sources.tables import read_table
+from promptlens.sources.tables import SCHEMAS, read_table
 from promptlens.streaming import judge as SJ
 from promptlens.streaming import prompts as SP
 from promptlens.streaming import stateful as SS
@@ -100,3 +100,28 @@ def test_streams_equal_batch_after_restart(spark, stream_base, scratch):
 
     late = pdf[(pdf.ingested_at - (pdf.ts.dt.floor("D") + pd.Timedelta(days=1))) >= pd.Timedelta(hours=24)]
     assert set(out["late"].toPandas().prompt_id) == set(late.prompt_id)
+
+
+def _table(spark, base, name, rows):
+    """Write ``rows`` (dictionaries; columns left out are null) as a table of one file."""
+    columns = SCHEMAS[name].names
+    filled = [tuple(row.get(c) for c in columns) for row in rows]
+    spark.createDataFrame(filled, SCHEMAS[name]).coalesce(1).write.parquet(f"{base}/{name}.parquet")
+
+
+def test_streams_keep_ids_above_2_to_53(spark, tmp_path):
+    base, big = str(tmp_path), 2**53 + 1
+    day = pd.Timestamp("2026-01-01", tz="UTC").to_pydatetime()
+    later = day + pd.Timedelta(days=1)
+    _table(spark, base, "prompt_log", [{"prompt_id": big, "user_id": 1, "ts": later, "text": "kept"},
+                                       {"prompt_id": big + 2, "user_id": 2, "ts": day, "text": "cleared"}])
+    _table(spark, base, "history_clears", [{"user_id": u, "cleared_at": day} for u in (1, 2)])
+    got = SS.stream_history_job(spark, base, out_dir=f"{base}/history").collect()
+    assert [(r["user_id"], r["rank"], r["prompt_id"]) for r in got] == [(1, 1, big)]
+
+    _table(spark, base, "prompt_library", [{"variant_id": 1, "prompt_key": big, "updated_at": day}])
+    _table(spark, base, "library_changes", [
+        {"change_id": 1, "variant_id": 2, "prompt_key": big + 2, "op": "insert", "changed_at": day},
+        {"change_id": 2, "variant_id": 1, "op": "delete", "changed_at": later}])
+    got = SS.stream_library_merge(spark, base, out_dir=f"{base}/library").collect()
+    assert [(r["variant_id"], r["prompt_key"]) for r in got] == [(2, big + 2)]

@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_GROUPS = 100_000
-
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
                       accuracy: int = 10_000) -> DataFrame:
@@ -47,9 +45,7 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
             hi_expr = F.when(F.col("_name") == nm, F.col("_q")[pick[hi_p[nm]]]).otherwise(hi_expr)
         bounds = bounds.withColumns({"_L": F.when(F.lit(width) >= 1, F.lit(float("-inf"))).otherwise(lo_expr),
                                      "_U": F.when(F.lit(width) >= 1, F.lit(float("inf"))).otherwise(hi_expr)}).drop("_q")
-        n_bounds = bounds.limit(BROADCAST_MAX_GROUPS + 1).count()
-        b = F.broadcast(bounds) if n_bounds <= BROADCAST_MAX_GROUPS else bounds
-        joined = vals.join(b, groups)
+        joined = vals.join(bounds, groups)
         below = joined.groupBy(*groups, "_name").agg(
             F.count(F.when(F.col("_v") < F.col("_L"), 1)).alias("_below"),
             F.count(F.when((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U")), 1)).alias("_inside"))

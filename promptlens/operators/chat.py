@@ -42,3 +42,19 @@ def retry_waste(turns: DataFrame) -> DataFrame:
         F.when(F.col("first_tokens") != 0,
                (F.col("first_tokens") + F.col("later_tokens")) / F.col("first_tokens")).alias("ratio"),
         (F.col("_last_role") == "user").alias("unanswered"))
+
+
+def first_prompts(turns: DataFrame) -> DataFrame:
+    """(conv_id, first_turn, text): each conversation's first user turn; none without a user turn."""
+    return turns.filter(norm_role("role") == "user").groupBy("conv_id").agg(
+        F.min("turn").alias("first_turn"), F.min_by("text", "turn").alias("text"))
+
+
+def first_answers(turns: DataFrame) -> DataFrame:
+    """Non-blank first prompts that the next turn answers, with its model and billed output tokens."""
+    later = turns.select("conv_id", "turn", "role", "model", "output_tokens").join(first_prompts(turns), "conv_id").filter(
+        F.col("turn") > F.col("first_turn"))
+    following = later.groupBy("conv_id").agg(
+        F.any_value("text").alias("text"), F.min_by(F.struct("role", "model", "output_tokens"), "turn").alias("next"))
+    return following.select("conv_id", "text", "next.*").filter(
+        ~is_blank("text") & (norm_role("role") == "assistant") & F.col("output_tokens").isNotNull())

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promptlens import catalog
+from promptlens.functions.grading import grade_of
 from promptlens.functions.text import is_blank, norm_team, utc_date
 from promptlens.operators import chat as CH
 from promptlens.operators import history as H
+from promptlens.operators import rubric as R
 from promptlens.operators import stats as ST
 from promptlens.plans.common import prompt_log, scored_prompts
 from promptlens.session import ensure_checkpoint_dir, new_table_dir
@@ -24,6 +27,35 @@ def chat_retry_waste_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.retry_waste(read_table(spark, base_dir, "chat_turns"))
 
 
+def retries_by_first_grade(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follow-ups and tokens of conversations by the rubric grade of their first prompt.
+
+    Conversations without a user turn are left out; those that start with a blank prompt count under
+    ``none``. Every grade has its row.
+    """
+    turns = read_table(spark, base_dir, "chat_turns")
+    measures = ("conversations", "followups", "first_tokens", "later_tokens")
+    first = R.total_only(CH.first_prompts(turns), "text", "total").select("conv_id", F.when(~is_blank("text"), F.col("total")).alias("total"))
+    by_total = first.join(CH.retry_waste(turns).withColumn("conversations", F.lit(1)), "conv_id").groupBy("total").agg(
+        *[F.sum(m).alias(m) for m in measures])
+    grade = F.when(F.col("total").isNull(), "none").otherwise(grade_of("total")).alias("grade")
+    sums = by_total.groupBy(grade).agg(*[F.sum(m).alias(m) for m in measures])
+    grades = spark.createDataFrame([(g,) for g in (*catalog.GRADE_LETTERS, "none")], "grade string")
+    return grades.join(sums, "grade", "left").fillna(0).select(
+        "grade", "conversations", "followups",
+        F.when(F.col("conversations") > 0, F.col("followups") / F.col("conversations")).alias("mean_followups"),
+        "first_tokens", "later_tokens")
+
+
+def response_estimate_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per model, the rubric's estimate of response tokens against what first answers were billed."""
+    answers = R.scorecard(CH.first_answers(read_table(spark, base_dir, "chat_turns")), keep_cues=False)
+    return answers.groupBy("model").agg(
+        F.count("*").alias("answers"), F.sum("output_tokens").alias("billed_tokens"),
+        F.sum(F.col("response_tokens").cast("long")).alias("estimated_tokens"),
+        F.avg(F.abs(F.col("response_tokens") - F.col("output_tokens"))).alias("mean_abs_error"))
+
+
 def _history_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> str:
     """Write scored prompts to a history table and return its path."""
     path = table_path or new_table_dir(spark, "history")

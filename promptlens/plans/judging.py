@@ -11,8 +11,9 @@ from promptlens.functions import json_reply as J
 from promptlens.functions.text import month_start, norm_team, utc_date
 from promptlens.operators import judge as JG
 from promptlens.operators import prompts as P
+from promptlens.operators import rubric as R
 from promptlens.operators.pricing import as_of_join, dollars, resolve_timeline
-from promptlens.plans.common import prompt_log, write_table
+from promptlens.plans.common import prompt_log, scored_prompts, write_table
 from promptlens.session import apply_runtime_conf, new_table_dir
 from promptlens.sources.tables import read_table
 
@@ -259,7 +260,6 @@ def judge_rubric_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     and the share landing in the same grade. Tells whether the cheap rubric can stand in
     for judge calls on a given model.
     """
-    from promptlens.plans.common import scored_prompts
     cards = judge_scorecards(spark, base_dir).filter(F.col("total").isNotNull()).select(
         "prompt_id", "judge_model", F.col("total").alias("judge_total"))
     rubric = scored_prompts(spark, base_dir).select("prompt_id", F.col("total").alias("rubric_total"))
@@ -269,3 +269,39 @@ def judge_rubric_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return both.groupBy("judge_model").agg(
         F.count(F.lit(1)).alias("prompts"), F.avg(F.abs(diff)).alias("mean_abs_diff"), F.avg(diff).alias("mean_diff"),
         F.corr("judge_total", "rubric_total").alias("correlation"), F.avg(same).alias("same_grade"))
+
+
+def unified_scorecard_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One current scorecard per prompt: the judge's where it sent a total, else the rubric's.
+
+    The judge's values stay as it sent them. Readiness follows the total in both cases.
+    """
+    values = ["judge_model", *catalog.DIMENSION_IDS, "total", "grade", "grade_label"]
+    judged = judge_scorecards(spark, base_dir).select("prompt_id", F.struct(*values).alias("judge"))
+    rubric = scored_prompts(spark, base_dir).withColumn("judge_model", F.lit(None).cast("string")).select(
+        "prompt_id", F.struct(*values).alias("rubric"))
+    by_judge = F.col("judge.total").isNotNull()
+    cards = rubric.join(judged, "prompt_id", "left").select(
+        "prompt_id", F.when(by_judge, "judge").otherwise("rubric").alias("source"),
+        *[F.when(by_judge, F.col(f"judge.{v}")).otherwise(F.col(f"rubric.{v}")).alias(v) for v in values])
+    path = write_table(cards.withColumn("readiness", grading.readiness_of("total")), spark, "unified_scorecards", out_dir)
+    return spark.read.parquet(path)
+
+
+def judge_rewrite_uplift(spark: SparkSession, base_dir: str, target: int = catalog.READY_AT) -> DataFrame:
+    """Rubric totals of the logged prompts and of the judge's own rewrites of them."""
+    rewrites = judge_scorecards(spark, base_dir).select("prompt_id", "judge_model", "improved_prompt")
+    both = P.drop_blank(prompt_log(spark, base_dir).select("prompt_id", "text")).join(
+        P.drop_blank(rewrites, "improved_prompt"), "prompt_id")
+    scored = R.total_only(R.total_only(both, "text", "before"), "improved_prompt", "after")
+    return P.distinct_prompts(scored.select("prompt_id", "judge_model", "before", "after")).select(
+        "*", (F.col("after") - F.col("before")).alias("delta"), (F.col("after") >= target).alias("met"))
+
+
+def judge_repeatability(spark: SparkSession, base_dir: str, tolerance: int = 5) -> DataFrame:
+    """Per judge model, how far its totals of one and the same text lie apart."""
+    texts = parsed_replies(spark, base_dir).groupBy("judge_model", "request_key").agg(
+        F.count("total").alias("replies"), (F.max("total") - F.min("total")).alias("range")).filter("replies >= 2")
+    return texts.groupBy("judge_model").agg(
+        F.count("*").alias("texts"), F.sum("replies").alias("replies"), F.avg("range").alias("mean_range"),
+        F.max("range").alias("max_range"), F.avg((F.col("range") <= tolerance).cast("double")).alias("within_5"))

@@ -181,12 +181,6 @@ def scorecard_audit(parsed_ok: DataFrame) -> DataFrame:
     return (parsed_ok.select("reply_id", F.inline(F.array_compact(F.array(*checks)))))
 
 
-def pending_requests(requests: DataFrame, parsed_replies: DataFrame) -> DataFrame:
-    """Distinct requests that have no successful stored reply (an anti-join on the key)."""
-    done = succeeded(parsed_replies).select("request_key").distinct()
-    return requests.dropDuplicates(["request_key"]).join(done, "request_key", "left_anti")
-
-
 # --- Calling the judge from executors -------------------------------------------------
 
 JudgeClient = Callable[[str], tuple[int | None, str | None, str | None]]

@@ -28,10 +28,6 @@ def drop_blank(df: DataFrame, text_col: str = "text") -> DataFrame:
     return df.filter(~is_blank(text_col))
 
 
-def only_blank(df: DataFrame, text_col: str = "text") -> DataFrame:
-    return df.filter(is_blank(text_col))
-
-
 def clean_team(df: DataFrame, col: str = "team", null_as: str | None = None) -> DataFrame:
     """Team trimmed and lower-cased; null stays null unless ``null_as`` is given."""
     return df.withColumn(col, norm_team(col, null_as))

@@ -113,7 +113,6 @@ ISSUE_TEXT: dict[str, str] = {
     "delimiter": "no delimiters (XML tags, headers, labels)",
 }
 
-CUE_NAMES = list(DEFAULT_CUES) + ["terse", "dense", "delimiter"]
 
 
 @dataclass(frozen=True)
@@ -276,10 +275,3 @@ def total_only(df: DataFrame, text_col: str, out: str, rubric: Rubric = DEFAULT_
     cols = score_columns(cue_col, rubric)
     total = cols["clarity"] + cols["context"] + cols["specificity"] + cols["efficiency"] + cols["alignment"]
     return staged.withColumn(out, total.cast("int")).drop(cue_col)
-
-
-def dimension_position(dimension: Column) -> Column:
-    expr = None
-    for i, d in enumerate(catalog.DIMENSION_IDS):
-        expr = F.when(dimension == d, i + 1) if expr is None else expr.when(dimension == d, i + 1)
-    return expr

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,17 +19,6 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return w.trigger(processingTime=processing_time or "1 minute").start()
 
 
-def epoch_writer(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function whose writes are keyed by the batch id.
-
-    ``write`` must overwrite folders named after the batch id, so a batch replayed after
-    a failure replaces its own earlier output instead of adding to it.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write(batch, batch_id)
-    return handle
-
-
 def write_epoch(batch: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     writer = batch.write.mode("overwrite")
     if partition_by:

@@ -1,7 +1,7 @@
 """Keyed-state streams: per-user history, per-variant library merge, per-conversation waste.
 
 Each key's state is small and bounded by the key itself (15 history entries and the
-latest clear per user; the change list of one variant; the turns of one conversation),
+latest clear per user; the last changes of one variant; the turns of one conversation),
 and every update emits the key's full current snapshot with a version number. Snapshots
 are appended per micro-batch; the latest version per key is the live answer, so events
 that arrive late or out of order still produce the batch result.
@@ -106,7 +106,7 @@ def stream_history_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 LIB_OUT = ("variant_id long, version long, live boolean, prompt_key string, target_family string, tier int, "
            "status string, text string, updated_us long")
-LIB_STATE = "changes string, version long"
+LIB_STATE = "known string, version long"
 _CHANGE_FIELDS = ["change_id", "changed_us", "op", "prompt_key", "target_family", "tier", "status", "text"]
 
 
@@ -118,37 +118,48 @@ def _clean(v):
     return v
 
 
-def replay_variant(snapshot: dict | None, changes: list[dict]) -> dict | None:
-    """Apply one variant's changes in (changed_at, change_id) order to its snapshot row."""
-    cur = dict(snapshot) if snapshot else None
-    for c in sorted(changes, key=lambda c: (c["changed_us"], c["change_id"])):
-        op = c["op"]
-        if op == "delete":
-            cur = None
-        elif op in ("insert", "update"):
-            tier = c["tier"] if c["tier"] is not None else (cur["tier"] if cur else None)
-            cur = {"prompt_key": c["prompt_key"], "target_family": c["target_family"], "tier": tier,
-                   "status": c["status"], "text": c["text"], "updated_us": c["changed_us"]}
-    return cur
+def _place(change: dict) -> tuple[int, int]:
+    return change["changed_us"], change["change_id"]
+
+
+def note_change(known: dict, change: dict) -> None:
+    """Keep of a change what can still matter: whether it is the last, the last delete or the last to set a tier."""
+    deletes = change["op"] == "delete"
+    for role, fits in (("last", True), ("deleted", deletes), ("tier", not deletes and change["tier"] is not None)):
+        if fits and (known[role] is None or _place(change) > _place(known[role])):
+            known[role] = change if role == "last" else {f: change[f] for f in ("changed_us", "change_id", "tier")}
+
+
+def current_row(known: dict) -> dict | None:
+    """The variant's live row: its last change, with the tier last set since it was last deleted."""
+    last, deleted, tier, snapshot = (known[role] for role in ("last", "deleted", "tier", "snapshot"))
+    if last is None or last["op"] == "delete":
+        return None if last else snapshot
+    if deleted and not (tier and _place(tier) > _place(deleted)):
+        tier = None
+    elif tier is None:
+        tier = snapshot
+    return {**last, "tier": tier["tier"] if tier else None, "updated_us": last["changed_us"]}
 
 
 def _library_update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (variant_id,) = key
     if state.exists:
-        changes_json, version = state.get
-        stored = json.loads(changes_json)
+        known_json, version = state.get
+        known = json.loads(known_json)
     else:
-        stored, version = {"snapshot": None, "changes": {}}, 0
+        known, version = {"snapshot": None, "last": None, "deleted": None, "tier": None}, 0
     for pdf in pdfs:
         for rec in pdf.to_dict("records"):
-            if stored["snapshot"] is None and _clean(rec.get("s_updated_us")) is not None:
-                stored["snapshot"] = {"prompt_key": _clean(rec["s_prompt_key"]), "target_family": rec["s_target_family"],
-                                      "tier": _clean(rec["s_tier"]), "status": rec["s_status"], "text": rec["s_text"],
-                                      "updated_us": _clean(rec["s_updated_us"])}
-            stored["changes"][str(int(rec["change_id"]))] = {f: _clean(rec[f]) for f in _CHANGE_FIELDS}
-    cur = replay_variant(stored["snapshot"], list(stored["changes"].values()))
+            if known["snapshot"] is None and _clean(rec["s_updated_us"]) is not None:
+                known["snapshot"] = {"prompt_key": _clean(rec["s_prompt_key"]), "target_family": rec["s_target_family"],
+                                     "tier": _clean(rec["s_tier"]), "status": rec["s_status"], "text": rec["s_text"],
+                                     "updated_us": _clean(rec["s_updated_us"])}
+            if rec["op"] in ("insert", "update", "delete"):
+                note_change(known, {f: _clean(rec[f]) for f in _CHANGE_FIELDS})
+    cur = current_row(known)
     version += 1
-    state.update((json.dumps(stored), version))
+    state.update((json.dumps(known), version))
     if cur is None:
         row = (variant_id, version, False, None, None, None, None, None, None)
     else:
@@ -162,9 +173,9 @@ def stream_library_merge(spark: SparkSession, base_dir: str, out_dir: str | None
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply the library change feed as a stream; the result equals the batch merge.
 
-    Each change is joined to its variant's snapshot row (a stream-static join), then
-    kept in the variant's state keyed by change id, so repeated changes apply once and an
-    older change arriving later takes its place in the order instead of overwriting.
+    Each change is joined to its variant's snapshot row (a stream-static join). A variant's
+    state holds its last change, last delete and last tier in the feed's order, so its size does not
+    depend on the number of changes, and repeated or late ones do not overwrite newer ones.
     """
     root = out_dir or new_table_dir(spark, "stream_library_merge")
     snaps, ck = f"{root}/snapshots", f"{root}/_checkpoint"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptlens import catalog
-from promptlens.functions.grading import grade_of
 from promptlens.functions.text import is_blank, norm_team, utc_date
 from promptlens.operators import chat as CH
 from promptlens.operators import history as H
@@ -34,12 +33,10 @@ def retries_by_first_grade(spark: SparkSession, base_dir: str) -> DataFrame:
     ``none``. Every grade has its row.
     """
     turns = read_table(spark, base_dir, "chat_turns")
-    measures = ("conversations", "followups", "first_tokens", "later_tokens")
-    first = R.total_only(CH.first_prompts(turns), "text", "total").select("conv_id", F.when(~is_blank("text"), F.col("total")).alias("total"))
-    by_total = first.join(CH.retry_waste(turns).withColumn("conversations", F.lit(1)), "conv_id").groupBy("total").agg(
-        *[F.sum(m).alias(m) for m in measures])
-    grade = F.when(F.col("total").isNull(), "none").otherwise(grade_of("total")).alias("grade")
-    sums = by_total.groupBy(grade).agg(*[F.sum(m).alias(m) for m in measures])
+    grade = F.when(is_blank("text"), "none").otherwise(F.col("grade")).alias("grade")
+    first = R.scorecard(CH.first_prompts(turns), keep_cues=False).select("conv_id", grade)
+    sums = first.join(CH.retry_waste(turns), "conv_id").groupBy("grade").agg(
+        F.count("*").alias("conversations"), *[F.sum(c).alias(c) for c in ("followups", "first_tokens", "later_tokens")])
     grades = spark.createDataFrame([(g,) for g in (*catalog.GRADE_LETTERS, "none")], "grade string")
     return grades.join(sums, "grade", "left").fillna(0).select(
         "grade", "conversations", "followups",

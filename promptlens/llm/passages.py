@@ -6,6 +6,10 @@ mostly share a minimiser as well, and travel together: one packed string per run
 per window, instead of a row per window. In its bucket, a run's windows are sorted with all others
 of that minimiser, and every window but the first in document order is a repetition.
 
+A passage that many documents share gives its minimisers a great many windows, as each document has
+its own words around it. Windows of such a frequent minimiser travel singly and are dealt out by
+minimiser and window together. Equal ones still meet, and no task gets all windows of the minimiser.
+
 Two windows count as equal if minimiser and window hash agree, 128 bits in all.
 """
 
@@ -22,6 +26,8 @@ from pyspark.sql import functions as F
 from promptlens.llm.tables import small_batches, words
 
 WINDOW, GRAM = 20, 4
+# A minimiser with more windows than this is frequent. Remembering so many takes about 25 MB.
+MOST_WINDOWS = 100_000
 WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 _BASE = 0x9E3779B97F4A7C15
 
@@ -49,32 +55,62 @@ def _window_hashes(one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return whole, np.minimum(least[:-1], least[1:])
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, minimiser, row, start) of every window in a batch of keys and word hashes."""
+    lists = batch.column(1)
+    sizes = np.diff(lists.offsets.to_numpy())
+    hashes = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+    if len(hashes) < WINDOW:
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    whole, least = _window_hashes(hashes)
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.cumsum(sizes) - sizes
+    at = np.flatnonzero(document[:len(whole)] == document[WINDOW - 1:])  # windows within one document
+    return whole[at], least[at], document[at], at - first[document[at]]
+
+
+def _frequent(hashed: DataFrame, most_windows: int) -> np.ndarray:
+    """Minimisers with more than about ``most_windows`` windows, in order.
+
+    They are estimated from a share of the documents in which such a minimiser has a thousand windows.
+    An estimate will do: it decides which way windows travel, not which are equal.
+    """
+    share = max(1, most_windows // 1000)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            minimisers, n = np.unique(_windows(batch)[1].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(minimisers), pa.array(n.astype(np.int64))], ["minimiser", "n"])
+
+    sample = hashed.filter(F.pmod(F.xxhash64("key"), F.lit(share)) == 0)
+    counts = small_batches(sample).mapInArrow(count, "minimiser long, n long").groupBy("minimiser").agg(F.sum("n").alias("n"))
+    found = counts.filter(F.col("n") * share > most_windows).collect()  # at most one for every most_windows windows
+    return np.sort(np.array([r["minimiser"] for r in found], np.int64).view(np.uint64))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One row per run of windows: minimiser, key, start, n, and the packed windows.
 
+    Each window of a frequent minimiser has a mix of minimiser and window for its minimiser.
+
     Of equal runs in one batch only the first travels with its windows; the others are known to
-    repeat it. So a passage that a third of all documents share does not flood one bucket.
+    repeat it. So a passage that a third of all documents share does not flood one bucket. Known
+    neighbours are joined, and as they need not meet any other run, they are dealt out evenly.
     """
     for batch in batches:
-        lists = batch.column(1)
-        sizes = np.diff(lists.offsets.to_numpy())
-        hashes = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        if len(hashes) < WINDOW:
-            continue
-        whole, least = _window_hashes(hashes)
-        document = np.repeat(np.arange(len(sizes)), sizes)
-        first = np.cumsum(sizes) - sizes
-        at = np.flatnonzero(document[:len(whole)] == document[WINDOW - 1:])  # windows within one document
-        if not len(at):
+        whole, least, document, place = _windows(batch)
+        if not len(whole):
             continue
-        whole, least, document = whole[at], least[at], document[at]
+        if len(frequent):
+            often = frequent[np.minimum(np.searchsorted(frequent, least), len(frequent) - 1)] == least
+            least = np.where(often, _mixed(least + whole * np.uint64(_BASE)), least)
         begin = np.flatnonzero((np.diff(document, prepend=-1) != 0) | (np.diff(least.view(np.int64), prepend=0) != 0)
-                               | (np.arange(len(at)) == 0))
-        count = np.diff(begin, append=len(at))
+                               | (np.arange(len(whole)) == 0))
+        count = np.diff(begin, append=len(whole))
         key = batch.column(0).to_numpy(zero_copy_only=False)[document[begin]]
-        start = (at - first[document])[begin]
-        place = np.arange(len(at)) - np.repeat(begin, count)
-        content = np.add.reduceat(_mixed(whole + place.astype(np.uint64) * np.uint64(_BASE)), begin)
+        start = place[begin]
+        within = np.arange(len(whole)) - np.repeat(begin, count)
+        content = np.add.reduceat(_mixed(whole + within.astype(np.uint64) * np.uint64(_BASE)), begin)
         order = np.lexsort((start, key, count, content, least[begin]))
         same = np.zeros(len(begin), bool)
         same[1:] = np.all([np.diff(x[order].astype(np.uint64)) == 0 for x in (content, count, least[begin])], axis=0)
@@ -82,10 +118,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = same & ((key[order] != key[order][leader]) | (start[order] != start[order][leader]))
         known = np.zeros(len(begin), bool)
         known[order] = again
+        apart = np.ones(len(begin), bool)
+        apart[1:] = ~(known[1:] & known[:-1]) | (np.diff(document[begin]) != 0)
+        begin, key, start, known = begin[apart], key[apart], start[apart], known[apart]
+        count = np.diff(begin, append=len(whole))
+        dealt = np.where(known, _mixed(key.view(np.uint64) * np.uint64(_BASE) + start.astype(np.uint64)), least[begin])
         raw = whole.astype("<u8").tobytes()
         packed = [None if k else raw[8 * b:8 * (b + n)] for k, b, n in zip(known.tolist(), begin.tolist(), count.tolist())]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(least[begin].view(np.int64)), pa.array(key), pa.array(start.astype(np.int32)),
+            [pa.array(dealt.view(np.int64)), pa.array(key), pa.array(start.astype(np.int32)),
              pa.array(count.astype(np.int32)), pa.array(packed, pa.binary())], ["minimiser", "key", "start", "n", "windows"])
 
 
@@ -134,15 +175,25 @@ def _repetitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["key", "start", "end"])
 
 
-def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+def window_runs(docs: DataFrame, text: str = "text", key: str = "doc_id", most_windows: int = MOST_WINDOWS) -> DataFrame:
+    """(minimiser, key, start, n, windows): all runs of windows, to be compared within their minimiser.
+
+    Frequent minimisers are looked up at once, in a share of ``docs``.
+    """
+    hashed = docs.filter(docs[key].isNotNull()).select(
+        docs[key].cast("long").alias("key"), F.transform(words(docs[text]), lambda w: F.xxhash64(w)).alias("words"))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(hashed, most_windows))
+    return small_batches(hashed).mapInArrow(lambda batches: _runs(batches, frequent.value),
+                                            "minimiser long, key long, start int, n int, windows binary")
+
+
+def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", most_windows: int = MOST_WINDOWS) -> DataFrame:
     """(key, start, end): words ``start`` to before ``end`` lie in windows that also start earlier.
 
     Earlier means in a document with a smaller key, or further up in the same one. Spans may overlap.
     Rows that repeat a key count as one document; rows without a key are neither compared nor cut.
     """
-    hashed = docs.filter(docs[key].isNotNull()).select(
-        docs[key].cast("long").alias("key"), F.transform(words(docs[text]), lambda w: F.xxhash64(w)).alias("words"))
-    runs = small_batches(hashed).mapInArrow(_runs, "minimiser long, key long, start int, n int, windows binary")
+    runs = window_runs(docs, text, key, most_windows)
     dealt = runs.repartition("minimiser").sortWithinPartitions("minimiser", "key", "start")
     return dealt.mapInArrow(_repetitions, "key long, start int, end int")
 

@@ -72,6 +72,21 @@ def test_nothing_repeated(spark):
 def test_passages_do_not_depend_on_partitions(docs):
     spans = lambda df: {(r["key"], i) for r in df.collect() for i in range(r["start"], r["end"])}
     assert spans(passages.repeated_spans(docs)) == spans(passages.repeated_spans(docs.repartition(7)))
+    assert spans(passages.repeated_spans(docs)) == spans(passages.repeated_spans(docs, most_windows=20))
+
+
+def test_a_passage_in_all_documents_does_not_fill_one_task(spark):
+    """Around a shared passage, every document has windows of its own with the passage's minimisers."""
+    chance = random.Random(5)
+    text = lambda n: " ".join(str(chance.randrange(10**9)) for _ in range(n))
+    passage = text(60)  # made up for this test, as are the texts around it
+    docs = spark.createDataFrame([(i, f"{text(30)} {passage} {text(30)}") for i in range(400)], "doc_id long, text string")
+    windows = collections.defaultdict(set)
+    for r in passages.window_runs(docs, most_windows=100).filter("windows is not null").collect():
+        windows[r["minimiser"]].update(r["windows"][i:i + 8] for i in range(0, len(r["windows"]), 8))
+    assert max(map(len, windows.values())) <= 100
+    covered = {(r["key"], i) for r in passages.repeated_spans(docs, most_windows=100).collect() for i in range(r["start"], r["end"])}
+    assert covered == {(k, i) for k in range(1, 400) for i in range(30, 90)}
 
 
 def test_packing(docs):

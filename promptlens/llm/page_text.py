@@ -5,6 +5,9 @@ the clear cases: blocks in menus, adverts, forms and the like, and blocks made o
 boilerplate; long blocks with as many function words as prose has are text. What stays ambiguous,
 mostly short blocks, takes the label of the nearest decided blocks in its part of the page in the
 second pass. Where a part has none, blocks of the page's article are text and others are not.
+
+Function words are known for a few languages only. On a page without an article where they find no
+text, long blocks are text whatever their words.
 """
 
 from __future__ import annotations
@@ -45,6 +48,8 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/
                     |<[a-zA-Z/][^>]*(?:>|\Z)|([^<]+|<)""", re.S | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
+# Chinese, Japanese and Korean characters, each of which says about as much as three letters.
+_DENSE = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -123,6 +128,10 @@ def label(found: list[Block], long: int = 70, most_links: float = 0.5, least_sto
             b.good = False
         elif len(b.text) >= long and sum(w in STOP_WORDS for w in words) >= least_stop_words * len(words):
             b.good = bool(b.part) or not articles
+    if not articles and not any(b.good for b in found):
+        for b in found:
+            if b.good is None and len(b.text) + 2 * len(_DENSE.findall(b.text)) >= long:
+                b.good = True
     decided = [(i, b) for i, b in enumerate(found) if b.good is not None and not (b.dropped and b.part)]
     at = 0
     for i, b in enumerate(found):  # second pass: the neighbours

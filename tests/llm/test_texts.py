@@ -73,6 +73,16 @@ def test_main_text_of_a_page():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("story", [
+    "Burza dotarła do wybrzeża nocą i była najgorsza od wielu lat, mówią mieszkańcy małego portu.",
+    "暴风雨在夜间抵达海岸,当地居民说这是多年来最严重的一次,港口的渔船全部受损。",
+])
+def test_main_text_in_other_languages_without_an_article(story):
+    page = f"""<body><div><a href=1>Start</a></div><div><a href=2>{story}</a></div><div><p>{story}</p><p>Foto: PAP</p><p>{story}</p></div>
+        <div class=ad>{story}</div><footer>{story}</footer></body>"""  # made up for this test
+    assert page_text.main_text(page) == f"{story} Foto: PAP {story}"
+
+
 def test_quality_measures(spark):
     run = "a b c d e f g h"
     rows = [(1, f"{run} x {run}\n{run}", "en", "s"), (2, None, None, None), (3, "", "en", None),

@@ -8,7 +8,8 @@ lengths take part in the search:
 * crossover injects well-filled bins of one solution into another, removes the duplicates from its
   own bins, and places the displaced lengths where they fit best;
 * after each round, an island's best bins migrate to the next island, where they are injected like
-  those of a parent, as far as that island has pieces of such lengths;
+  those of a parent, as far as that island has pieces of such lengths; the island's own packing
+  stays in its population, so no round makes it worse;
 * pieces left in poorly filled bins of all islands meet again in fewer islands, until one is left.
 
 An island that needs no more bins than its tokens fill at the least is done at once.
@@ -116,18 +117,19 @@ def fitness(bins: Bins, capacity: int) -> tuple[int, float]:
 
 
 def evolve(lengths: list[int], migrants: Bins, capacity: int, seed: int, population: int = 4,
-           generations: int = 20) -> Bins:
-    """The best packing of ``lengths`` found; deterministic for a seed."""
+           generations: int = 20, earlier: Bins | None = None) -> Bins:
+    """The best packing of ``lengths`` found, ``earlier`` included; deterministic for a seed."""
     chance, pool = random.Random(seed), Counter(lengths)
     least = -(-sum(lengths) // capacity)
     falling = sorted(lengths, reverse=True)
     best = best_fit([], falling, capacity)
     if migrants and len(best) > least:
         best = max(best, inject(best, migrants, pool, capacity), key=lambda b: fitness(b, capacity))
+    people = [best, earlier] if earlier else [best]
+    best = max(people, key=lambda b: fitness(b, capacity))
     if len(best) == least:
         return best
-    people = [best]
-    for _ in range(population - 1):
+    for _ in range(population - len(people)):
         mixed = sorted(falling, key=lambda n: -n * chance.uniform(0.8, 1.2))
         people.append(best_fit([], mixed, capacity))
     for _ in range(generations):
@@ -169,11 +171,12 @@ def pack(pieces: DataFrame, capacity: int = 4096, island_rows: int = 20_000, rou
 
 
 def _solver(capacity: int, round_: int):
-    """A function that packs one island, given the bins that migrated to it."""
+    """A function that packs one island, given its earlier packing and the bins that migrated to it."""
 
     def solve(key: tuple, own: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-        migrants = [list(map(int, b)) for bins in guests["bins"] for b in bins]
-        bins = evolve(own["length"].astype(int).tolist(), migrants, capacity, 1000 * round_ + int(key[0]))
+        earlier, migrants = ([list(map(int, b)) for bins in guests["bins"][guests["migrated"] == moved] for b in bins]
+                             for moved in (False, True))
+        bins = evolve(own["length"].astype(int).tolist(), migrants, capacity, 1000 * round_ + int(key[0]), earlier=earlier)
         return pd.DataFrame({"island": [int(key[0])], "bins": [bins]})
 
     return solve
@@ -185,12 +188,13 @@ def _pack_islands(pieces: DataFrame, islands: int, level: int, capacity: int, ro
     solved = None
     for round_ in range(rounds):
         if solved is None:
-            guests = dealt.sparkSession.createDataFrame([], kind)
+            guests = dealt.sparkSession.createDataFrame([], kind + ", migrated boolean")
         else:  # the best bins of each island move on to the next
             fullest = F.slice(F.sort_array(F.transform("bins", lambda b: F.struct(
                 F.aggregate(b, F.lit(0), lambda x, y: x + y).alias("filled"), b.alias("bin"))), asc=False), 1, elites)
             guests = solved.select(F.pmod(F.col("island") + 1, F.lit(islands)).cast("int").alias("island"),
-                                   F.transform(fullest, lambda b: b["bin"]).alias("bins"))
+                                   F.transform(fullest, lambda b: b["bin"]).alias("bins"), F.lit(True).alias("migrated"))
+            guests = guests.unionByName(solved.withColumn("migrated", F.lit(False)))
         solved = stored(dealt.groupBy("island").cogroup(guests.groupBy("island")).applyInPandas(
             _solver(capacity, round_), kind), "packings")
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +112,20 @@ def test_crossover_keeps_every_length():
     assert sorted(n for b in child for n in b) == sorted(lengths) and max(map(sum, child)) <= 1000
 
 
+def test_more_rounds_never_need_more_sequences():
+    """Triples that fill a sequence exactly are hard to find, so a fresh start often ends up worse."""
+    chance = random.Random(4)
+    for seed in range(10):
+        pairs = [(chance.randint(260, 370), chance.randint(260, 370)) for _ in range(30)]
+        triples = [[a, b, 1000 - a - b] for a, b in pairs]
+        lengths = [n for t in triples for n in t]
+        assert len(packing.evolve(lengths, [], 1000, seed)) > 30
+        assert len(packing.evolve(lengths, [], 1000, seed, earlier=triples)) == 30
+        guests = pd.DataFrame({"bins": [triples, [[999]]], "migrated": [False, True]})
+        packed = packing._solver(1000, 1)((seed,), pd.DataFrame({"length": lengths}), guests)["bins"][0]
+        assert len(packed) == 30 and sorted(n for b in packed for n in b) == sorted(lengths)
+
+
 def test_shards(docs):
     got = shards.shard(docs, shards=5).collect()
     size, slots = collections.Counter(), collections.defaultdict(list)

@@ -1,8 +1,9 @@
 """Quality rules whose thresholds follow the data.
 
 Every document gets a few measures. Fixed rules reject what no corpus wants: very short texts and
-texts that repeat themselves. The other limits are not fixed: for each language and source, a
-quantile sketch of each measure gives the usual range, and documents far outside it are rejected.
+texts that repeat themselves. The other limits follow the data: for each language and source, a
+quantile sketch of each measure places the usual range, and documents far outside it are rejected.
+The range has a least width, which decides wherever most documents agree.
 Sketches merge, so a source with few documents uses the range of its language, and a language with
 few the range of all.
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promptlens.llm import (near_copies, packing, page_text, passages, pieces, quality, shards, sketches, token_files,
-                            toxicity)
+from promptlens.llm import (divergence, near_copies, packing, page_text, passages, pieces, quality, shards, sketches,
+                            suffixes, token_files, toxicity, vector_codes)
 from promptlens.llm.tables import read, shared_folder, stored, words
 
 
@@ -123,3 +123,24 @@ def token_file_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract(read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which words from their language."""
+    return divergence.source_divergence(read(spark, base_dir, "documents"))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, with what it loses by itself and over all vectors of its label."""
+    found, codebooks = vector_codes.compress(read(spark, base_dir, "embeddings"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    codes = stored(found.select("vec_id", "label", code.alias("code"), "error"), "vector_codes")
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the strings of 50 bytes that an earlier one holds: counts and a digest of what is kept."""
+    return suffixes.remove_repeated(read(spark, base_dir, "documents")).select(
+        F.col("key").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

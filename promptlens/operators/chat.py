@@ -50,6 +50,15 @@ def first_prompts(turns: DataFrame) -> DataFrame:
         F.min("turn").alias("first_turn"), F.min_by("text", "turn").alias("text"))
 
 
+def merged_prompts(turns: DataFrame) -> DataFrame:
+    """(conv_id, user_turns, first_text, merged_text) of conversations with two or more non-blank user turns."""
+    asked = distinct_turns(turns).filter((norm_role("role") == "user") & ~is_blank("text"))
+    texts = asked.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "text"))).alias("asked"))
+    return texts.filter(F.size("asked") >= 2).select(
+        "conv_id", F.size("asked").cast("long").alias("user_turns"), F.col("asked")[0]["text"].alias("first_text"),
+        F.array_join(F.col("asked")["text"], "\n\n").alias("merged_text"))
+
+
 def first_answers(turns: DataFrame) -> DataFrame:
     """Non-blank first prompts that the next turn answers, with its model and billed output tokens."""
     later = turns.select("conv_id", "turn", "role", "model", "output_tokens").join(first_prompts(turns), "conv_id").filter(

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promptlens.functions.text import preview, utc_date
+from promptlens.functions.text import preview
+from promptlens.operators.prompts import distinct_prompts, drop_blank
+from promptlens.operators.rubric import scorecard
+from promptlens.sources import appended
 
-HISTORY_COLUMNS = ["user_id", "prompt_id", "ts", "epoch_ms", "time_label", "preview", "text", "total", "grade"]
+# A stored history: one row per scored prompt, and the month whose load added it.
+TABLE = "prompt_id long, user_id long, ts timestamp, text string, total int, grade string, loaded_month date"
+COLUMNS = [field.split()[0] for field in TABLE.split(", ")]
 
 
 def _clock(millis: Column) -> Column:
@@ -25,17 +30,28 @@ def history_entries(scored: DataFrame) -> DataFrame:
         _clock(F.unix_millis("ts")).alias("time_label"), preview("text").alias("preview"), "text", "total", "grade")
 
 
-def history_write(table_path: str, entries: DataFrame) -> None:
-    """Write the history table (Parquet, partitioned by UTC month). A rerun replaces it as a whole."""
-    (entries.withColumn("month", F.date_format(utc_date("ts"), "yyyy-MM")).write.mode("overwrite")
-            .option("partitionOverwriteMode", "static").partitionBy("month").parquet(table_path))
+def append_prompts(prompts: DataFrame, table_path: str, label: str) -> None:
+    """Score the non-blank ``prompts`` that the history lacks and add them; what it holds stays as it is.
+
+    ``prompts`` has ``prompt_id``, ``user_id``, ``ts``, ``text`` and ``loaded_month``.
+    """
+    held = read_history(prompts.sparkSession, table_path).select("prompt_id")
+    new = drop_blank(prompts).join(held, "prompt_id", "left_anti")
+    scored = scorecard(new, keep_cues=False).select(*COLUMNS)
+    appended.append(distinct_prompts(scored), table_path, label)
+
+
+def read_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """All entries of a stored history, with their scores as they were when they were added."""
+    return appended.read(spark, table_path, TABLE)
 
 
 def apply_clears(history: DataFrame, clears: DataFrame) -> DataFrame:
     """Hide entries at or before their user's latest clear.
 
     Clears collapse to one latest time per user (partial aggregation), so the join has at
-    most one row per user on its right side; an entry stays when it is newer.
+    most one row per user on its right side; an entry stays when it is newer. A clear hides a user's
+    oldest entries, so cut the history down first: the newest entries, or those asked for.
     """
     latest = clears.groupBy("user_id").agg(F.max("cleared_at").alias("_cleared_at"))
     joined = history.join(latest, "user_id", "left")

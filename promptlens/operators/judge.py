@@ -28,6 +28,7 @@ from promptlens import catalog
 from promptlens.functions import grading
 from promptlens.functions import json_reply as J
 from promptlens.functions.text import trim_ws
+from promptlens.sources import appended
 
 # Functions of this module run inside Python workers; ship them by value so executors
 # need no installed copy of the package.
@@ -55,9 +56,9 @@ Reply with this object:
  "tokenEstimate": {"currentPromptTokens": integer, "estimatedResponseTokens": integer, "inefficiencyWaste": 0-100},
  "dimensionFeedback": {"clarity": text, "context": text, "specificity": text, "efficiency": text, "alignment": text},
  "topIssues": [three short texts],
- "improvedPrompt": a rewrite of the prompt that would reach 85 or more,
- "improvementRationale": two or three sentences on the changes,
- "llmVarianceNote": two sentences on how the prompt would fare on other model families}"""
+ "improvedPrompt": the whole prompt, rewritten so that it could be approved for the prompt library,
+ "improvementRationale": what you changed and which low score each change lifts, for the prompt's author,
+ "llmVarianceNote": the model family on which the prompt is most at risk, and why}"""
 
 SCORECARD_FIELDS: list[tuple[str, str]] = [
     ("scores", "object"), ("total", "number"), ("grade", "string"), ("gradeLabel", "string"),
@@ -137,16 +138,16 @@ def succeeded(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("outcome") == "ok")
 
 
-def latest_success(parsed_ok: DataFrame, key: str = "prompt_id") -> DataFrame:
-    """Per key, the successful attempt with the highest attempt number, then latest arrival.
+def latest_success(parsed: DataFrame, columns: list[str], key: str = "prompt_id", model: str | None = None) -> DataFrame:
+    """Per key, ``columns`` of the successful attempt with the highest number, then latest arrival.
 
-    A ``max_by`` aggregate: partial aggregation keeps one candidate per key per partition
-    before the shuffle, so a key with many attempts never piles up in one task.
+    With ``model``, that judge's attempts come before all others. A ``max_by`` aggregate keeps one
+    candidate per key and partition before the shuffle. Failed attempts are left out by their order, not
+    by a filter, which would be pushed below the parsing and parse every reply a second time.
     """
-    cols = [c for c in parsed_ok.columns if c != key]
-    order = F.struct("attempt", "received_at", "reply_id")
-    best = parsed_ok.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_best"))
-    return best.select(key, "_best.*")
+    order = F.struct(F.lit(True) if model is None else F.col("judge_model") == model, "attempt", "received_at", "reply_id")
+    best = parsed.groupBy(key).agg(F.max_by(F.struct(*columns), F.when(F.col("outcome") == "ok", order)).alias("_best"))
+    return best.filter(F.col("_best").isNotNull()).select(key, "_best.*")
 
 
 def scorecard_audit(parsed_ok: DataFrame) -> DataFrame:
@@ -236,6 +237,30 @@ def judge_invoke(requests: DataFrame, client_factory: Callable[[], JudgeClient],
     return reqs.mapInPandas(call_all, INVOKE_SCHEMA)
 
 
+def judge_in_waves(requests: DataFrame, client_factory: Callable[[], JudgeClient], path: str, wave_size: int = 100_000,
+                   partitions: int | None = None, **options) -> DataFrame:
+    """Send the requests in waves of about ``wave_size`` and return all replies, read from ``path``.
+
+    The requests are stored first, and each wave's replies before the next wave begins. Called again with
+    the same ``path`` after a stop, it goes on with the requests stored there, from the first open wave. So
+    at most one wave is ever sent twice. ``options`` go to :func:`judge_invoke`.
+    """
+    spark = requests.sparkSession
+    schema = "request_key string, prompt_id long, judge_model string, body string, wave int"
+    if not appended.labels(spark, f"{path}/requests"):
+        waves = max(1, -(-requests.count() // wave_size))
+        wave = F.pmod(F.xxhash64("request_key"), F.lit(waves)).cast("int")
+        appended.append(requests.select("request_key", "prompt_id", "judge_model", "body", wave.alias("wave")),
+                        f"{path}/requests", "all", partition_by=["wave"])
+    stored, done = appended.read(spark, f"{path}/requests", schema), appended.labels(spark, f"{path}/replies")
+    for row in stored.select("wave").distinct().orderBy("wave").collect():
+        if str(row["wave"]) not in done:
+            sent = judge_invoke(stored.filter(F.col("wave") == row["wave"]), client_factory,
+                                partitions=partitions or spark.sparkContext.defaultParallelism, **options)
+            appended.append(sent, f"{path}/replies", str(row["wave"]))
+    return appended.read(spark, f"{path}/replies", INVOKE_SCHEMA)
+
+
 def with_reply_ids(raw: DataFrame) -> DataFrame:
     """Give freshly called replies a stable 64-bit id from request key and attempt."""
     return raw.withColumn("reply_id", F.xxhash64("request_key", "attempt", "received_at"))

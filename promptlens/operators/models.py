@@ -23,24 +23,19 @@ def factor_triggered(factor: catalog.ModelFactor, fit: Column) -> Column:
     return F.col(f"cues.{factor.trigger}") == 1
 
 
-def adjusted_total(total: Column, family: str, fit: Column) -> Column:
+def adjusted_total(total: Column, family: Column, fit: Column) -> Column:
+    """The total as it would be on a model family, from the factors that the prompt triggers there."""
     adj = F.lit(0)
     for f in catalog.MODEL_FACTORS:
-        adj = adj + F.when(factor_triggered(f, fit), F.lit(f.adjustments[family])).otherwise(0)
+        change = F.lit(0)
+        for name, points in f.adjustments.items():
+            change = F.when(family == name, points).otherwise(change)
+        adj = adj + F.when(factor_triggered(f, fit), change).otherwise(0)
     return F.least(F.lit(100), F.greatest(F.lit(0), total + adj)).cast("int")
 
 
-def variance(scored_with_windows: DataFrame) -> DataFrame:
-    """Per prompt: adjusted total per family, best and worst family, spread and a note.
-
-    Expects ``cues``, ``total``, ``prompt_tokens``, ``response_tokens`` and a
-    ``window_<family>`` column per family.
-    """
-    cols = {}
-    for fam in catalog.FAMILY_IDS:
-        fit = fit_label(F.col("prompt_tokens"), F.col("response_tokens"), F.col(f"window_{fam}"))
-        cols[fam] = adjusted_total(F.col("total"), fam, fit)
-    df = scored_with_windows.withColumns(cols)
+def variance(df: DataFrame) -> DataFrame:
+    """Best and worst family, spread and a note, from one column of adjusted totals per family."""
     # Ties go to the earlier family column: order by (value, -position).
     entries = [F.struct(F.col(f).alias("v"), F.lit(-i).alias("neg_pos"), F.lit(f).alias("family"))
                for i, f in enumerate(catalog.FAMILY_IDS)]

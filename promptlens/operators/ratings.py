@@ -41,19 +41,20 @@ def rater_agreement(ratings: DataFrame) -> DataFrame:
         F.avg(agree.cast("double")).alias("ready_agree"))
 
 
-FEATURE_COLUMNS = list(DEFAULT_CUES) + ["terse", "filler_count", "log_chars", "log_words"] + catalog.DIMENSION_IDS
+CUE_FLAGS = [*DEFAULT_CUES, "terse"]
+TEXT_FEATURES = [*CUE_FLAGS, "filler_count", "log_chars", "log_words", *catalog.DIMENSION_IDS]
 
 
-def features(scored: DataFrame) -> DataFrame:
-    """Numeric features from a scored frame keeping ``cues``: cue flags, sizes, scores."""
-    cols: dict[str, Column] = {f"f_{c}": F.col(f"cues.{c}").cast("double") for c in list(DEFAULT_CUES) + ["terse"]}
+def features(scored: DataFrame, chosen: list[str]) -> DataFrame:
+    """The ``chosen`` numeric features as a vector, from a scored frame keeping ``cues``."""
+    cols: dict[str, Column] = {f"f_{c}": F.col(f"cues.{c}").cast("double") for c in CUE_FLAGS}
     cols["f_filler_count"] = (F.col("cues.n_pleasantry") + F.col("cues.n_preamble") + F.col("cues.n_rephrase")).cast("double")
     cols["f_log_chars"] = F.log1p(F.col("cues.char_count").cast("double"))
     cols["f_log_words"] = F.log1p(F.col("prompt_tokens").cast("double"))
     for d in catalog.DIMENSION_IDS:
         cols[f"f_{d}"] = F.col(d).cast("double")
     df = scored.withColumns(cols)
-    return VectorAssembler(inputCols=[f"f_{c}" for c in FEATURE_COLUMNS], outputCol="features").transform(df)
+    return VectorAssembler(inputCols=[f"f_{c}" for c in chosen], outputCol="features").transform(df)
 
 
 def train_test(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ the filler cues also keep their match counts.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -122,6 +123,14 @@ class Rubric:
     case_sensitive: frozenset = CASE_SENSITIVE_CUES
     terse_below_words: int = 6
     chars_per_token: int = 4
+    name: str = "default"
+
+    @property
+    def version(self) -> str:
+        """Name and fingerprint of all patterns, thresholds and score formulas, for stored scorecards."""
+        parts = (sorted(self.cues.items()), sorted(self.case_sensitive), self.terse_below_words, self.chars_per_token,
+                 score_columns(rubric=self))
+        return f"{self.name}-{hashlib.sha256(repr(parts).encode()).hexdigest()[:12]}"
 
 
 DEFAULT_RUBRIC = Rubric()

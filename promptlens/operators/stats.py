@@ -11,9 +11,11 @@ result is always exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptlens.session import new_table_dir
+
 
 def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
                       accuracy: int = 10_000) -> DataFrame:
@@ -69,3 +71,21 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str, probs: dict[
         width = min(1.0, width * 16)
     wide = resolved.groupBy(*groups).pivot("_name", names).agg(F.first("_val"))
     return counts.withColumnRenamed("_n", "n").join(wide, groups, "left")
+
+
+def running_total(df: DataFrame, order: list[Column], value: str) -> DataFrame:
+    """Add ``position`` (from 1) in the whole table's order, and ``running``, the sum of ``value`` up to there.
+
+    The rows are sorted into ranges and stored, so no task sees more than its range. What lies before a
+    range comes from a table with one row per range.
+    """
+    path = new_table_dir(df.sparkSession, "ranges")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy("_range").agg(F.count("*").alias("n"), F.sum(value).alias("total")).select(
+        "_range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_n"), F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("_total"))
+    own = Window.partitionBy("_range").orderBy(*order)
+    so_far = F.coalesce(F.sum(value).over(own.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0))
+    return rows.withColumns({"position": F.row_number().over(own), "running": so_far}).join(before, "_range").select(
+        *df.columns, (F.col("position") + F.col("_n")).cast("long").alias("position"), (F.col("running") + F.col("_total")).alias("running"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptlens import catalog
-from promptlens.functions.text import is_blank, norm_team, utc_date
+from promptlens.functions.text import is_blank, month_start, norm_team, utc_date
 from promptlens.operators import chat as CH
 from promptlens.operators import history as H
 from promptlens.operators import rubric as R
 from promptlens.operators import stats as ST
-from promptlens.plans.common import prompt_log, scored_prompts
+from promptlens.plans.common import prompt_log
 from promptlens.session import ensure_checkpoint_dir, new_table_dir
 from promptlens.sources.tables import read_table
 
@@ -44,6 +46,17 @@ def retries_by_first_grade(spark: SparkSession, base_dir: str) -> DataFrame:
         "first_tokens", "later_tokens")
 
 
+def conversation_merge_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each chat that needed follow-ups as the one prompt it should have been, and what the follow-ups added."""
+    merged = CH.merged_prompts(read_table(spark, base_dir, "chat_turns").select("conv_id", "turn", "role", "text"))
+    first = R.scorecard(merged, "first_text", keep_cues=False).select(
+        *merged.columns, F.struct(*catalog.DIMENSION_IDS, "total").alias("first"))
+    both = R.scorecard(first, "merged_text", keep_cues=False)
+    gained = F.array_compact(F.array(*[F.when(F.col(d) > F.col(f"first.{d}"), d) for d in catalog.DIMENSION_IDS]))
+    return both.select("conv_id", "user_turns", "merged_text", F.col("first.total").alias("before"), F.col("total").alias("after"),
+                       gained.alias("gained"), "readiness")
+
+
 def response_estimate_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model, the rubric's estimate of response tokens against what first answers were billed."""
     answers = R.scorecard(CH.first_answers(read_table(spark, base_dir, "chat_turns")), keep_cues=False)
@@ -53,24 +66,46 @@ def response_estimate_check(spark: SparkSession, base_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("response_tokens") - F.col("output_tokens"))).alias("mean_abs_error"))
 
 
+def _history_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return prompt_log(spark, base_dir).select("prompt_id", "user_id", "ts", "text", "ingested_at").withColumn(
+        "loaded_month", month_start("ingested_at"))
+
+
+def history_append_job(spark: SparkSession, base_dir: str, table_path: str | None = None,
+                       months: list[datetime.date] | None = None) -> DataFrame:
+    """Add the prompts that arrived in each month to the stored history, with their scores.
+
+    ``months`` are first days of UTC months, by default all in the log. A prompt that the history holds
+    is left as it was stored, so a month can be loaded again, after a stop or with a longer log.
+    """
+    path = table_path or new_table_dir(spark, "history")
+    prompts = _history_prompts(spark, base_dir)
+    if months is None:
+        months = sorted(r["month"] for r in prompt_log(spark, base_dir).select(month_start("ingested_at").alias("month")).distinct().collect())
+    for month in months:
+        start = datetime.datetime(month.year, month.month, 1, tzinfo=datetime.timezone.utc)
+        end = (start + datetime.timedelta(days=32)).replace(day=1)
+        H.append_prompts(prompts.filter((F.col("ingested_at") >= start) & (F.col("ingested_at") < end)), path, month.isoformat())
+    return H.read_history(spark, path).select("prompt_id", "user_id", "ts", "loaded_month", "text", "total", "grade")
+
+
 def _history_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> str:
-    """Write scored prompts to a history table and return its path."""
+    """Add the scored prompts of the log to a history table and return its path."""
     path = table_path or new_table_dir(spark, "history")
-    cards = scored_prompts(spark, base_dir, columns=["user_id", "ts", "text"])
-    H.history_write(path, H.history_entries(cards))
+    H.append_prompts(_history_prompts(spark, base_dir), path, "log")
     return path
 
 
 def history_job(spark: SparkSession, base_dir: str, n: int = 15, table_path: str | None = None) -> DataFrame:
     """Each user's 15 newest history entries after honouring history clears.
 
-    Writes the scored prompts to the history table, hides entries covered by a clear of
-    the same user (cleared_at >= ts) and ranks the rest newest first.
+    Adds the log's scored prompts to the history table, ranks each user's newest entries, and hides those
+    covered by a clear of the same user (cleared_at >= ts). A clear hides a user's oldest entries, so the
+    ranks of the rest hold, and the clears meet ``n`` entries per user instead of the whole history.
     """
-    path = _history_table(spark, base_dir, table_path)
-    visible = H.apply_clears(spark.read.parquet(path), read_table(spark, base_dir, "history_clears"))
-    return H.recent(visible, n).select("user_id", "rank", "prompt_id", "ts", "epoch_ms", "time_label", "preview",
-                                       "total", "grade")
+    entries = H.history_entries(H.read_history(spark, _history_table(spark, base_dir, table_path))).drop("text")
+    return H.apply_clears(H.recent(entries, n), read_table(spark, base_dir, "history_clears")).select(
+        "user_id", "rank", "prompt_id", "ts", "epoch_ms", "time_label", "preview", "total", "grade")
 
 
 def history_recall(spark: SparkSession, base_dir: str, ids: DataFrame | None = None,
@@ -81,11 +116,11 @@ def history_recall(spark: SparkSession, base_dir: str, ids: DataFrame | None = N
     ``ids``, recalls the prompts that were sent to the model judge, as a review of
     how the rubric scored them.
     """
-    path = table_path or _history_table(spark, base_dir)
-    visible = H.apply_clears(spark.read.parquet(path), read_table(spark, base_dir, "history_clears"))
+    history = H.read_history(spark, table_path or _history_table(spark, base_dir))
     if ids is None:
         ids = read_table(spark, base_dir, "judge_replies").select("prompt_id")
-    return H.recall(visible, ids).select("prompt_id", "user_id", "ts", "text", "total", "grade")
+    return H.apply_clears(H.recall(history, ids), read_table(spark, base_dir, "history_clears")).select(
+        "prompt_id", "user_id", "ts", "text", "total", "grade")
 
 
 def ingest_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,7 +149,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) ->
     non-empty bucket through a small per-bucket table, and session numbers are the running
     count of starts carried across buckets by that small table.
     """
-    log = prompt_log(spark, base_dir).select("prompt_id", "user_id", "ts", "text").distinct()
+    log = prompt_log(spark, base_dir).select("prompt_id", "user_id", "ts", is_blank("text").alias("blank")).distinct()
     gap_us = gap_minutes * 60 * 1_000_000
     log = log.withColumn("_day", utc_date("ts"))
     w = Window.partitionBy("user_id", "_day").orderBy("ts", "prompt_id")
@@ -134,7 +169,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30) ->
     numbered = joined.withColumn("session_no", (F.col("_before") + running).cast("int"))
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("prompts"),
-        F.count(F.when(is_blank("text"), 1)).alias("blank_prompts"))
+        F.count(F.when(F.col("blank"), 1)).alias("blank_prompts"))
 
 
 def approx_distinct_users(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -146,9 +181,9 @@ def approx_distinct_users(spark: SparkSession, base_dir: str, rsd: float = 0.01)
 
 def approx_length_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles and 99th percentile of non-blank prompt length per team."""
-    log = (prompt_log(spark, base_dir).select("prompt_id", "team", "text").filter(~is_blank("text"))
-           .distinct())
-    q = F.percentile_approx(F.length("text"), [0.25, 0.5, 0.75, 0.99], accuracy)
+    log = (prompt_log(spark, base_dir).filter(~is_blank("text"))
+           .select("prompt_id", "team", F.length("text").alias("length")).distinct())
+    q = F.percentile_approx("length", [0.25, 0.5, 0.75, 0.99], accuracy)
     per = log.groupBy(norm_team("team").alias("team")).agg(F.count(F.lit(1)).alias("prompts"), q.alias("_q"))
     return per.select("team", "prompts", *[F.col("_q")[i].cast("long").alias(n)
                                            for i, n in enumerate(["p25", "p50", "p75", "p99"])])

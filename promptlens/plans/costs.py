@@ -10,7 +10,7 @@ from promptlens.functions.text import month_start, norm_role, norm_team
 from promptlens.operators import chat as CH
 from promptlens.operators import models as M
 from promptlens.operators import pricing as PR
-from promptlens.plans.common import scored_prompts
+from promptlens.plans.scorecards import report_scorecards
 from promptlens.sources.tables import read_table
 
 PRICE_VALUES = ["family", "model", "window_tokens", "input_per_million", "output_per_million"]
@@ -39,7 +39,7 @@ def priced_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     Prompts without a price (unknown family, or no row valid then) are left out. Money is
     kept as exact decimals: ``spend_units`` is tokens times dollars per million.
     """
-    cards = scored_prompts(spark, base_dir, columns=["user_id", "team", "ts", "target_family"])
+    cards = report_scorecards(spark, base_dir, columns=["user_id", "team", "ts", "target_family"])
     priced = PR.as_of_join(cards, family_timeline(spark, base_dir).withColumnRenamed("family", "target_family"),
                            "ts", "target_family", "target_family", how="inner")
     units = (F.col("prompt_tokens").cast("decimal(20,0)") * F.col("input_per_million")
@@ -97,38 +97,64 @@ def chat_cost_by_model_month(spark: SparkSession, base_dir: str) -> DataFrame:
              PR.dollars(F.col("_u"), 6, "decimal(30,10)").alias("cost_usd"))
 
 
-def _windows(spark: SparkSession, base_dir: str) -> dict[str, Column]:
-    """Per family, its context window at the time ``ts``, null in a gap of the price list.
+def _on_each_family(cards: DataFrame, prices: DataFrame) -> DataFrame:
+    """``cards`` once for each model family in ``prices``, with the family's price row valid at ``ts``, if any."""
+    families = prices.agg(F.collect_set("family")).scalar()
+    timeline = PR.resolve_timeline(prices, "family", ["window_tokens", "input_per_million", "output_per_million"])
+    return PR.as_of_join(cards.withColumn("family", F.explode(families)), timeline, "ts", "family", "family")
 
-    A price list has a few rows per family, so the lookup is an expression, not a join.
-    """
-    rows = family_timeline(spark, base_dir).select(
-        "family", F.unix_micros("from_ts").alias("start"), F.unix_micros("to_ts").alias("end"), "window_tokens").collect()
-    at, found = F.unix_micros("ts"), dict.fromkeys(sorted({r["family"] for r in rows}), F.lit(None).cast("long"))
-    for r in rows:
-        valid = (at >= r["start"]) & (F.lit(True) if r["end"] is None else at < r["end"])
-        found[r["family"]] = F.when(valid, F.lit(r["window_tokens"]).cast("long")).otherwise(found[r["family"]])
-    return found
+
+def _fit() -> Column:
+    return M.fit_label(F.col("prompt_tokens"), F.col("response_tokens"), F.col("window_tokens"))
 
 
 def context_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per prompt and model family: share of the context window used and a fit label."""
-    cards = scored_prompts(spark, base_dir, columns=["ts"]).select("prompt_id", "ts", "prompt_tokens", "response_tokens")
-    families = F.array(*[F.struct(F.lit(f).alias("family"), w.alias("window_tokens"))
-                         for f, w in _windows(spark, base_dir).items()])
-    each = cards.select("prompt_id", "prompt_tokens", "response_tokens", F.inline(families))
+    cards = report_scorecards(spark, base_dir, columns=["ts"]).select("prompt_id", "ts", "prompt_tokens", "response_tokens")
     used = (F.col("prompt_tokens") + F.col("response_tokens")) / F.nullif("window_tokens", F.lit(0))
-    return each.select("prompt_id", "family", "window_tokens", used.alias("used"),
-                       M.fit_label(F.col("prompt_tokens"), F.col("response_tokens"), F.col("window_tokens")).alias("fit"))
+    return _on_each_family(cards, prices(spark, base_dir)).select(
+        "prompt_id", "family", "window_tokens", used.alias("used"), _fit().alias("fit"))
+
+
+def _family_totals(cards: DataFrame, prices: DataFrame) -> DataFrame:
+    """``cards`` once for each configured family, with ``family_total``, ``fit`` and the price row valid at ``ts``."""
+    each = cards.withColumn("family", F.explode(F.array(*map(F.lit, catalog.FAMILY_IDS))))
+    timeline = PR.resolve_timeline(prices, "family", ["window_tokens", "input_per_million", "output_per_million"])
+    priced = PR.as_of_join(each, timeline, "ts", "family", "family").withColumn("fit", _fit())
+    return priced.withColumn("family_total", M.adjusted_total(F.col("total"), F.col("family"), F.col("fit")))
 
 
 def model_variance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adjusted total per family, best and worst family, spread and a variance note."""
-    windows = _windows(spark, base_dir)
-    cards = scored_prompts(spark, base_dir, columns=["ts"], keep_cues=True).withColumns(
-        {f"window_{fam}": windows.get(fam, F.lit(None).cast("long")) for fam in catalog.FAMILY_IDS})
-    return M.variance(cards).select("prompt_id", *catalog.FAMILY_IDS, "best_family", "worst_family", "spread",
-                                    "variance_note")
+    cards = report_scorecards(spark, base_dir, columns=["ts"], keep_cues=True)
+    totals = _family_totals(cards, prices(spark, base_dir)).groupBy("prompt_id").agg(
+        *[F.max(F.when(F.col("family") == family, F.col("family_total"))).alias(family) for family in catalog.FAMILY_IDS])
+    return M.variance(totals).select("prompt_id", *catalog.FAMILY_IDS, "best_family", "worst_family", "spread", "variance_note")
+
+
+def model_choice_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cheapest family on which each prompt is no less ready than on its own, and what switching saves.
+
+    A family needs a price, and a window that holds prompt and response. Ties go to the prompt's own family,
+    then in the configured order.
+    """
+    cards = report_scorecards(spark, base_dir, columns=["ts", "target_family"], keep_cues=True).filter(
+        F.col("target_family").isin(*catalog.FAMILY_IDS))
+    units = (F.col("prompt_tokens").cast("decimal(20,0)") * F.col("input_per_million")
+             + F.col("response_tokens").cast("decimal(20,0)") * F.col("output_per_million"))
+    step = F.when(F.col("family_total") >= catalog.READY_AT, 0).when(F.col("family_total") >= catalog.REVIEW_AT, 1).otherwise(2)
+    own = F.col("family") == F.col("target_family")
+    place = F.array_position(F.array(*map(F.lit, catalog.FAMILY_IDS)), F.col("family"))
+    offer = F.struct(PR.dollars(units, 6, "decimal(30,10)").alias("usd"), (~own).alias("other"), place.alias("place"),
+                     F.col("family").alias("family"), step.alias("step"))
+    offers = _family_totals(cards, prices(spark, base_dir)).groupBy("prompt_id", "target_family").agg(
+        F.max(F.when(own, offer)).alias("own"),
+        *[F.min(F.when((F.col("fit") != "overflow") & F.col("price_id").isNotNull() & (step <= worst), offer)).alias(f"best_{worst}")
+          for worst in range(3)])
+    best = F.when(F.col("own.step") == 0, F.col("best_0")).when(F.col("own.step") == 1, F.col("best_1")).otherwise(F.col("best_2"))
+    return offers.withColumn("best", best).select(
+        "prompt_id", "target_family", F.col("own.usd").alias("current_usd"), F.col("best.family").alias("best_family"),
+        F.col("best.usd").alias("best_usd"), (F.col("own.usd") - F.col("best.usd")).cast("decimal(30,10)").alias("saved_usd"))
 
 
 def model_factor_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,7 +162,7 @@ def model_factor_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The context-window factor uses the configured default window of the target family.
     """
-    cards = scored_prompts(spark, base_dir, columns=["target_family"], keep_cues=True).filter(
+    cards = report_scorecards(spark, base_dir, columns=["target_family"], keep_cues=True).filter(
         F.col("target_family").isNotNull())
     window = F.lit(None).cast("long")
     for fam, size in catalog.FAMILIES:

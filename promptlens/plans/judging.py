@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from promptlens.operators import judge as JG
 from promptlens.operators import prompts as P
 from promptlens.operators import rubric as R
 from promptlens.operators.pricing import as_of_join, dollars, resolve_timeline
-from promptlens.plans.common import prompt_log, scored_prompts, write_table
+from promptlens.operators.stats import running_total
+from promptlens.plans.common import prompt_log, write_table
+from promptlens.plans.scorecards import report_scorecards
 from promptlens.session import apply_runtime_conf, new_table_dir
 from promptlens.sources.tables import read_table
 
@@ -60,11 +65,9 @@ def scorecard_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return JG.scorecard_audit(JG.succeeded(JG.parse_replies(read_table(spark, base_dir, "judge_replies"))))
 
 
-def _judge_scorecards(parsed: DataFrame) -> DataFrame:
-    cols = ["prompt_id", "request_key", "judge_model", *catalog.DIMENSION_IDS, "total", "grade",
-            "grade_label", "top_issues", "improved_prompt", "received_at"]
-    ok = JG.succeeded(parsed).select(*cols, "attempt", "reply_id")
-    return JG.latest_success(ok).select(*cols)
+def _judge_scorecards(parsed: DataFrame, model: str | None = None) -> DataFrame:
+    return JG.latest_success(parsed, ["request_key", "judge_model", *catalog.DIMENSION_IDS, "total", "grade", "grade_label",
+                                      "top_issues", "improved_prompt", "received_at"], model=model)
 
 
 def judge_reply_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,67 +169,60 @@ def judge_human_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def judge_scoring_job(spark: SparkSession, base_dir: str, client_factory, out_dir: str | None = None,
-                      model: str = JG.DEFAULT_JUDGE_MODEL, system: str = JG.DEFAULT_SYSTEM,
-                      concurrency: int = 4, partitions: int | None = None) -> DataFrame:
-    """Send each pending distinct prompt to the judge, store the replies, parse them.
-
-    1. Requests for the distinct non-blank prompts; identical texts share a request key.
-    2. Pending = requests whose text this model has not yet scored successfully, going by the
-       prompts of the stored ``judge_replies``.
-    3. The judge is called once per pending key from the executors and the raw replies
-       are written before anything else reads them, so parsing never calls twice.
-    4. Stored and new replies are parsed together; the latest successful attempt per
-       prompt is its scorecard (new replies are fanned back to every prompt of the key).
-    Returns the scorecards; ``<out>/replies`` holds the new raw replies.
+                      model: str = JG.DEFAULT_JUDGE_MODEL, system: str = JG.DEFAULT_SYSTEM, **options) -> DataFrame:
+    """Send each text that ``model`` has not scored yet to the judge, store the replies, parse them.
+
+    Texts are matched by their hash, and equal ones are sent once. The replies are stored in waves (see
+    :func:`judge_in_waves`, which also takes ``options``): after a stop, call the job again with the same
+    ``out_dir``. Stored and new replies are then parsed together. A prompt's scorecard is the latest one of
+    ``model``, or of any other judge if ``model`` has none. Returns the scorecards.
     """
     apply_runtime_conf(spark)
     root = out_dir or new_table_dir(spark, "judge_scoring")
-    prompts = P.distinct_prompts(P.drop_blank(prompt_log(spark, base_dir).select("prompt_id", "text")))
-    requests = JG.judge_requests(prompts.withColumn("text_key", F.sha2("text", 256)), model, system).select(
-        "prompt_id", "request_key", "judge_model", "body", "text_key")
+    log = P.drop_blank(prompt_log(spark, base_dir).select("prompt_id", "text"))
+    texts = spark.read.parquet(write_table(
+        log.select("prompt_id", F.sha2("text", 256).alias("text_key")).distinct(), spark, "texts", f"{root}/texts"))
     stored = read_table(spark, base_dir, "judge_replies")
     scored = JG.succeeded(JG.parse_replies(stored)).filter(F.col("judge_model") == model).select("prompt_id").distinct()
-    done = requests.join(scored, "prompt_id").select("text_key").distinct()
-    pending = requests.join(done, "text_key", "left_anti").dropDuplicates(["request_key"])
-    raw = JG.with_reply_ids(JG.judge_invoke(pending, client_factory, concurrency=concurrency, partitions=partitions))
-    replies_path = write_table(raw, spark, "judge_replies_new", f"{root}/replies")
-    new = spark.read.parquet(replies_path)
-    fanned = new.drop("prompt_id").join(requests.select("request_key", "prompt_id"), "request_key")
-    cols = stored.columns
-    everything = stored.unionByName(fanned.select(*cols))
-    cards = _judge_scorecards(JG.scorecard_fields(JG.parse_replies(everything)))
-    write_table(cards, spark, "judge_scorecards", f"{root}/scorecards")
-    return spark.read.parquet(f"{root}/scorecards")
-
-
-def judge_invoke_pending(spark: SparkSession, base_dir: str, client_factory, concurrency: int = 4) -> DataFrame:
+    done = texts.join(scored, "prompt_id").select("text_key").distinct()
+    pending = spark.read.parquet(write_table(
+        texts.join(done, "text_key", "left_anti").groupBy("text_key").agg(F.min("prompt_id").alias("prompt_id")),
+        spark, "pending", f"{root}/pending"))
+    requests = JG.judge_requests(P.distinct_prompts(log.join(pending.select("prompt_id"), "prompt_id")), model, system)
+    new = JG.with_reply_ids(JG.judge_in_waves(requests, client_factory, root, **options))
+    fanned = new.join(pending, "prompt_id").drop("prompt_id").join(texts, "text_key")
+    everything = stored.unionByName(fanned.select(*stored.columns))
+    cards = _judge_scorecards(JG.scorecard_fields(JG.parse_replies(everything)), model)
+    return spark.read.parquet(write_table(cards, spark, "judge_scorecards", f"{root}/scorecards"))
+
+
+def judge_invoke_pending(spark: SparkSession, base_dir: str, client_factory, out_dir: str | None = None, **options) -> DataFrame:
     """Send every stored request that never succeeded to its judge once more.
 
     The body is built anew from the prompt's text. A request whose prompt is blank or missing is not
     sent and gets a row with an error. Replies are written before they are returned, so reading the
-    result again sends nothing.
+    result again sends nothing. After a stop, call the job again with the same ``out_dir``.
     """
     apply_runtime_conf(spark)
+    root = out_dir or new_table_dir(spark, "judge_replies_again")
     last = read_table(spark, base_dir, "judge_replies").groupBy("request_key").agg(F.max("attempt").alias("last_attempt"))
     pending = judge_pending(spark, base_dir).select("request_key", "prompt_id", "judge_model").join(last, "request_key")
     texts = P.distinct_prompts(P.drop_blank(prompt_log(spark, base_dir).select("prompt_id", "text")))
-    known = pending.join(texts, "prompt_id", "left")
+    known = spark.read.parquet(write_table(pending.join(texts, "prompt_id", "left"), spark, "pending", f"{root}/pending"))
     body = JG.request_body(F.col("judge_model"), F.col("text"))
-    sent = JG.judge_invoke(known.filter("text is not null").withColumn("body", body), client_factory,
-                           concurrency=concurrency, max_attempts=1)
-    rows = sent.drop("attempt").join(last, "request_key").unionByName(known.filter("text is null").select(
-        "request_key", "prompt_id", "judge_model", F.lit("the prompt is blank or missing").alias("error"), "last_attempt"),
-        allowMissingColumns=True)
-    path = write_table(rows.select("request_key", "judge_model", "prompt_id", (F.col("last_attempt") + 1).alias("attempt"),
-                                   "status", "reply", "error"), spark, "judge_replies_again")
-    return spark.read.parquet(path)
+    sent = JG.judge_in_waves(known.filter("text is not null").withColumn("body", body), client_factory, root, max_attempts=1, **options)
+    rows = sent.drop("attempt").join(known.select("request_key", "last_attempt"), "request_key").unionByName(
+        known.filter("text is null").select("request_key", "prompt_id", "judge_model", "last_attempt",
+                                            F.lit("the prompt is blank or missing").alias("error")), allowMissingColumns=True)
+    return rows.select("request_key", "judge_model", "prompt_id", (F.col("last_attempt") + 1).alias("attempt"),
+                       "status", "reply", "error")
 
 
 def judge_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
     """The judge's own score and feedback on each dimension, from each prompt's winning scorecard."""
-    cards = JG.latest_success(JG.succeeded(parsed_replies(spark, base_dir)).select(
-        "prompt_id", "judge_model", *catalog.DIMENSION_IDS, "attempt", "received_at", "reply_id",
-        *[J.string(F.col("card"), f"$.dimensionFeedback.{d}").alias(f"feedback_{d}") for d in catalog.DIMENSION_IDS]))
+    feedback = {f"feedback_{d}": J.string(F.col("card"), f"$.dimensionFeedback.{d}") for d in catalog.DIMENSION_IDS}
+    cards = JG.latest_success(parsed_replies(spark, base_dir).withColumns(feedback),
+                              ["judge_model", *catalog.DIMENSION_IDS, *feedback])
     rows = F.array(*[F.struct(F.lit(d).alias("dimension"), F.lit(i).alias("position"), F.col("judge_model"),
                               F.col(d).alias("score"), F.col(f"feedback_{d}").alias("feedback"))
                      for i, d in enumerate(catalog.DIMENSION_IDS, start=1)])
@@ -262,7 +258,7 @@ def judge_rubric_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cards = judge_scorecards(spark, base_dir).filter(F.col("total").isNotNull()).select(
         "prompt_id", "judge_model", F.col("total").alias("judge_total"))
-    rubric = scored_prompts(spark, base_dir).select("prompt_id", F.col("total").alias("rubric_total"))
+    rubric = report_scorecards(spark, base_dir).select("prompt_id", F.col("total").alias("rubric_total"))
     both = cards.join(rubric, "prompt_id")
     diff = F.col("judge_total") - F.col("rubric_total")
     same = grading.grade_of("judge_total").eqNullSafe(grading.grade_of("rubric_total")).cast("double")
@@ -278,7 +274,7 @@ def unified_scorecard_job(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     values = ["judge_model", *catalog.DIMENSION_IDS, "total", "grade", "grade_label"]
     judged = judge_scorecards(spark, base_dir).select("prompt_id", F.struct(*values).alias("judge"))
-    rubric = scored_prompts(spark, base_dir).withColumn("judge_model", F.lit(None).cast("string")).select(
+    rubric = report_scorecards(spark, base_dir).withColumn("judge_model", F.lit(None).cast("string")).select(
         "prompt_id", F.struct(*values).alias("rubric"))
     by_judge = F.col("judge.total").isNotNull()
     cards = rubric.join(judged, "prompt_id", "left").select(
@@ -305,3 +301,40 @@ def judge_repeatability(spark: SparkSession, base_dir: str, tolerance: int = 5)
     return texts.groupBy("judge_model").agg(
         F.count("*").alias("texts"), F.sum("replies").alias("replies"), F.avg("range").alias("mean_range"),
         F.max("range").alias("max_range"), F.avg((F.col("range") <= tolerance).cast("double")).alias("within_5"))
+
+
+def judge_rewrite_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the judge's own rewrites beside the prompts as logged, with its reasons and its note on other models.
+
+    Texts stay exactly as the judge sent them. A rerun replaces the export as a whole.
+    """
+    rewrites = JG.latest_success(parsed_replies(spark, base_dir), ["judge_model", "grade", "improved_prompt", "rationale",
+                                                                   "variance_note"]).filter(F.length("improved_prompt") > 0)
+    texts = prompt_log(spark, base_dir).select("prompt_id", "text").join(rewrites.select("prompt_id"), "prompt_id", "left_semi")
+    rows = rewrites.join(P.distinct_prompts(texts), "prompt_id", "left").select(
+        "prompt_id", "judge_model", "grade", "text", "improved_prompt", "rationale", "variance_note")
+    return spark.read.parquet(write_table(rows, spark, "judge_rewrites", out_dir))
+
+
+def judge_budget_job(spark: SparkSession, base_dir: str, model: str = JG.DEFAULT_JUDGE_MODEL, budget: Decimal = Decimal(25),
+                     as_of: datetime.datetime = datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)) -> DataFrame:
+    """Which texts to send to ``model`` for ``budget`` dollars: those it has not scored, most used first.
+
+    A text's cost is that of its tokens and of the longest reply allowed, at the price valid at ``as_of``.
+    """
+    prompts = P.drop_blank(prompt_log(spark, base_dir)).select(
+        "prompt_id", F.sha2("text", 256).alias("text_key"), F.ceil(F.length("text") / 4).alias("tokens")).distinct()
+    scored = JG.latest_success(parsed_replies(spark, base_dir).withColumn(
+        "outcome", F.when(F.col("judge_model") == model, F.col("outcome"))), ["outcome"])
+    texts = prompts.join(scored, "prompt_id", "left").groupBy("text_key").agg(
+        F.min("prompt_id").alias("prompt_id"), F.count("*").alias("prompts"), F.max("tokens").alias("tokens"),
+        F.count("outcome").alias("judged")).filter("judged = 0")
+    timeline = resolve_timeline(read_table(spark, base_dir, "judge_prices"), "judge_model", ["input_per_million", "output_per_million"])
+    priced = as_of_join(texts.select("prompt_id", "prompts", "tokens", F.lit(model).alias("judge_model"), F.lit(as_of).alias("at")),
+                        timeline, "at", "judge_model", "judge_model")
+    units = F.col("tokens").cast("decimal(20,0)") * F.col("input_per_million") + JG.DEFAULT_MAX_TOKENS * F.col("output_per_million")
+    costs = priced.select("prompt_id", "prompts", dollars(units, 6, "decimal(30,10)").alias("cost_usd"))
+    ranked = running_total(costs, [F.desc("prompts"), F.asc("prompt_id")], "cost_usd")
+    running = F.when(F.col("cost_usd").isNotNull(), F.col("running")).cast("decimal(30,10)")
+    return ranked.select("prompt_id", "prompts", "cost_usd", "position", running.alias("running_usd"),
+                         F.coalesce(running <= F.lit(budget), F.lit(False)).alias("send"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptlens.operators import ratings as RT
-from promptlens.plans.common import scored_prompts
+from promptlens.plans.scorecards import report_scorecards
 from promptlens.sources.tables import read_table
 
 
@@ -16,8 +16,8 @@ def rater_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return RT.rater_agreement(read_table(spark, base_dir, "human_ratings"))
 
 
-def _featured(spark: SparkSession, base_dir: str) -> DataFrame:
-    return RT.features(scored_prompts(spark, base_dir, keep_cues=True)).select("prompt_id", "total", "features").cache()
+def _featured(spark: SparkSession, base_dir: str, chosen: list[str]) -> DataFrame:
+    return RT.features(report_scorecards(spark, base_dir, keep_cues=True), chosen).select("prompt_id", "features")
 
 
 def rubric_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def rubric_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Trained on prompts with even ids, so odd ids stay held out for evaluation.
     """
-    feats = _featured(spark, base_dir)
+    feats = _featured(spark, base_dir, RT.CUE_FLAGS)
     labels = (read_table(spark, base_dir, "human_ratings").filter(F.col("overall").isNotNull())
               .groupBy("prompt_id").agg(F.avg("overall").alias("label")))
     train, _ = RT.train_test(feats.join(labels, "prompt_id"))
@@ -36,7 +36,7 @@ def rubric_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ready_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learn library-readiness from human labels (majority, ties ready); p_ready for every prompt."""
-    feats = _featured(spark, base_dir)
+    feats = _featured(spark, base_dir, RT.TEXT_FEATURES)
     r = read_table(spark, base_dir, "human_ratings")
     labels = r.groupBy("prompt_id").agg(
         (F.sum(F.col("ready").cast("int")) * 2 >= F.count(F.lit(1))).cast("double").alias("label"))

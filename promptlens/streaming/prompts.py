@@ -1,8 +1,7 @@
 """Streams over ``prompt_log``: de-duplication, scoring, late arrivals, daily team volume.
 
 Repeated submissions are dropped by ``prompt_id`` without a watermark, so a prompt that
-arrives weeks late (a backfill) is kept. The state holds one id per prompt; keep it in the
-RocksDB state store, which spills to disk.
+arrives weeks late (a backfill) is kept. The state holds one id per prompt, on disk.
 """
 
 from __future__ import annotations
@@ -54,11 +53,8 @@ def stream_late_prompts(spark: SparkSession, base_dir: str, out_dir: str | None
     """Quarantine prompts arriving 24 hours or more after the end of their submission day."""
     table, ck = _dirs(spark, "stream_late_prompts", out_dir)
     s = distinct_prompt_stream(spark, base_dir, max_files_per_trigger=max_files_per_trigger)
-    day_end = F.date_add(utc_date("ts"), 1).cast("timestamp")
-    closes = day_end + F.expr("INTERVAL 24 HOURS")
-    late = s.filter(F.col("ingested_at") >= closes).select(
-        "prompt_id", "ts", "ingested_at",
-        ((F.unix_micros("ingested_at") - F.unix_micros(day_end)) / F.lit(3.6e9)).alias("hours_late"))
+    after_day = F.unix_micros("ingested_at") - F.unix_date(F.date_add(utc_date("ts"), 1)) * F.lit(86_400_000_000)
+    late = s.select("prompt_id", "ts", "ingested_at", (after_day / F.lit(3.6e9)).alias("hours_late")).filter("hours_late >= 24")
     run(late.writeStream.format("parquet").option("path", table), ck)
     return spark.read.parquet(table)
 

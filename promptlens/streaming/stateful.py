@@ -2,9 +2,9 @@
 
 Each key's state is small and bounded by the key itself (15 history entries and the
 latest clear per user; the last changes of one variant; the turns of one conversation),
-and every update emits the key's full current snapshot with a version number. Snapshots
-are appended per micro-batch; the latest version per key is the live answer, so events
-that arrive late or out of order still produce the batch result.
+and every update emits the key's full current snapshot with a version number. The latest
+version per key is the live answer, so events that arrive late or out of order still
+produce the batch result. Older snapshots are compacted away as the stream runs.
 
 Ids that may be null travel to Python as strings: pandas would turn them into floats, which are
 inexact above 2^53.
@@ -26,19 +26,40 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from promptlens.functions.text import is_blank, norm_role, preview
 from promptlens.session import new_table_dir
 from promptlens.sources.tables import read_table, read_table_stream
-from promptlens.streaming.runner import run, write_epoch
+from promptlens.streaming.runner import run
 
 
 # Functions of this module run inside Python workers; ship them by value so executors
 # need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def latest_snapshots(snapshots: DataFrame, key: str) -> DataFrame:
-    """Rows of the newest version of every key."""
+# Batches between two compactions of the snapshots.
+CYCLE = 10
+
+
+def latest_snapshots(spark: SparkSession, path: str, key: str, leave_out: int | None = None) -> DataFrame:
+    """Rows of the newest version of every key, wherever they are stored."""
+    snapshots = spark.read.parquet(path)
+    if leave_out is not None:
+        snapshots = snapshots.filter(F.col("slot") != leave_out)
+    snapshots = snapshots.drop("slot").distinct()
     newest = snapshots.groupBy(key).agg(F.max("version").alias("_v"))
     return snapshots.join(newest, key).filter(F.col("version") == F.col("_v")).drop("_v")
 
 
+def write_snapshots(batch: DataFrame, path: str, batch_id: int, key: str, cycle: int = CYCLE) -> None:
+    """Store a batch's snapshots in one of ``cycle`` slots, which later batches use again.
+
+    The last batch of a cycle first saves the newest snapshot of every key, in one of two more slots in
+    turn. So the table holds two snapshots per key and one cycle of batches, however long the stream runs.
+    A batch that is repeated after a stop finds all it needs and writes the same slots.
+    """
+    batch.write.mode("overwrite").parquet(f"{path}/slot={batch_id % cycle}")
+    if (batch_id + 1) % cycle == 0:
+        saved = cycle + batch_id // cycle % 2
+        latest_snapshots(batch.sparkSession, path, key, leave_out=saved).write.mode("overwrite").parquet(f"{path}/slot={saved}")
+
+
 # --- History ------------------------------------------------------------------------
 
 HISTORY_OUT = "user_id long, version long, rank int, prompt_id long, ts_us long, preview string"
@@ -96,8 +117,8 @@ def stream_history_job(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     out = events.groupBy("user_id").applyInPandasWithState(
         update, HISTORY_OUT, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
-    run(out.writeStream.outputMode("update").foreachBatch(lambda b, i: write_epoch(b, snaps, i)), ck)
-    latest = latest_snapshots(spark.read.parquet(snaps).drop("batch_id"), "user_id")
+    run(out.writeStream.outputMode("update").foreachBatch(lambda b, i: write_snapshots(b, snaps, i, "user_id")), ck)
+    latest = latest_snapshots(spark, snaps, "user_id")
     return latest.filter(F.col("rank").isNotNull()).select(
         "user_id", "rank", "prompt_id", F.timestamp_micros("ts_us").alias("ts"), "preview")
 
@@ -190,8 +211,8 @@ def stream_library_merge(spark: SparkSession, base_dir: str, out_dir: str | None
     events = changes.join(snap_cols, "variant_id", "left")
     out = events.groupBy("variant_id").applyInPandasWithState(
         _library_update, LIB_OUT, LIB_STATE, "update", GroupStateTimeout.NoTimeout)
-    run(out.writeStream.outputMode("update").foreachBatch(lambda b, i: write_epoch(b, snaps, i)), ck)
-    touched = latest_snapshots(spark.read.parquet(snaps).drop("batch_id"), "variant_id")
+    run(out.writeStream.outputMode("update").foreachBatch(lambda b, i: write_snapshots(b, snaps, i, "variant_id")), ck)
+    touched = latest_snapshots(spark, snaps, "variant_id")
     live = touched.filter("live").select("variant_id", F.col("prompt_key").cast("long").alias("prompt_key"),
                                          "target_family", "tier", "status", "text",
                                          F.timestamp_micros("updated_us").alias("updated_at"))
@@ -253,6 +274,6 @@ def stream_chat_retry_waste(spark: SparkSession, base_dir: str, out_dir: str | N
         "conv_id", "turn", role.alias("role"), tokens.cast("long").alias("tokens"))
     out = turns.groupBy("conv_id").applyInPandasWithState(
         _chat_update, CHAT_OUT, CHAT_STATE, "update", GroupStateTimeout.NoTimeout)
-    run(out.writeStream.outputMode("update").foreachBatch(lambda b, i: write_epoch(b, snaps, i)), ck)
-    return latest_snapshots(spark.read.parquet(snaps).drop("batch_id"), "conv_id").drop("version")
+    run(out.writeStream.outputMode("update").foreachBatch(lambda b, i: write_snapshots(b, snaps, i, "conv_id")), ck)
+    return latest_snapshots(spark, snaps, "conv_id").drop("version")
 

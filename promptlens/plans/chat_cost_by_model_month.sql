@@ -8,5 +8,5 @@ p AS (SELECT t.conv_id, t.turn, any_value(t.model) AS model, any_value(t.ts) AS
       GROUP BY t.conv_id, t.turn)
 SELECT model, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS turns, count(*) FILTER (WHERE pr.pid IS NULL) AS unpriced_turns,
        sum(i) AS input_tokens, sum(o) AS output_tokens,
-       coalesce(sum(CAST(i AS DECIMAL(38, 4)) * pr.ip + CAST(o AS DECIMAL(38, 4)) * pr.op), 0) / 1000000 AS cost_usd
+       CAST(CAST(coalesce(sum(CAST(i AS DECIMAL(12, 0)) * pr.ip + CAST(o AS DECIMAL(12, 0)) * pr.op), 0) AS DECIMAL(28, 4)) * 0.000001 AS DECIMAL(30, 10)) AS cost_usd
 FROM p GROUP BY ALL

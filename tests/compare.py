@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["prompt_log", "judge_replies", "score_runs", "chat_turns", "history_clears",
-          "human_ratings", "prompt_library", "library_changes", "model_prices"]
+          "human_ratings", "prompt_library", "library_changes", "model_prices", "judge_prices"]
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -26,7 +26,7 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table().to_pandas()  # keeps decimals exact
 
 
 def _norm(v):
@@ -38,8 +38,6 @@ def _norm(v):
         return None
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if isinstance(v, np.ndarray):
@@ -67,12 +65,14 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
                 nv = nv.to_pydatetime()
             vals.append(nv)
         out.append(tuple(vals))
-    return sorted(out, key=lambda r: tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, f"{x:.4f}" if isinstance(x, (float, decimal.Decimal)) else str(x)) for x in r))
 
 
 def _same(a, b) -> bool:
+    if isinstance(a, float) != isinstance(b, float) and decimal.Decimal in (type(a), type(b)):
+        return False  # an exact amount on one side only
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
 

@@ -150,20 +150,20 @@ def pack(pieces: DataFrame, capacity: int = 4096, island_rows: int = 20_000, rou
     Offsets are gapless from 0 within a sequence. Lengths lie between 1 and ``capacity``. An empty
     table gives an empty result.
     """
-    left, done, level = pieces.select("row", "length"), [], 0
+    left, done, level, before = pieces.select("row", "length"), [], 0, None
     while True:
-        rows = left.count()
-        islands = max(1, -(-rows // island_rows))
+        islands = max(1, -(-left.count() // island_rows))
         packed = stored(_pack_islands(left, islands, level, capacity, rounds if islands > 1 else 1, elites), "packed")
+        if before is not None and packed.select("sequence_id").distinct().count() >= before:
+            done.append(poor)  # packing these pieces once more has saved no sequence
+            break
         if islands == 1:
             done.append(packed)
             break
         # Poorly filled bins of many islands together fill few: their pieces are packed once more.
         done.append(packed.filter(F.col("filled") >= 0.995 * capacity))
-        left, level = packed.filter(F.col("filled") < 0.995 * capacity).select("row", "length"), level + 1
-        if left.count() > rows * 0.9:  # nothing fits together any better
-            done.append(packed.filter(F.col("filled") < 0.995 * capacity))
-            break
+        poor = packed.filter(F.col("filled") < 0.995 * capacity)
+        left, level, before = poor.select("row", "length"), level + 1, poor.select("sequence_id").distinct().count()
     result = done[0]
     for more in done[1:]:
         result = result.unionByName(more)
@@ -173,9 +173,9 @@ def pack(pieces: DataFrame, capacity: int = 4096, island_rows: int = 20_000, rou
 def _solver(capacity: int, round_: int):
     """A function that packs one island, given its earlier packing and the bins that migrated to it."""
 
-    def solve(key: tuple, own: pd.DataFrame, guests: pd.DataFrame) -> pd.DataFrame:
-        earlier, migrants = ([list(map(int, b)) for bins in guests["bins"][guests["migrated"] == moved] for b in bins]
-                             for moved in (False, True))
+    def solve(key: tuple, own: pd.DataFrame, guests: pd.DataFrame | None = None) -> pd.DataFrame:
+        earlier, migrants = ([], []) if guests is None else (
+            [list(map(int, b)) for bins in guests["bins"][guests["migrated"] == moved] for b in bins] for moved in (False, True))
         bins = evolve(own["length"].astype(int).tolist(), migrants, capacity, 1000 * round_ + int(key[0]), earlier=earlier)
         return pd.DataFrame({"island": [int(key[0])], "bins": [bins]})
 
@@ -185,16 +185,15 @@ def _solver(capacity: int, round_: int):
 def _pack_islands(pieces: DataFrame, islands: int, level: int, capacity: int, rounds: int, elites: int) -> DataFrame:
     dealt = stored(pieces.withColumn("island", F.pmod(F.xxhash64("row", F.lit(level)), F.lit(islands)).cast("int")), "islands")
     kind = "island int, bins array<array<int>>"
-    solved = None
-    for round_ in range(rounds):
-        if solved is None:
-            guests = dealt.sparkSession.createDataFrame([], kind + ", migrated boolean")
-        else:  # the best bins of each island move on to the next
-            fullest = F.slice(F.sort_array(F.transform("bins", lambda b: F.struct(
-                F.aggregate(b, F.lit(0), lambda x, y: x + y).alias("filled"), b.alias("bin"))), asc=False), 1, elites)
-            guests = solved.select(F.pmod(F.col("island") + 1, F.lit(islands)).cast("int").alias("island"),
-                                   F.transform(fullest, lambda b: b["bin"]).alias("bins"), F.lit(True).alias("migrated"))
-            guests = guests.unionByName(solved.withColumn("migrated", F.lit(False)))
+    solver = _solver(capacity, 0)
+    solved = stored(dealt.groupBy("island").applyInPandas(lambda key, own: solver(key, own), kind), "packings")
+    for round_ in range(1, rounds):
+        # The best bins of each island move on to the next.
+        fullest = F.slice(F.sort_array(F.transform("bins", lambda b: F.struct(
+            F.aggregate(b, F.lit(0), lambda x, y: x + y).alias("filled"), b.alias("bin"))), asc=False), 1, elites)
+        guests = solved.select(F.pmod(F.col("island") + 1, F.lit(islands)).cast("int").alias("island"),
+                               F.transform(fullest, lambda b: b["bin"]).alias("bins"), F.lit(True).alias("migrated"))
+        guests = guests.unionByName(solved.withColumn("migrated", F.lit(False)))
         solved = stored(dealt.groupBy("island").cogroup(guests.groupBy("island")).applyInPandas(
             _solver(capacity, round_), kind), "packings")
 

@@ -64,7 +64,8 @@ def _with_next(docs: DataFrame) -> DataFrame:
 def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, with their likeness.
 
-    The edited copy has its last quarter replaced by the beginning of the next document.
+    The edited copy has its last quarter replaced by the beginning of the next document. Fingerprints that
+    cannot be compared count as unlike. ``doc_id`` must be unique.
     """
     docs = read(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = _with_next(docs)
@@ -78,8 +79,8 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
                          "next", sketches.sketch(F.col("text")).alias("own"), sketches.sketch(F.col("edited")).alias("changed"))
     return prints.select("doc_id", "n_chars", "edited_sha256", sketches.as_text(F.col("own")).alias("fingerprint"),
                          sketches.as_text(F.col("changed")).alias("edited_fingerprint"),
-                         sketches.containment(F.col("own"), F.col("changed")).alias("near_edited"),
-                         sketches.containment(F.col("own"), F.col("next")).alias("near_next"))
+                         F.coalesce(sketches.containment(F.col("own"), F.col("changed")), F.lit(0.0)).alias("near_edited"),
+                         F.coalesce(sketches.containment(F.col("own"), F.col("next")), F.lit(0.0)).alias("near_next"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

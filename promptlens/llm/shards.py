@@ -14,16 +14,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptlens.llm.tables import stored
+from promptlens.operators.stats import running_total
 
 _SCALE = 1 << 24
 
 
-def _position(df: DataFrame, name: str) -> Column:
-    """A number in the order of a column's values: strings by their first six bytes, null first."""
-    if df.schema[name].dataType.simpleString() == "string":
-        return F.coalesce(F.conv(F.hex(F.rpad(F.substring(F.encode(df[name], "UTF-8"), 1, 6), 6, F.lit(b"\0"))), 16, 10)
-                          .cast("double"), F.lit(-1.0))
-    return F.coalesce(df[name].cast("double"), F.lit(-1.0))
+def _placed(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with a number in place of ``column``, in the order of its values, null first.
+
+    Strings get their rank among all distinct values.
+    """
+    if rows.schema[column].dataType.simpleString() != "string":
+        return rows.withColumn(column, F.coalesce(F.col(column).cast("double"), F.lit(-1.0)))
+    values = running_total(rows.select(F.col(column).alias("value"), F.lit(1).alias("one")).distinct(), [F.asc("value")], "one")
+    ranks = values.select("value", F.col("position").cast("double").alias("rank"))
+    return rows.join(ranks, F.col(column).eqNullSafe(F.col("value"))).withColumn(column, F.col("rank")).drop("value", "rank")
 
 
 def _cut(nodes: DataFrame, shares: dict[int, float]) -> dict[int, int]:
@@ -65,12 +70,17 @@ def shard(docs: DataFrame, shards: int = 8, dimensions: tuple[str, ...] = ("lang
     text, so one frequent value does not unbalance the shards. Repeated rows stay.
     """
     value = F.coalesce(docs[text], F.lit(""))
-    places = [_position(docs, d).alias(f"place_{i}") for i, d in enumerate(dimensions)]
+    places = [docs[d].alias(f"place_{i}") for i, d in enumerate(dimensions)]
     rows = stored(docs.select(docs[key].alias("key"), (F.octet_length(value) + 1).cast("long").alias("size"),
-                              F.crc32(value).alias("text_crc32"), F.monotonically_increasing_id().alias("row"), *places), "sizes")
+                              F.crc32(value).alias("text_crc32"), *places), "sizes")
+    for place in [c for c in rows.columns if c.startswith("place_")]:
+        rows = _placed(rows, place)
+    # Rows that repeat key and text are told apart by a number, so the same table always gives the same shards.
+    same = Window.partitionBy("key", "text_crc32").orderBy("size", *[f"place_{i}" for i in range(len(dimensions))])
+    rows = stored(rows.withColumn("row", F.xxhash64("key", "text_crc32", F.row_number().over(same))), "sizes")
     spans = [f(f"place_{i}").alias(f"{n}_{i}") for i in range(len(dimensions)) for n, f in (("low", F.min), ("high", F.max))]
     whole = rows.agg(*spans).first()
-    tie = F.pmod(F.xxhash64("key", "text_crc32", "row"), F.lit(_SCALE))
+    tie = F.pmod("row", F.lit(_SCALE))
     scaled = {}
     for i in range(len(dimensions)):
         low, high = whole[f"low_{i}"] or 0.0, whole[f"high_{i}"] or 0.0
@@ -107,6 +117,6 @@ def shard(docs: DataFrame, shards: int = 8, dimensions: tuple[str, ...] = ("lang
     dealt = numbered.withColumn("chunk", F.pmod(F.xxhash64("row"), F.lit(chunks)))
     counts = dealt.groupBy("shard", "chunk").agg(F.count("*").alias("n"))
     first = counts.select("shard", "chunk", (F.sum("n").over(Window.partitionBy("shard").orderBy("chunk")) - F.col("n")).alias("first"))
-    place = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("row")) - 1
+    place = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("row", "key")) - 1
     return dealt.withColumn("place", place).join(F.broadcast(first) if chunks < 1000 else first, ["shard", "chunk"]).select(
         F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("first") + F.col("place")).alias("slot"))

@@ -54,10 +54,13 @@ def _common(a: Column, b: Column, measure) -> Column:
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the shorter document's shingles that the longer one has, from 0 to 1.
 
-    Two texts without words contain each other; a text with words and one without do not.
+    Two texts without words contain each other; a text with words and one without do not. Null if the two
+    fingerprints have nothing to compare: a long text keeps one shingle in ``FRACTION``, so a short excerpt
+    may have none of those. An excerpt of 80 words has some in 99 of 100 cases.
     """
-    return _common(a, b, lambda x, y: F.when((F.size(a["hashes"]) == 0) & (F.size(b["hashes"]) == 0), 1.0).otherwise(
-        F.coalesce(F.size(F.array_intersect(x, y)) / F.nullif(F.least(F.size(x), F.size(y)), F.lit(0)), F.lit(0.0))))
+    wordless = (F.size(a["hashes"]) == 0).cast("int") + (F.size(b["hashes"]) == 0).cast("int")
+    return _common(a, b, lambda x, y: F.when(wordless == 2, 1.0).when(wordless == 1, 0.0).otherwise(
+        F.size(F.array_intersect(x, y)) / F.nullif(F.least(F.size(x), F.size(y)), F.lit(0))))
 
 
 def merged(a: Column, b: Column) -> Column:

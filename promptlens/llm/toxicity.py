@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
@@ -29,15 +31,26 @@ HOMOGLYPHS = dict(zip("авеёікмнорстухѕјԁԛԝαεικνορτυ
 DIGITS = dict(zip("013457@$", "oieastas"))
 
 
+# A word spelled out, such as i.d.i.o.t, and an exclamation mark that begins or parts a word.
+SPELLED = re.compile(r"(?<!\w)\w(?:[^\w\s]\w)+(?!\w)")
+INNER_MARK = re.compile(r"!(?=[^\W\d_])")
+
+
 class _Folding(dict):
-    """``str.translate`` table that fills itself: letters stay or are replaced, the rest becomes a space."""
+    """``str.translate`` table that fills itself: letters stay or are replaced, the rest becomes a space.
+
+    Accents and invisible characters go, and letters of other shapes, such as full-width or mathematical
+    ones, become plain.
+    """
 
-    def __missing__(self, code: int) -> int:
-        char = chr(code)
-        wide = chr(code - 0xFEE0) if 0xFF01 <= code <= 0xFF5E else char  # full-width forms
-        char = DIGITS.get(wide, HOMOGLYPHS.get(wide, wide))
-        self[code] = ord(char) if char.isalnum() or char == "́" else 32
-        return self[code]
+    def __missing__(self, code: int) -> str:
+        found = ""
+        for char in unicodedata.normalize("NFKD", chr(code)).lower():
+            char = DIGITS.get(char, HOMOGLYPHS.get(char, char))
+            if unicodedata.category(char) not in ("Mn", "Cf"):
+                found += char if char.isalnum() else " "
+        self[code] = found
+        return found
 
 
 _FOLDING = _Folding()
@@ -45,7 +58,8 @@ _FOLDING = _Folding()
 
 def fold(text: str | None) -> str:
     """A text in folded form, each word after one space."""
-    return " " + " ".join((text or "").lower().translate(_FOLDING).split())
+    text = SPELLED.sub(lambda word: re.sub(r"\W", "", word[0]), INNER_MARK.sub("i", text or ""))
+    return " " + " ".join(text.lower().translate(_FOLDING).split())
 
 
 @dataclass

@@ -3,6 +3,8 @@
 import collections
 import os
 import random
+import subprocess
+import sys
 
 import pandas as pd
 import pytest
@@ -104,6 +106,22 @@ def test_packing(docs):
     assert len(got) == pieces.count() and len(bins) <= -(-sum(r["length"] for r in got) // 1000) * 1.15 + 1
 
 
+def test_packing_as_the_first_python_step_of_a_session():
+    program = """
+import tempfile
+from promptlens.llm import packing
+from promptlens.session import build_session
+spark = build_session(master="local[2]", shuffle_partitions=2, extra={"spark.ui.enabled": "false"})
+spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="packing-"))
+pieces = spark.range(300).selectExpr("id as row", "id % 90 + 10 as length")
+print("sequences", packing.pack(pieces, capacity=100, island_rows=40).select("sequence_id").distinct().count())
+"""
+    done = subprocess.run([sys.executable, "-c", program], capture_output=True, text=True, timeout=300)
+    total = sum(i % 90 + 10 for i in range(300))
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert total / 100 <= int(done.stdout.split("sequences ")[1]) <= 200
+
+
 def test_crossover_keeps_every_length():
     chance = random.Random(2)
     lengths = [chance.randint(1, 700) for _ in range(300)]
@@ -138,6 +156,18 @@ def test_shards(docs):
     assert max(r["n"] for r in plain) - min(r["n"] for r in plain) < 1500
 
 
+def test_shards_part_long_names_and_ignore_partitions(spark):
+    rows = [(i, "x" * (i % 50), "en", f"https://site/{i % 8}") for i in range(800)] + [(5, "x" * 5, "en", "https://site/5"), (None, None, "en", "https://site/0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("n_chars", F.lit(0).cast("long"))
+    found = [sorted(map(tuple, shards.shard(docs.repartition(n)).select("doc_id", "shard", "slot").collect()), key=str) for n in (2, 7)]
+    assert found[0] == found[1]
+    sources = collections.defaultdict(set)
+    for doc_id, shard, _ in found[0]:
+        if doc_id is not None:
+            sources[shard].add(doc_id % 8)
+    assert max(map(len, sources.values())) <= 3  # a shard holds neighbouring sources, not all eight
+
+
 def test_token_files(docs, spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()

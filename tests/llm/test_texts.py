@@ -53,6 +53,14 @@ def test_toxicity_folds_and_excepts():
     assert scorer.score("trash " + "word " * 500) < 0.7
 
 
+@pytest.mark.parametrize("disguised", ["ïdïot", "!diot", "i.d.i.o.t", "\U0001d422\U0001d41d\U0001d422\U0001d428\U0001d42d", "id\u200biot",
+                                       "idi\u00adot", "IDI0T", "ｉｄｉｏｔ"])
+def test_disguised_words_are_found(disguised):
+    scorer = toxicity.Scorer(toxicity.Lexicon({"idiot": 1.0}))
+    assert scorer.score(f"you {disguised}, go away!") > 0.7
+    assert scorer.score("wow! did it rain, e.g. on the U.S. coast?") == 0
+
+
 def test_lexicon_is_learned_from_inflected_forms(spark):
     # Made-up insults with changing endings, each between other words.
     chance = random.Random(3)

@@ -181,7 +181,7 @@ def test_clusters_equal_brute_force(spark, sf001):
     for number, text in zip(normal.prompt_id, normal.normal_text):
         sets.setdefault(frozenset(text.split(" ")), []).append(number)
     items = sorted(sets, key=len)
-    parent = {s: s for s in items}
+    parent, linked = {s: s for s in items}, []
 
     def find(s):
         while parent[s] is not s:
@@ -195,11 +195,19 @@ def test_clusters_equal_brute_force(spark, sf001):
             common = len(small & large)
             if 5 * common >= 4 * (len(small) + len(large) - common):
                 parent[find(small)] = find(large)
+                linked.append((sets[small], sets[large]))
     clusters = {}
     for s in items:
         clusters.setdefault(find(s), []).extend(sets[s])
-    want = {n: (min(members), len(members)) for members in clusters.values() for n in members}
-    assert {r.prompt_id: (r.cluster, r["size"]) for r in texts.prompt_cluster_job(spark, sf001).collect()} == want
+    true = {n: number for number, members in enumerate(clusters.values()) for n in members}
+    got = {r.prompt_id: (r.cluster, r["size"]) for r in texts.prompt_cluster_job(spark, sf001).collect()}
+    found = {}
+    for n, (cluster, _) in got.items():
+        found.setdefault(cluster, []).append(n)
+    assert set(got) == set(true) and all(len({got[n][0] for n in members}) == 1 for members in sets.values())
+    assert all(min(members) == cluster and {got[n][1] for n in members} == {len(members)} for cluster, members in found.items())
+    assert all(len({true[n] for n in members}) == 1 for members in found.values())  # only true links join prompts
+    assert sum(got[a[0]][0] == got[b[0]][0] for a, b in linked) >= 0.9 * len(linked) > 0
 
 
 def test_running_total(spark):

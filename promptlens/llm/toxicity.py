@@ -31,6 +31,8 @@ HOMOGLYPHS = dict(zip("авеёікмнорстухѕјԁԛԝαεικνορτυ
 DIGITS = dict(zip("013457@$", "oieastas"))
 
 
+# Letters that common languages write, and an accent that follows its letter. They tell words apart and stay.
+ACCENTED = "áéíóúñüöäßàâçèêëîôûœæ\u0301"
 # A word spelled out, such as i.d.i.o.t, and an exclamation mark that begins or parts a word.
 SPELLED = re.compile(r"(?<!\w)\w(?:[^\w\s]\w)+(?!\w)")
 INNER_MARK = re.compile(r"!(?=[^\W\d_])")
@@ -39,12 +41,15 @@ INNER_MARK = re.compile(r"!(?=[^\W\d_])")
 class _Folding(dict):
     """``str.translate`` table that fills itself: letters stay or are replaced, the rest becomes a space.
 
-    Accents and invisible characters go, and letters of other shapes, such as full-width or mathematical
-    ones, become plain.
+    Invisible characters go, and letters of other shapes, such as full-width or mathematical ones, become
+    plain. So do accented letters, but for ``ACCENTED``.
     """
 
     def __missing__(self, code: int) -> str:
-        found = ""
+        found = chr(code) if chr(code) in ACCENTED else ""
+        if found:
+            self[code] = found
+            return found
         for char in unicodedata.normalize("NFKD", chr(code)).lower():
             char = DIGITS.get(char, HOMOGLYPHS.get(char, char))
             if unicodedata.category(char) not in ("Mn", "Cf"):

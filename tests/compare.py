@@ -38,6 +38,8 @@ def _norm(v):
         return None
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
+    if isinstance(v, decimal.Decimal) and v.as_tuple().exponent == 0:
+        return int(v)  # a sum of whole numbers
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     if isinstance(v, np.ndarray):

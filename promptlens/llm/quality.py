@@ -1,11 +1,13 @@
 """Quality rules whose thresholds follow the data.
 
 Every document gets a few measures. Fixed rules reject what no corpus wants: very short texts and
-texts that repeat themselves. The other limits follow the data: for each language and source, a
-quantile sketch of each measure places the usual range, and documents far outside it are rejected.
-The range has a least width, which decides wherever most documents agree.
-Sketches merge, so a source with few documents uses the range of its language, and a language with
-few the range of all.
+texts that repeat themselves. All other limits follow the data: for each language and source, a
+quantile sketch of each measure gives the middle half of its documents. A document is rejected if it
+lies further outside than several times the width of that half and the chance variation of a text of
+its length. So a long text may stray less than a short one.
+
+Sketches merge. The quartiles of a source lean on those of its language, and these on those of all
+documents, the more so the fewer documents there are.
 
 Everything here is built-in column functions.
 """
@@ -19,13 +21,12 @@ from promptlens.llm.tables import let, stored, unused_name, words
 
 SYMBOLS = "#*$%&|<>"
 
-# Measure: the least distance from the quartiles that counts as unusual, so that a source where
-# nearly all documents agree does not reject the next best one.
+# What is measured of each word on average, and the count that it comes from.
 MEASURES = {
-    "symbols_per_word": 0.1,
-    "word_length": 2.0,
-    "repeated_lines_per_word": 0.05,
-    "echoes_per_word": 0.2,
+    "symbols_per_word": "n_symbols",
+    "word_length": "word_chars",
+    "repeated_lines_per_word": "n_dup_lines",
+    "echoes_per_word": "n_echoes",
 }
 
 
@@ -71,42 +72,57 @@ def measure(docs: DataFrame, text: str = "text", keep: list[str] | None = None)
     return measured.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep or [])], "m.*")
 
 
-def _ratios() -> dict[str, Column]:
-    n = F.greatest(F.col("n_words"), F.lit(1))
-    return {"symbols_per_word": F.col("n_symbols") / n, "word_length": F.col("word_chars") / n,
-            "repeated_lines_per_word": F.col("n_dup_lines") / n, "echoes_per_word": F.col("n_echoes") / n}
+def _length() -> Column:
+    return F.greatest(F.col("n_words"), F.lit(1))
 
 
-def usual_ranges(measured: DataFrame, reach: float = 6.0, least_rows: int = 200) -> DataFrame:
-    """(lang, source, ranges): for each measure the lowest and highest value that is still usual.
+def usual_halves(measured: DataFrame, borrowed_rows: int = 50) -> DataFrame:
+    """(lang, source, usual): for each measure the quartiles ``low`` and ``high`` of a source's documents.
 
-    The range is ``reach`` times the distance between the quartiles beyond them. A group of fewer
-    than ``least_rows`` documents takes the sketch of its language, and that failing the sketch of all.
+    The quartiles of the language count as much as ``borrowed_rows`` documents of the source, and those
+    of all documents as much as so many of the language.
     """
-    ratios = _ratios()
     by_source = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("rows"), *[F.kll_sketch_agg_double(r).alias(m) for m, r in ratios.items()])
+        F.count("*").alias("rows"), *[F.kll_sketch_agg_double(F.col(n) / _length()).alias(m) for m, n in MEASURES.items()])
     groups = stored(by_source, "quality_sketches")
-    merged = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(m).alias(m) for m in ratios]]
+    merged = [F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
+
+    def quartiles(df: DataFrame, alias: str) -> DataFrame:
+        # No quantile is asked of the sketch of an empty table.
+        halves = [F.struct(*[F.when(F.col("rows") > 0, F.kll_sketch_get_quantile_double(m, F.lit(q))).alias(end)
+                             for end, q in (("low", 0.25), ("high", 0.75))]).alias(m) for m in MEASURES]
+        return df.select(*[c for c in ("lang", "source") if c in df.columns], F.struct("rows", *halves).alias(alias))
+
+    lang = quartiles(groups.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "same")
+    overall = quartiles(groups.groupBy().agg(*merged), "overall").first()["overall"]  # eight numbers
+
+    def leaning(part: str, name: str, end: str, on: Column) -> Column:
+        rows = F.col(f"{part}.rows")
+        return (F.col(part)[name][end] * rows + on * borrowed_rows) / (rows + borrowed_rows)
+
+    def usual(name: str, end: str) -> Column:
+        of_all = F.lit(overall[name][end]).cast("double")
+        return leaning("own", name, end, leaning("by_lang", name, end, of_all))
 
-    def named(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*[c for c in ("lang", "source") if c in df.columns], F.struct("rows", *ratios).alias(name))
+    return quartiles(groups, "own").join(lang, F.col("lang").eqNullSafe(F.col("same"))).select(
+        "lang", "source", F.struct(*[F.struct(usual(m, "low").alias("low"), usual(m, "high").alias("high")).alias(m)
+                                     for m in MEASURES]).alias("usual"))
 
-    own = named(groups, "own")
-    lang = named(groups.groupBy("lang").agg(*merged), "by_lang").withColumnRenamed("lang", "same")
-    all_ = groups.groupBy().agg(*merged).first()  # one row: four sketches of some KB
-    joined = own.join(lang, F.col("lang").eqNullSafe(F.col("same"))).withColumn(
-        "all", F.struct(*[F.lit(all_[c]).alias(c) for c in ("rows", *ratios)]))
-    chosen = F.when(F.col("own.rows") >= least_rows, F.col("own")).when(
-        F.col("by_lang.rows") >= least_rows, F.col("by_lang")).otherwise(F.col("all"))
 
-    def usual(sketch: Column, slack: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        far = F.greatest(reach * (high - low), F.lit(slack))
-        return F.struct((low - far).alias("low"), (high + far).alias("high"))
+def is_usual(reach: float = 5.0) -> Column:
+    """Whether every measure lies within ``reach`` deviations of the half ``usual``.
 
-    return joined.select("lang", "source", chosen.alias("sketch")).select(
-        "lang", "source", F.struct(*[usual(F.col("sketch")[m], MEASURES[m]).alias(m) for m in ratios]).alias("ranges"))
+    A deviation joins the width of the half with the chance variation of a count: its square root.
+    """
+    inside = F.lit(True)
+    for name, count in MEASURES.items():
+        low, high = F.col("usual")[name]["low"], F.col("usual")[name]["high"]
+
+        def far(end: Column) -> Column:
+            return reach * F.sqrt(F.pow(high - low, 2) + (end * _length() + 1) / F.pow(_length(), 2))
+
+        inside &= (F.col(count) / _length()).between(low - far(low), high + far(high))
+    return inside
 
 
 def judge(docs: DataFrame, text: str = "text", keep: list[str] | None = None, lang: str = "lang",
@@ -116,7 +132,7 @@ def judge(docs: DataFrame, text: str = "text", keep: list[str] | None = None, la
     ``base_failed``: fewer than ``least_words`` words, or over ``most_repeated`` per cent of them in
     repeated runs; so null and empty texts fail. ``kept``: passed, and no measure is outside the
     usual range of its language and source. Null languages and sources are groups of their own.
-    Ranges are taken from documents that pass the fixed rules. Repeated rows stay repeated.
+    Ranges come from the documents that pass the fixed rules. Repeated rows stay repeated.
     """
     keep = keep if keep is not None else ["doc_id"]
     names = [f"kept_{i}" for i in range(len(keep))]
@@ -124,14 +140,11 @@ def judge(docs: DataFrame, text: str = "text", keep: list[str] | None = None, la
                         *[docs[c].alias(n) for c, n in zip(keep, names)])
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     measured = stored(measure(plain, keep=["lang", "source", *names]).withColumn("base_failed", failed), "quality")
-    ranges = usual_ranges(measured.filter(~F.col("base_failed"))).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "ranges")
+    usual = usual_halves(measured.filter(~F.col("base_failed"))).select(
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "usual")
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
-    inside = F.lit(True)
-    for name, ratio in _ratios().items():
-        inside &= ratio.between(F.col("ranges")[name]["low"], F.col("ranges")[name]["high"])
-    judged = measured.join(ranges, same, "left").withColumn(
-        "kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
+    judged = measured.join(usual, same, "left").withColumn(
+        "kept", ~F.col("base_failed") & F.coalesce(is_usual(), F.lit(True)))
     return judged.select(*[F.col(n).alias(c) for n, c in zip(names, keep)], "n_words", "word_chars", "n_symbols",
                          "n_dup_lines", "n_repeat_words", "n_echoes", "base_failed", "kept")
 

@@ -99,3 +99,15 @@ def test_quality_measures(spark):
     got = sorted(tuple(r)[:6] for r in quality.judge(docs).collect())
     assert got == [(1, 25, 25, 0, 0, 24), (2, 0, 0, 0, 0, 0), (3, 0, 0, 0, 0, 0), (4, 2, 50002, 2, 0, 0), (4, 3, 12, 0, 2, 0)]
     assert quality.drop_poor(docs).count() == 0 and quality.drop_poor(docs.limit(0)).columns == docs.columns
+
+
+def test_unusual_texts_are_judged_by_their_own_source(spark):
+    chance = random.Random(3)
+    plain = lambda n: " ".join(chance.choices(["stone", "river", "cloud", "tree", "light"], k=n))  # noise around five letters
+    tables = {"prose": lambda: plain(80), "code": lambda: " # ".join(plain(2) for _ in range(40)), "few": lambda: plain(80)}
+    sizes = {"prose": 300, "code": 60, "few": 3}
+    rows = [(f"{source} {i}", make(), source) for source, make in tables.items() for i in range(sizes[source])]
+    rows += [("prose odd", tables["code"](), "prose"), ("few odd", plain(80) + " ####" * 20, "few"), ("prose long", plain(20000), "prose")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string").selectExpr("*", "'en' as lang")
+    assert {r["doc_id"] for r in quality.judge(docs).filter("not kept and not base_failed").collect()} == {"prose odd", "few odd"}
+    assert quality.judge(docs.limit(0)).count() == 0

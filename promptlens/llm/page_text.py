@@ -2,7 +2,7 @@
 
 A page is read as blocks, the stretches of text between block-level tags. The first pass decides
 the clear cases: blocks in menus, adverts, forms and the like, and blocks made of links, are
-boilerplate; long blocks with as many function words as prose has are text. What stays ambiguous,
+boilerplate, within an article as well, unless they are headings; long blocks with as many function words as prose has are text. What stays ambiguous,
 mostly short blocks, takes the label of the nearest decided blocks in its part of the page in the
 second pass. Where a part has none, blocks of the page's article are text and others are not.
 
@@ -43,6 +43,7 @@ comments consent cookie cookies disclaimer disqus footer form login masthead men
 newsletter notice notices popup promo promotion related replies reply share sharing sidebar signup social sponsor
 sponsored subscribe toolbar widget complementary contentinfo search""".split())
 MAIN_TAGS = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>
                     |<[a-zA-Z/][^>]*(?:>|\Z)|([^<]+|<)""", re.S | re.X)
@@ -58,6 +59,7 @@ class Block:
     linked: int  # characters within links
     part: int  # number of the article, or 0 outside
     dropped: bool
+    heading: bool = False
     good: bool | None = None
 
 
@@ -72,7 +74,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(texts).split())
         if text:
-            found.append(Block(text, linked, open_tags[-1][2], open_tags[-1][1]))
+            found.append(Block(text, linked, open_tags[-1][2], open_tags[-1][1], open_tags[-1][0] in HEADINGS))
         texts.clear()
         linked = 0
 
@@ -124,7 +126,7 @@ def label(found: list[Block], long: int = 70, most_links: float = 0.5, least_sto
     articles = any(b.part and not b.dropped for b in found)
     for b in found:  # first pass: the block alone
         words = _WORD.findall(b.text.lower())
-        if b.dropped or (b.linked > most_links * len(b.text) and not b.part):
+        if b.dropped or (b.linked > most_links * len(b.text) and not (b.part and b.heading)):
             b.good = False
         elif len(b.text) >= long and sum(w in STOP_WORDS for w in words) >= least_stop_words * len(words):
             b.good = bool(b.part) or not articles
@@ -132,7 +134,8 @@ def label(found: list[Block], long: int = 70, most_links: float = 0.5, least_sto
         for b in found:
             if b.good is None and len(b.text) + 2 * len(_DENSE.findall(b.text)) >= long:
                 b.good = True
-    decided = [(i, b) for i, b in enumerate(found) if b.good is not None and not (b.dropped and b.part)]
+    # What stands between an article's blocks says nothing about them.
+    decided = [(i, b) for i, b in enumerate(found) if b.good or b.good is False and not b.part]
     at = 0
     for i, b in enumerate(found):  # second pass: the neighbours
         if b.good is not None:

@@ -81,6 +81,13 @@ def test_main_text_of_a_page():
     assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<p") == ""
 
 
+def test_unmarked_adverts_in_an_article_go():
+    story = "The storm came to the coast in the night, and it was the worst of the year for the people there."
+    page = f"""<article><h1><a href=1>Storm</a></h1><p>{story}</p><p><a href=2>Boots at half price</a></p><p>So it goes.</p>
+        <p>Read <a href=3>the report</a> on it.</p><p>{story}</p></article>"""
+    assert page_text.main_text(page) == f"Storm {story} So it goes. Read the report on it. {story}"
+
+
 @pytest.mark.parametrize("story", [
     "Burza dotarła do wybrzeża nocą i była najgorsza od wielu lat, mówią mieszkańcy małego portu.",
     "暴风雨在夜间抵达海岸,当地居民说这是多年来最严重的一次,港口的渔船全部受损。",

@@ -23,11 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptlens.llm.tables import small_batches, words
+from promptlens.llm.tables import small_batches, stored, words
 
 WINDOW, GRAM = 20, 4
 # A minimiser with more windows than this is frequent. Remembering so many takes about 25 MB.
 MOST_WINDOWS = 100_000
+# No more minimisers than this are frequent, which bounds what every executor must know to 80 MB. Beyond
+# about a trillion windows, a minimiser needs a larger number of them to be frequent.
+MOST_FREQUENT = 10_000_000
 WORD = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+")
 _BASE = 0x9E3779B97F4A7C15
 
@@ -69,8 +72,8 @@ def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return whole[at], least[at], document[at], at - first[document[at]]
 
 
-def _frequent(hashed: DataFrame, most_windows: int) -> np.ndarray:
-    """Minimisers with more than about ``most_windows`` windows, in order.
+def _frequent(hashed: DataFrame, most_windows: int, most_frequent: int = MOST_FREQUENT) -> np.ndarray:
+    """Minimisers with more than about ``most_windows`` windows, in order; at most ``most_frequent`` of them.
 
     They are estimated from a share of the documents in which such a minimiser has a thousand windows.
     An estimate will do: it decides which way windows travel, not which are equal.
@@ -83,9 +86,12 @@ def _frequent(hashed: DataFrame, most_windows: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(minimisers), pa.array(n.astype(np.int64))], ["minimiser", "n"])
 
     sample = hashed.filter(F.pmod(F.xxhash64("key"), F.lit(share)) == 0)
-    counts = small_batches(sample).mapInArrow(count, "minimiser long, n long").groupBy("minimiser").agg(F.sum("n").alias("n"))
-    found = counts.filter(F.col("n") * share > most_windows).collect()  # at most one for every most_windows windows
-    return np.sort(np.array([r["minimiser"] for r in found], np.int64).view(np.uint64))
+    counts = stored(small_batches(sample).mapInArrow(count, "minimiser long, n long").groupBy("minimiser").agg(
+        F.sum("n").alias("n")).filter("n > 1"), "minimisers")
+    # Fewer than most_frequent minimisers can each have more than this part of all windows.
+    part = (counts.agg(F.sum("n")).first()[0] or 0) / most_frequent
+    found = counts.filter((F.col("n") * share > most_windows) & (F.col("n") > part)).select("minimiser").toArrow()
+    return np.sort(found.column(0).to_numpy().view(np.uint64))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from promptlens.llm import near_copies, packing, passages, shards, sketches, token_files
-from promptlens.llm.tables import shared_folder
+from promptlens.llm.tables import shared_folder, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -92,6 +92,11 @@ def test_a_passage_in_all_documents_does_not_fill_one_task(spark):
     assert covered == {(k, i) for k in range(1, 400) for i in range(30, 90)}
 
 
+def test_the_list_of_frequent_minimisers_is_bounded(docs):
+    hashed = docs.select(F.col("doc_id").alias("key"), F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    assert len(passages._frequent(hashed, 1)) > 5 > len(passages._frequent(hashed, 1, most_frequent=5))
+
+
 def test_packing(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = packing.token_pieces(docs, file.read(), end_id=1, capacity=1000)

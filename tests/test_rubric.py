@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from promptlens.functions import grading
+from promptlens.functions.text import fold_ascii
 from promptlens.operators import explain
 from promptlens.operators import prompts as P
 from promptlens.operators import rubric as R
@@ -121,3 +122,23 @@ def test_score_filters_do_not_rerun_the_rubric(spark, sf001):
     assert plan.count("analy[sz]e") == 1
     rows = rewriting.export_rows(spark, sf001).filter(F.length("improved_prompt") > 0)
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("analy[sz]e") == 1
+
+
+def test_patterns_run_only_where_they_can_match(spark):
+    # Made-up lines: one or more for each way in which a cue can match, in a text that holds nothing else.
+    lines = ["help me", "need help", "tell me", "take a look", "look at it", "explain it", "only", "focus on", "specifically",
+             "limited to", "you are a", "act as an", "as a", "i'm a", "I am an", "x. as a", "the audience", "client-facing",
+             "for users", "for the new customers", "for developer", "reference", "according to", "based on", "years of",
+             "background:", "context:", "json", "xml", "csv", "yaml", "markdown", "table", "format", "each item", "numbered",
+             "bullet", "bullets", "must have", "max 5", "maximum 5", "at most 5", "no more than 5", "up to 5", "under 5",
+             "do not", "don\u2019t", "ignore", "exclude", "avoid", "tone", "end with", "start with", "hi there", "hello",
+             "please", "kindly", "possibly", "thanks", "thank you", "appreciate", "could you", "can you", "if you could",
+             "I\u2019ve been working", "I was wondering", "I need help", "i want you to", "what i'm looking for", "in other words",
+             "step by step", "step-by-step", "first a then", "example", "for instance", "e.g.", "</a>", "# x", "a\n## x"]
+    cued = R.add_cues(_one(spark, lines)).withColumn("low", F.lower(fold_ascii("text")))
+    plain = {name: F.col("low").rlike(R.DEFAULT_CUES[name]).cast("int") for name in R.CUE_PARTS}
+    rows = cued.select("text", *[F.struct(F.col(f"cues.{name}").alias("got"), found.alias("want")).alias(name)
+                                 for name, found in plain.items()]).collect()
+    assert [(r.text, name) for r in rows for name in plain if r[name].got != r[name].want] == []
+    assert all(any(r[name].want for name in plain) for r in rows)
+    assert "contains(_cues_lower" in cued._jdf.queryExecution().optimizedPlan().toString().lower()

@@ -63,25 +63,22 @@ def rewrite_uplift(spark: SparkSession, base_dir: str, target: int = 85) -> Data
 def rewrite_fixpoint(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewrite repeatedly until no text changes; report the rounds each prompt needed.
 
-    Each round rescores and rewrites only the prompts whose text changed in the previous
-    round and checkpoints them, so the loop stays short and lineage never grows. The
-    rewrite only removes filler or adds a missing line once, so it always settles.
+    Each round scores and rewrites only the prompts whose text changed in the previous
+    round and checkpoints them, so the loop stays short and lineage never grows. The scores
+    of the first and the last round are the totals before and after. The rewrite only removes
+    filler or adds a missing line once, so it always settles.
     """
     ensure_checkpoint_dir(spark)
-    start = scored_prompts(spark, base_dir, columns=["text"], keep_cues=False).select(
-        "prompt_id", F.col("total").alias("total_before"), "text")
-    active = start.select("prompt_id", F.col("text").alias("cur"), F.lit(0).alias("rounds")).checkpoint()
-    done = None
+    active = P.distinct_prompts(P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text"))
+    before, rounds, done = F.col("total"), 0, None
     while True:
-        step = RW.rewrite(R.scorecard(active, text_col="cur", keep_cues=True), text_col="cur")
-        step = step.select("prompt_id", "cur", "rounds", F.col("improved_prompt").alias("nxt")).withColumn(
-            "_changed", F.col("nxt") != F.col("cur")).checkpoint()
-        settled = step.filter(~F.col("_changed")).select("prompt_id", F.col("cur").alias("final"), "rounds")
+        step = RW.rewrite(R.scorecard(active, keep_cues=True)).select(
+            "prompt_id", before.alias("total_before"), F.col("total").alias("total_after"), "text",
+            F.when(F.col("improved_prompt") != F.col("text"), F.col("improved_prompt")).alias("next")).checkpoint()
+        settled = step.filter(F.col("next").isNull()).select(
+            "prompt_id", F.lit(rounds).alias("rounds"), "total_before", "total_after", F.col("text").alias("final_prompt"))
         done = settled if done is None else done.unionByName(settled)
-        active = step.filter("_changed").select("prompt_id", F.col("nxt").alias("cur"),
-                                                (F.col("rounds") + 1).alias("rounds")).checkpoint()
-        if active.limit(1).count() == 0:
-            break
-    final = R.total_only(done, "final", "total_after")
-    return start.join(final, "prompt_id").select("prompt_id", F.col("rounds").cast("int").alias("rounds"),
-                                                 "total_before", "total_after", F.col("final").alias("final_prompt"))
+        active = step.filter(F.col("next").isNotNull()).select("prompt_id", "total_before", F.col("next").alias("text"))
+        if active.isEmpty():
+            return done
+        before, rounds = F.col("total_before"), rounds + 1

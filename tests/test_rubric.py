@@ -7,6 +7,7 @@ from promptlens.functions.text import fold_ascii
 from promptlens.operators import explain
 from promptlens.operators import prompts as P
 from promptlens.operators import rubric as R
+from promptlens.plans import rewriting
 
 
 def _one(spark, texts):
@@ -142,3 +143,11 @@ def test_patterns_run_only_where_they_can_match(spark):
     assert [(r.text, name) for r in rows for name in plain if r[name].got != r[name].want] == []
     assert all(any(r[name].want for name in plain) for r in rows)
     assert "contains(_cues_lower" in cued._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_fixpoint_keeps_the_scores_of_its_rounds(spark, sf001):
+    # The result is read from what the rounds have stored: no text is scored again for the totals.
+    settled = rewriting.rewrite_fixpoint(spark, sf001)
+    assert "RLIKE" not in settled._jdf.queryExecution().optimizedPlan().toString()
+    again = R.total_only(settled, "final_prompt", "again")
+    assert settled.count() > 0 and again.filter("again != total_after").count() == 0

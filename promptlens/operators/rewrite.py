@@ -7,11 +7,14 @@ the rubric rewards. The original text is always kept beside the rewrite.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptlens.functions.text import trim_ws
-from promptlens.operators.rubric import DEFAULT_RUBRIC, FILLER_CUES, Rubric, with_start_hint
+from promptlens.operators.rubric import DEFAULT_RUBRIC, FILLER_CUES, Rubric, may_match, with_start_hint
 
 # Lines added when a cue is missing: (cue, text, rationale), in output order around the prompt.
 ROLE_LINE = ("persona", "You are an expert in the subject of this task.", "added a role")
@@ -28,7 +31,8 @@ def strip_filler(text, rubric: Rubric = DEFAULT_RUBRIC):
     out = text
     for cue in FILLER_CUES:
         out = F.regexp_replace(out, f"(?i)(?:{with_start_hint(cue, rubric.cues[cue])})[,!]? *", "")
-    return trim_ws(out)
+    possible = [may_match(cue, rubric.cues[cue], F.lower(text)) for cue in FILLER_CUES]
+    return trim_ws(F.when(reduce(or_, possible), out).otherwise(text))
 
 
 def rewrite(scored: DataFrame, text_col: str = "text", rubric: Rubric = DEFAULT_RUBRIC) -> DataFrame:

@@ -33,10 +33,13 @@ def retries_by_first_grade(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Conversations without a user turn are left out; those that start with a blank prompt count under
     ``none``. Every grade has its row.
+
+    A conversation's grade is an aggregate output, so that filters on it stay above the aggregate. On a plain
+    column they would be pushed down to the turns and score every text once more for each use of the grade.
     """
     turns = read_table(spark, base_dir, "chat_turns")
-    grade = F.when(is_blank("text"), "none").otherwise(F.col("grade")).alias("grade")
-    first = R.scorecard(CH.first_prompts(turns), keep_cues=False).select("conv_id", grade)
+    grade = F.when(is_blank("text"), "none").otherwise(F.col("grade"))
+    first = R.scorecard(CH.first_prompts(turns), keep_cues=False).groupBy("conv_id").agg(F.max(grade).alias("grade"))
     sums = first.join(CH.retry_waste(turns), "conv_id").groupBy("grade").agg(
         F.count("*").alias("conversations"), *[F.sum(c).alias(c) for c in ("followups", "first_tokens", "later_tokens")])
     grades = spark.createDataFrame([(g,) for g in (*catalog.GRADE_LETTERS, "none")], "grade string")

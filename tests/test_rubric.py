@@ -7,7 +7,7 @@ from promptlens.functions.text import fold_ascii
 from promptlens.operators import explain
 from promptlens.operators import prompts as P
 from promptlens.operators import rubric as R
-from promptlens.plans import rewriting
+from promptlens.plans import activity, rewriting
 
 
 def _one(spark, texts):
@@ -151,3 +151,8 @@ def test_fixpoint_keeps_the_scores_of_its_rounds(spark, sf001):
     assert "RLIKE" not in settled._jdf.queryExecution().optimizedPlan().toString()
     again = R.total_only(settled, "final_prompt", "again")
     assert settled.count() > 0 and again.filter("again != total_after").count() == 0
+
+
+def test_first_prompts_are_scored_once(spark, sf001):
+    plan = activity.retries_by_first_grade(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("analy[sz]e") == 1

@@ -160,3 +160,23 @@ def test_pairs_within_groups_split_hot_groups(spark):
             for a, b in itertools.combinations(sorted(i for gg, i in rows if gg == g), 2)}
     assert len(got) == len(want)
     assert {(r.grp, r.a, r.b) for r in got} == want
+
+
+def test_pairs_of_copies_are_made_last(spark):
+    # Made-up texts: two similar wordings of 30 and 40 prompts each, and one that stands alone.
+    wordings = [(30, "alpha beta gamma delta epsilon zeta eta theta iota kappa"),
+                (40, "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"), (1, "something else")]
+    rows = list(enumerate(text for copies, text in wordings for _ in range(copies)))
+    pairs = DD.near_duplicate_pairs(spark.createDataFrame(rows, "prompt_id long, normal_text string"))
+    assert {(r.prompt_id_a, r.prompt_id_b) for r in pairs.collect()} == set(itertools.combinations(range(70), 2))
+    # No shuffle comes after the lists of ids are taken apart, and none carries a text.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Repartition")
+
+
+def test_words_of_all_sets_are_not_broadcast(spark):
+    # Made-up word sets, small enough for Spark to broadcast them if it may.
+    sets = spark.createDataFrame([(1, ["a", "b"]), (2, ["b", "c"])], "item long, words array<string>")
+    compared = DD.with_similarity(spark.createDataFrame([(1, 2)], "a long, b long"), sets)
+    assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
+    assert [(r.common, r.either) for r in compared.collect()] == [(1, 3)]

@@ -156,3 +156,21 @@ def test_fixpoint_keeps_the_scores_of_its_rounds(spark, sf001):
 def test_first_prompts_are_scored_once(spark, sf001):
     plan = activity.retries_by_first_grade(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("analy[sz]e") == 1
+
+
+def test_few_long_words_and_line_starts(spark):
+    # Made-up texts: words are separated and held by characters of every range, and cues stand at line starts.
+    from promptlens.functions import text as X
+    texts = [f"{space}a{space}{word * 300}{space}" for space in X.WS_LIST for word in ("!", "~", "\x01", "\u00e9", "\u4e00", "\U0001f600")]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select(X.has_words("text", 2).alias("two"), X.has_words("text", 3).alias("three"))
+    assert {(r.two, r.three) for r in got.collect()} == {(True, False)}
+    lines = [("- a", 1), ("x\n  2. b", 1), ("x - a", 0), ("x\r- a", 0), ("a\n", 0), ("\n* c", 1)]
+    cued = R.add_cues(_one(spark, [t for t, _ in lines])).orderBy("prompt_id").select("cues.list_item").collect()
+    assert [r.list_item for r in cued] == [want for _, want in lines]
+
+
+def test_scoring_tries_no_character_twice(spark):
+    from promptlens.functions import text as X
+    # A text gives no words back letter by letter, and a line's start is an anchor, not a choice at each character.
+    assert "]++" in str(X.has_words(F.lit("a"), 6))
+    assert R.with_start_hint("list_item", R.DEFAULT_CUES["list_item"]).startswith("(?md:^)")

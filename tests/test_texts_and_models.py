@@ -180,3 +180,13 @@ def test_words_of_all_sets_are_not_broadcast(spark):
     compared = DD.with_similarity(spark.createDataFrame([(1, 2)], "a long, b long"), sets)
     assert "Broadcast" not in compared._jdf.queryExecution().executedPlan().toString()
     assert [(r.common, r.either) for r in compared.collect()] == [(1, 3)]
+
+
+def test_sketches_tell_similar_sets_apart(spark):
+    # Made-up word sets of 90 words that share 86 (index 0.91) or 60 (index 0.5) of them with the first.
+    words = [[f"w{i}" for i in range(start, start + 90)] for start in (0, 4, 30)]
+    sets = spark.createDataFrame(list(enumerate(words)), "item long, words array<string>")
+    sketches = DD.minhash_signatures(sets, "item", "words", 100).select("item", DD.sketch(F.col("mh"), 100).alias("sketch"))
+    met = sketches.toDF("a", "sketch_a").filter("a = 0").crossJoin(sketches.toDF("b", "sketch_b"))
+    got = met.select("b", DD.may_be_similar("sketch_a", "sketch_b", 100, 0.8).alias("may")).collect()
+    assert {r.b: r.may for r in got} == {0: True, 1: True, 2: False}

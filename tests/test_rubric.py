@@ -174,3 +174,15 @@ def test_scoring_tries_no_character_twice(spark):
     # A text gives no words back letter by letter, and a line's start is an anchor, not a choice at each character.
     assert "]++" in str(X.has_words(F.lit("a"), 6))
     assert R.with_start_hint("list_item", R.DEFAULT_CUES["list_item"]).startswith("(?md:^)")
+
+
+def test_bulk_scoring_equals_scoring(spark, sf001, odd_dir):
+    # Whole logs, and made-up texts with typographic and other non-ASCII characters beside the cues.
+    made_up = [None, "", "Hello,hello! \u00e9hello thanks", "I\u2019ve been working\nfirst a, then b", "for the new\ncustomers", "a\x00json", "# x\n- y:\n"]
+    texts = _one(spark, made_up).select("text")
+    for base in (sf001, odd_dir):
+        texts = texts.unionByName(spark.read.parquet(f"{base}/prompt_log.parquet").select("text"))
+    odd = R.Rubric(cues={**R.DEFAULT_CUES, "tone": r"\btone(?! of)\b"})  # a pattern that only Java's expressions know
+    for rubric in (R.DEFAULT_RUBRIC, odd):
+        both = R.add_cues(R.add_cues(texts, rubric=rubric, out="one"), rubric=rubric, out="bulk", bulk=True)
+        assert both.filter(~F.col("one").eqNullSafe(F.col("bulk"))).count() == 0

@@ -37,7 +37,7 @@ def append_prompts(prompts: DataFrame, table_path: str, label: str) -> None:
     """
     held = read_history(prompts.sparkSession, table_path).select("prompt_id")
     new = drop_blank(prompts).join(held, "prompt_id", "left_anti")
-    scored = scorecard(new, keep_cues=False).select(*COLUMNS)
+    scored = scorecard(new, keep_cues=False, bulk=True).select(*COLUMNS)
     appended.append(distinct_prompts(scored), table_path, label)
 
 

@@ -70,6 +70,6 @@ def readiness_gate(spark: SparkSession, base_dir: str, ready: int = catalog.READ
     ``max`` is the total), so a filter on readiness stays above the aggregate; a filter on
     a de-duplication key would be pushed into the scan and re-run the rubric inside it.
     """
-    rows = R.scorecard(P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text"), keep_cues=False)
+    rows = R.scorecard(P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text"), keep_cues=False, bulk=True)
     cards = rows.groupBy("prompt_id").agg(F.max("total").alias("total"))
     return P.readiness_gate(cards, ready, review, keep_only_ready).select("prompt_id", "total", "readiness")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptlens.functions.text import trim_ws
-from promptlens.operators.rubric import DEFAULT_RUBRIC, FILLER_CUES, Rubric, may_match, with_start_hint
+from promptlens.operators.rubric import DEFAULT_CUES, DEFAULT_RUBRIC, FILLER_CUES, Rubric, may_match, with_start_hint
 
 # Lines added when a cue is missing: (cue, text, rationale), in output order around the prompt.
 ROLE_LINE = ("persona", "You are an expert in the subject of this task.", "added a role")
@@ -42,6 +42,10 @@ def rewrite(scored: DataFrame, text_col: str = "text", rubric: Rubric = DEFAULT_
 
     body = strip_filler(F.col(text_col), rubric)
     filler = cue("n_pleasantry") + cue("n_preamble") + cue("n_rephrase")
+    if all(rubric.cues[name] == DEFAULT_CUES[name] and name not in rubric.case_sensitive for name in FILLER_CUES):
+        # The cues were counted in the text folded to ASCII. Where that is the text itself, none counted means none to remove.
+        plain = F.length(text_col) == F.octet_length(text_col)
+        body = F.when(plain & (filler == 0), trim_ws(text_col)).otherwise(body)
     parts = [F.when(cue(ROLE_LINE[0]) == 0, F.lit(ROLE_LINE[1])), body]
     notes = [F.when(filler > 0, F.lit("removed filler")), F.when(cue(ROLE_LINE[0]) == 0, F.lit(ROLE_LINE[2]))]
     for name, line, note in AFTER_LINES:

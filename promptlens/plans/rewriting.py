@@ -49,12 +49,13 @@ def rewrite_uplift(spark: SparkSession, base_dir: str, target: int = 85) -> Data
 
     Rows sharing a prompt id are copies, so every row is scored, rewritten and rescored
     first and the copies are dropped at the end: the shuffle moves five small columns
-    instead of texts and cue flags.
+    instead of texts and cue flags. The rewrite is the one element of an exploded array, so that it is made once;
+    Catalyst would copy a plain column's expression into each place that reads it.
     """
     prompts = P.drop_blank(prompt_log(spark, base_dir)).select("prompt_id", "text")
-    rw = RW.rewrite(R.scorecard(prompts, keep_cues=True)).select(
-        "prompt_id", F.col("total").alias("before"), "improved_prompt")
-    after = R.total_only(rw, "improved_prompt", "after")
+    rw = RW.rewrite(R.scorecard(prompts, keep_cues=True, bulk=True)).select(
+        "prompt_id", F.col("total").alias("before"), F.explode(F.array("improved_prompt")).alias("improved_prompt"))
+    after = R.total_only(rw, "improved_prompt", "after", bulk=True)
     return P.distinct_prompts(after.select(
         "prompt_id", "before", "after", (F.col("after") - F.col("before")).cast("int").alias("delta"),
         (F.col("after") >= target).alias("met")))

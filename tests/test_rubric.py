@@ -186,3 +186,17 @@ def test_bulk_scoring_equals_scoring(spark, sf001, odd_dir):
     for rubric in (R.DEFAULT_RUBRIC, odd):
         both = R.add_cues(R.add_cues(texts, rubric=rubric, out="one"), rubric=rubric, out="bulk", bulk=True)
         assert both.filter(~F.col("one").eqNullSafe(F.col("bulk"))).count() == 0
+
+
+def test_whole_logs_are_searched_by_arrow_once(spark, sf001):
+    from promptlens.plans import scoring
+    for query, searches in ((scoring.rubric_scorecards, 1), (scoring.readiness_gate, 1), (rewriting.rewrite_uplift, 2)):
+        plan = query(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("ArrowEvalPython") == searches and plan.count("i was wondering") <= 1, query.__name__
+
+
+def test_filler_is_removed_only_where_some_was_counted(spark):
+    from promptlens.operators import rewrite as RW
+    texts = ["Hello, list it", " list it ", "\u00e9hello list it", "LIST it, Please", "I\u2019m here, thanks"]
+    rows = RW.rewrite(R.scorecard(_one(spark, texts))).withColumn("want", RW.strip_filler(F.col("text"))).collect()
+    assert all(r.want in r.improved_prompt.split("\n") for r in rows)

@@ -195,6 +195,12 @@ def test_whole_logs_are_searched_by_arrow_once(spark, sf001):
         assert plan.count("ArrowEvalPython") == searches and plan.count("i was wondering") <= 1, query.__name__
 
 
+def test_bulk_scoring_leaves_no_default_cue_to_spark(spark):
+    # Folding a text and searching it for cues takes Spark several times as long as Arrow.
+    plan = R.add_cues(_one(spark, ["a"]), bulk=True).select("cues")._jdf.queryExecution().optimizedPlan().toString()
+    assert "_cues_folded" not in plan and "generate" not in plan and "[A-Z]" not in plan
+
+
 def test_filler_is_removed_only_where_some_was_counted(spark):
     from promptlens.operators import rewrite as RW
     texts = ["Hello, list it", " list it ", "\u00e9hello list it", "LIST it, Please", "I\u2019m here, thanks"]

@@ -105,6 +105,16 @@ def test_store_scores_each_text_once_per_version(spark, tmp_path):
     assert appended.read(spark, store, "text_key string, rubric_version string").count() == 4
 
 
+def test_scorecards_of_one_append_are_read_without_a_shuffle(spark, tmp_path):
+    base, store = str(tmp_path / "log"), str(tmp_path / "store")
+    table(spark, base, "prompt_log", [prompt(1, "Summarize this"), prompt(1, "Summarize this"), prompt(2, "Translate this")])
+    scorecards.scorecard_store_job(spark, base, store=store)
+    cards = scorecards.stored_scorecards(spark, store)
+    assert cards.count() == 2 and "Aggregate" not in plan_of(cards)
+    appended.append(cards, store, "again")  # as if another job had met the same texts at the same time
+    assert scorecards.stored_scorecards(spark, store).count() == 2
+
+
 @pytest.mark.parametrize("report", [reporting.grade_distribution, reporting.top_issues, costs.cost_report_job, costs.context_fit,
                                     costs.model_variance], ids=lambda f: f.__name__)
 def test_reports_score_no_text(spark, sf001, report):

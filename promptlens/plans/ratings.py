@@ -6,7 +6,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promptlens import catalog
 from promptlens.operators import ratings as RT
+from promptlens.plans.common import write_table
 from promptlens.plans.scorecards import report_scorecards
 from promptlens.sources.tables import read_table
 
@@ -17,7 +19,9 @@ def rater_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _featured(spark: SparkSession, base_dir: str, chosen: list[str]) -> DataFrame:
-    return RT.features(report_scorecards(spark, base_dir, keep_cues=True), chosen).select("prompt_id", "features")
+    # Training reads the features several times, so the scorecards are joined to the log once and written.
+    cards = report_scorecards(spark, base_dir, keep_cues=True).select("prompt_id", "prompt_tokens", *catalog.DIMENSION_IDS, "cues")
+    return RT.features(spark.read.parquet(write_table(cards, spark, "featured_prompts")), chosen).select("prompt_id", "features")
 
 
 def rubric_calibration(spark: SparkSession, base_dir: str) -> DataFrame:

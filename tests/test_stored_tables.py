@@ -14,7 +14,7 @@ from promptlens.operators import history as H
 from promptlens.operators import judge as JG
 from promptlens.operators import rubric as R
 from promptlens.operators import stats as ST
-from promptlens.plans import activity, costs, judging, reporting, scorecards, texts
+from promptlens.plans import activity, costs, judging, ratings, reporting, scorecards, texts
 from promptlens.plans.common import prompt_log
 from promptlens.sources import appended
 from promptlens.sources.tables import SCHEMAS
@@ -115,6 +115,10 @@ def test_scorecards_of_one_append_are_read_without_a_shuffle(spark, tmp_path):
     assert scorecards.stored_scorecards(spark, store).count() == 2
 
 
+def test_features_are_joined_once(spark, sf001):
+    assert "Join" not in plan_of(ratings.rubric_calibration(spark, sf001))
+
+
 @pytest.mark.parametrize("report", [reporting.grade_distribution, reporting.top_issues, costs.cost_report_job, costs.context_fit,
                                     costs.model_variance], ids=lambda f: f.__name__)
 def test_reports_score_no_text(spark, sf001, report):

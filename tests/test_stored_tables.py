@@ -119,6 +119,12 @@ def test_features_are_joined_once(spark, sf001):
     assert "Join" not in plan_of(ratings.rubric_calibration(spark, sf001))
 
 
+def test_scored_prompts_are_found_with_one_parse_of_each_reply(spark, sf001):
+    replies = spark.read.parquet(f"{sf001}/judge_replies.parquet")
+    plan = judging.scored_by(replies, JG.DEFAULT_JUDGE_MODEL)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") <= 2  # the envelope and the scorecard in it
+
+
 @pytest.mark.parametrize("report", [reporting.grade_distribution, reporting.top_issues, costs.cost_report_job, costs.context_fit,
                                     costs.model_variance], ids=lambda f: f.__name__)
 def test_reports_score_no_text(spark, sf001, report):
